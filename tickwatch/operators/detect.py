@@ -17,6 +17,7 @@ Plan, per call:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,17 +36,17 @@ from tickwatch.session import ensure_checkpoint_dir, ship_library
 class Ordering:
     """How a market's ticks are ordered and bucketed.
 
-    ``order`` columns give arrival order; ``bucket`` is a coarse column that
-    does not decrease along it. ``renumber`` replaces ``seq`` with the 1-based
-    position, for inputs whose order has no offsets.
+    ``order`` columns give arrival order; ``bucket`` builds a coarse column
+    that does not decrease along it. ``renumber`` replaces ``seq`` with the
+    1-based position, for inputs whose order has no offsets.
     """
 
     order: tuple[str, ...] = ("seq",)
-    bucket: Column | None = None
+    bucket: Callable[[], Column] | None = None
     renumber: bool = False
 
     def bucket_col(self) -> Column:
-        return self.bucket if self.bucket is not None else offset_bucket(F.col("seq"))
+        return self.bucket() if self.bucket is not None else offset_bucket(F.col("seq"))
 
 
 BY_OFFSET = Ordering()

@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT, DEFAULT_SYMBOLS, DetectorConfig
-from tickwatch.operators import decode, detect, rolling
+from tickwatch.functions.time import epoch_seconds, event_time, flush_stamp, local_text
+from tickwatch.operators import compare, decode, delivery, detect, lookup, notify, publish, rolling
 from tickwatch.operators.detect import Ordering
-from tickwatch.operators.sequence import time_bucket
+from tickwatch.operators.sequence import offset_bucket, time_bucket
+from tickwatch.session import fresh_path
+from tickwatch.sources import archive
 from tickwatch.sources.tables import read_table
-from tickwatch.sources.topics import read_topic
+from tickwatch.sources.topics import (
+    assign_offsets,
+    bounded_latency_producer_options,
+    read_topic,
+    to_records,
+    write_topic_folder,
+)
 
 
 def tick_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,10 +137,161 @@ def raw_topic_alerts(spark: SparkSession, folder: str) -> DataFrame:
 # Landed files carry no offsets: a market's frames are ordered by trade
 # time, then price and volume, and bucketed by minute of trade time.
 BY_TRADE_TIME = Ordering(order=("raw_timestamp", "trade_price", "trade_volume"),
-                         bucket=time_bucket(F.col("raw_timestamp")), renumber=True)
+                         bucket=lambda: time_bucket(F.col("raw_timestamp")), renumber=True)
 
 
 def replay_frames_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts rebuilt from landed frames, ordered per market by trade time."""
     ticks = decode.frames_to_ticks(read_table(spark, folder, "ticker_frames"))
     return detect.detect_alerts(ticks.withColumn("seq", F.lit(0).cast("long")), ordering=BY_TRADE_TIME)
+
+
+# ---- routing, encoding and publishing ---------------------------------------
+
+def partition_routing(spark: SparkSession, folder: str) -> DataFrame:
+    frames = decode.frame_codes(read_table(spark, folder, "ticker_frames"))
+    routed = lookup.partition_routing(frames.select("landed_file", "line_no", "code"),
+                                      read_table(spark, folder, "symbol_partitions"))
+    return routed.select("landed_file", "line_no", "code", "partition")
+
+
+def tick_event_times(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    ticks = valid_ticks(spark, folder)
+    secs = epoch_seconds(F.col("raw_timestamp"))
+    return ticks.select("partition", "seq", secs.alias("epoch_s"), event_time(secs).alias("event_time"),
+                        local_text(secs, zone).alias("local_text"))
+
+
+def encode_tick_records(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.encode_tick_records(valid_ticks(spark, folder))
+
+
+def encode_alert_records(spark: SparkSession, folder: str, ts_format: str = "iso") -> DataFrame:
+    return publish.encode_alert_records(detect.detect_alerts(valid_ticks(spark, folder)), ts_format)
+
+
+def write_tick_topic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Valid ticks of mapped markets written to a topic folder, each market on its partition.
+
+    Offsets are dense per partition in seq order. Returns the folder read back.
+    """
+    out = out or fresh_path(spark, "tick-topic")
+    ticks = valid_ticks(spark, folder).drop("partition")
+    routed = lookup.lookup_join(ticks, read_table(spark, folder, "symbol_partitions")
+                                .select("code", F.col("partition").cast("int")), "code", "inner")
+    records = to_records(routed, "ticks_compact", F.col("code"), publish.tick_value(routed),
+                         F.col("partition")).select("key", "value", "topic", "partition", "seq", "code")
+    records = assign_offsets(records, ["seq", "code"], offset_bucket(F.col("seq")))
+    write_topic_folder(records, out)
+    back = read_topic(spark, out)
+    value = F.from_json(F.col("value").cast("string"), "code string, seq bigint")
+    return back.select("partition", "offset", value["code"].alias("code"), value["seq"].alias("seq"),
+                       F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def bounded_latency_publish(spark: SparkSession, folder: str, out: str | None = None,
+                            bootstrap_servers: str | None = None) -> DataFrame:
+    """Publish landed frames to the raw topic and routable ticks to the compact topic.
+
+    With ``bootstrap_servers`` the records go to Kafka with all-replica
+    acknowledgement, lz4, bounded retries and a 1.5 s delivery deadline;
+    records that miss it fail rather than delay the rest. Without a broker
+    the same records go to topic folders. Returns the records written, read
+    back from the folders.
+    """
+    frames = read_table(spark, folder, "ticker_frames")
+    recs = routed_records(frames, read_table(spark, folder, "symbol_partitions"))
+    if bootstrap_servers:
+        opts = bounded_latency_producer_options(bootstrap_servers)
+        (recs.select(F.col("key").cast("binary"), F.col("value").cast("binary"), "topic", "partition")
+         .write.format("kafka").options(**opts).save())
+        return recs
+    out = out or fresh_path(spark, "published")
+    for topic in ("raw", "compact"):
+        part = recs.filter(F.col("topic") == topic)
+        part = part.withColumn("partition", F.coalesce(F.col("partition"), F.abs(F.hash("key")) % 16))
+        shaped = to_records(part, topic, F.col("key"), F.col("value"), F.col("partition"))
+        # Landed file names start with their flush time, so the minute
+        # prefix is a bucket that rises with arrival order.
+        shaped = assign_offsets(shaped, ["landed_file", "line_no"], F.substring("landed_file", 1, 13))
+        write_topic_folder(shaped, f"{out}/{topic}")
+    return read_topic(spark, f"{out}/*")
+
+
+def routed_records(frames: DataFrame, symbol_map: DataFrame) -> DataFrame:
+    """Raw and compact records of usable frames (see :func:`publish.fan_out`)."""
+    classified = decode.classify_frames(frames)
+    usable = classified.filter(F.col("_well_formed") & F.col("payload").isNotNull()
+                               & F.col("code").isNotNull())
+    usable = usable.withColumn("tick_ok", F.col("reason").isNull())
+    routed = lookup.partition_routing(usable, symbol_map)
+    return publish.fan_out(routed)
+
+
+# ---- delivery ------------------------------------------------------------------
+
+TOPIC_TABLES = ("raw_topic", "tick_topic", "alert_topic")
+
+
+def all_records(spark: SparkSession, folder: str) -> DataFrame:
+    parts = [read_table(spark, folder, t).select("topic", "partition", "offset", "timestamp", "value")
+             for t in TOPIC_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def delivery_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return delivery.delivery_counts(all_records(spark, folder))
+
+
+def delivery_milestones(spark: SparkSession, folder: str, every: int = 1000) -> DataFrame:
+    return delivery.delivery_milestones(all_records(spark, folder), every)
+
+
+# ---- published alerts ------------------------------------------------------------
+
+def compare_detector_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    return compare.compare_detector_alerts(decode_alert_records(spark, folder))
+
+
+def render_notifications(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    rendered = notify.render_notifications(decode_alert_records(spark, folder), zone)
+    return rendered.select("topic", "partition", "offset", "text", "username", "icon_emoji", "payload")
+
+
+def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender | None = None,
+                      out: str | None = None) -> DataFrame:
+    """Detect alerts, publish them keyed by market, then notify once per alert.
+
+    Alerts are fixed (written to the alert topic folder) before any message
+    is sent, so a failing or slow sender cannot change them.
+    """
+    out = out or fresh_path(spark, "detect-notify")
+    alerts = detect.detect_alerts(valid_ticks(spark, folder))
+    records = publish.encode_alert_records(alerts)
+    shaped = to_records(records, "alerts", F.col("key"), F.col("value"), F.lit(None))
+    shaped = shaped.withColumn("partition", F.abs(F.hash("key")) % 4)
+    shaped = assign_offsets(shaped, ["seq", "alert_type"], offset_bucket(F.col("seq")))
+    write_topic_folder(shaped, f"{out}/alerts")
+    published = decode.decode_alert_records(read_topic(spark, f"{out}/alerts"), {"alerts": "published"})
+    seq = F.from_json(F.col("_v"), "seq bigint")["seq"]
+    published = (published.join(read_topic(spark, f"{out}/alerts")
+                                .select("partition", "offset", F.col("value").cast("string").alias("_v")),
+                                ["partition", "offset"])
+                 .withColumn("seq", seq).drop("_v"))
+    rendered = notify.render_notifications(published).select(
+        "code", "seq", "alert_type", "text", "username", "icon_emoji", "payload")
+    rendered = rendered.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else rendered
+    notify.send_notifications(rendered, sender or notify.FileOutbox(f"{out}/outbox"))
+    return rendered.drop("payload")
+
+
+def archive_by_event_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Raw records archived as JSON-lines text, one folder per UTC day of the record."""
+    out = out or fresh_path(spark, "archive")
+    records = read_table(spark, folder, "raw_topic").filter(F.col("value").isNotNull())
+    stamped = records.withColumn("stamp", flush_stamp(F.col("timestamp"), "yyyyMMdd"))
+    archive.write_archive(stamped, out)
+    return archive.read_archive(spark, out)

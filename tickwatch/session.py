@@ -65,6 +65,13 @@ def ship_library(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    # Stateful streaming processors are unpickled by a runner that does not
+    # see added files, so this package's code also travels by value.
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["tickwatch"])
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="tickwatch-lib-")
     archive = os.path.join(out_dir, "tickwatch.zip")

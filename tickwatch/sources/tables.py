@@ -9,6 +9,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(folder: str, name: str) -> str:
+    """A path a file stream source accepts for one table.
+
+    A stream reads a folder or a glob, not a single file; a one-character
+    class turns the table's file into a glob that matches only it.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))
