@@ -56,6 +56,18 @@ def parse(text: Column, fields: dict[str, str]) -> Column:
     return F.from_json(text, ddl(fields), PARSE_OPTIONS)
 
 
+def with_parsed(df, text: Column, fields: dict[str, str], keep: list[str], name: str = "_j"):
+    """``keep`` columns, the text as ``_text`` and its parse as ``name``, parsed once per row.
+
+    A filter on the parse would otherwise be pushed below the projection
+    with ``from_json`` copied into it, parsing every record twice. Exploding
+    a one-element array puts a Generate between them that filters cannot
+    cross.
+    """
+    parsed = df.select(*keep, text.alias("_text"), parse(text, fields).alias("_p"))
+    return parsed.select(*keep, "_text", F.explode(F.array(F.col("_p"))).alias(name))
+
+
 def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 

@@ -120,6 +120,50 @@ def cluster_kernel(cfg: DetectorConfig, mode: str):
     return run
 
 
+def candidate_kernel(cfg: DetectorConfig):
+    """Volume alerts of one cluster from its candidates alone.
+
+    Every candidate carries its previous N volumes, and candidates of a
+    cluster are at most N ticks apart, so together they hold every volume
+    from N ticks before the first candidate to the last one. The step
+    rebuilds that run and replays the baseline over it; only candidates are
+    shipped, a small share of the ticks.
+    """
+    n_win, thr, scale = cfg.window, cfg.z_threshold, cfg.z_scale
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("tick_no", kind="stable")
+        ticks = pdf["tick_no"].to_numpy(dtype=np.int64)
+        vols = pdf["trade_volume"].to_numpy(dtype=float)
+        lo, hi = int(ticks[0]) - n_win, int(ticks[-1])
+        run_vols = np.empty(hi - lo + 1)
+        for t, v, prev in zip(ticks, vols, pdf["prev_vols"]):
+            start = int(t) - n_win - lo
+            run_vols[start:start + n_win] = np.asarray(prev, dtype=float)
+            run_vols[int(t) - lo] = v
+        is_cand = np.zeros(hi - lo + 1, dtype=bool)
+        is_cand[ticks - lo] = True
+        buf = deque(run_vols[:n_win].tolist(), maxlen=n_win)
+        hits, rates = [], []
+        for pos in range(n_win, hi - lo + 1):
+            v = float(run_vols[pos])
+            if is_cand[pos]:
+                med, mad = median_mad(np.fromiter(buf, dtype=float, count=n_win))
+                z = modified_z(v, med, mad, scale)
+                if abs(z) >= thr:
+                    hits.append(pos + lo)
+                    rates.append(z)
+                    continue
+            buf.append(v)
+        hit = pdf[np.isin(ticks, np.asarray(hits, dtype=np.int64))]
+        return pd.DataFrame({
+            "code": hit["code"], "seq": hit["seq"], "rate": np.asarray(rates, dtype=float),
+            "trade_price": hit["trade_price"], "trade_volume": hit["trade_volume"],
+            "raw_timestamp": hit["raw_timestamp"], "ts_s": hit["ts_s"]})
+
+    return run
+
+
 ALERT_KERNEL_SCHEMA = ("code string, seq long, rate double, trade_price double, "
                        "trade_volume double, raw_timestamp long, ts_s long")
 BASELINE_KERNEL_SCHEMA = ("code string, seq long, b_count int, b_median double, b_mad double, "

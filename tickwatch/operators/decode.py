@@ -24,9 +24,7 @@ FRAME_TICK_OUT = ["landed_file", "line_no", "code", "trade_price", "trade_volume
 def classify_tick_records(records: DataFrame) -> DataFrame:
     """Tick records with typed fields, ``seq`` = offset and ``reason`` (null when valid)."""
     text = J.utf8(F.col("value"))
-    parsed = J.parse(text, J.TICK_FIELDS)
-    return (records
-            .select("partition", "offset", text.alias("_text"), parsed.alias("_j"))
+    return (J.with_parsed(records, text, J.TICK_FIELDS, ["partition", "offset"])
             .select("partition", "offset", F.col("_text").alias("value"),
                     J.reject_reason(F.col("_text"), F.col("_j"), list(J.TICK_FIELDS)).alias("reason"),
                     F.col("offset").alias("seq"),
@@ -56,9 +54,7 @@ def tick_record_rejects(records: DataFrame) -> DataFrame:
 
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Landed frames with the detector fields parsed and a ``reason`` (null when usable)."""
-    parsed = J.parse(F.col("payload"), J.FRAME_FIELDS)
-    return (frames
-            .select("landed_file", "line_no", "payload", parsed.alias("_j"))
+    return (J.with_parsed(frames, F.col("payload"), J.FRAME_FIELDS, ["landed_file", "line_no", "payload"])
             .select("landed_file", "line_no", "payload",
                     J.reject_reason(F.col("payload"), F.col("_j"), list(J.FRAME_FIELDS)).alias("reason"),
                     F.col("_j.code").alias("code"),
@@ -83,8 +79,7 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
 
 def frame_codes(frames: DataFrame) -> DataFrame:
     """Frames whose payload is a JSON object with a text code: (landed_file, line_no, payload, code)."""
-    parsed = J.parse(F.col("payload"), {"code": "string"})
-    return (frames.select("*", parsed.alias("_j"))
+    return (J.with_parsed(frames, F.col("payload"), {"code": "string"}, frames.columns).drop("_text")
             .filter(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col("_j.code").isNotNull())
             .withColumn("code", F.col("_j.code")).drop("_j"))
 
@@ -117,9 +112,7 @@ def decode_raw_records(records: DataFrame) -> DataFrame:
 def raw_records_as_ticks(records: DataFrame) -> DataFrame:
     """Raw frame records that are usable ticks, ``seq`` = offset, in the tick layout."""
     text = J.utf8(F.col("value"))
-    parsed = J.parse(text, J.FRAME_FIELDS)
-    return (records
-            .select("partition", "offset", text.alias("_text"), parsed.alias("_j"))
+    return (J.with_parsed(records, text, J.FRAME_FIELDS, ["partition", "offset"])
             .filter(J.reject_reason(F.col("_text"), F.col("_j"), list(J.FRAME_FIELDS)).isNull())
             .select("partition", F.col("offset").alias("seq"),
                     F.col("_j.code").alias("code"),
@@ -157,10 +150,8 @@ def decode_alert_records(records: DataFrame,
     # The timestamp is read as text: Spark renders an integer token as its
     # digits and keeps ISO text as is.
     fields = dict(ALERT_FIELDS, timestamp="string")
-    parsed = J.parse(text, fields)
     mapping = F.create_map(*[x for k, v in detectors.items() for x in (F.lit(k), F.lit(v))])
-    out = (records
-           .select("topic", "partition", "offset", text.alias("_text"), parsed.alias("_j"))
+    out = (J.with_parsed(records, text, fields, ["topic", "partition", "offset"])
            .withColumn("timestamp", _alert_time(F.col("_j.timestamp")))
            .filter(J.reject_reason(F.col("_text"), F.col("_j"), list(fields),
                                    finite=("trade_price", "trade_volume", "rate")).isNull()

@@ -61,8 +61,8 @@ def score_ticks(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, ordering: Order
     """Each tick with its plain trailing statistics and cluster flags.
 
     Adds tick_no, n_prev, mean_p, mean_h, pct, price_alert, cand,
-    last_cand, is_start, tainted, local_start, prev_vols (on cluster starts,
-    or on every row with ``keep_lists``) and, with ``keep_lists``,
+    last_cand, is_start, tainted, local_start, prev_vols (on candidates, or
+    on every row with ``keep_lists``) and, with ``keep_lists``,
     prev_prices. ``_bucket`` and ``_group_rows`` are kept for later steps.
     """
     n = cfg.window
@@ -92,7 +92,7 @@ def score_ticks(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, ordering: Order
             .withColumn("price_alert", (F.col("n_prev") == n) & F.col("pct").isNotNull()
                         & (F.abs(F.col("pct")) >= F.lit(float(cfg.price_threshold_pct))))
             .withColumn("prev_vols", F.col("prev_vols_all") if keep_lists
-                        else F.when(F.col("is_start"), F.col("prev_vols_all")))
+                        else F.when(F.col("cand"), F.col("prev_vols_all")))
             .drop("prev_vols_all"))
     if ordering.renumber:
         rows = rows.withColumn("seq", F.col("tick_no"))
@@ -133,8 +133,8 @@ def run_clusters(tainted: DataFrame, cfg: DetectorConfig, mode: str) -> DataFram
     schema = {K.ALERTS: K.ALERT_KERNEL_SCHEMA, K.BASELINE: K.BASELINE_KERNEL_SCHEMA,
               K.FINAL_STATE: K.STATE_KERNEL_SCHEMA}[mode]
     ship_library(tainted.sparkSession)
-    return (_kernel_input(tainted).groupBy("code", "cluster")
-            .applyInPandas(K.cluster_kernel(cfg, mode), schema))
+    kernel = K.candidate_kernel(cfg) if mode == K.ALERTS else K.cluster_kernel(cfg, mode)
+    return (_kernel_input(tainted).groupBy("code", "cluster").applyInPandas(kernel, schema))
 
 
 def _alert_rows(df: DataFrame, kind: str, rate: Column) -> DataFrame:
@@ -161,11 +161,12 @@ def detect_alerts(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, ordering: Ord
     if "price" in kinds:
         keep = keep | F.col("price_alert")
     if "volume" in kinds:
-        keep = keep | F.col("tainted")
+        keep = keep | F.col("cand")
     picked = _materialize(scored.filter(keep).drop("prev_prices"))
     parts = []
     if "volume" in kinds:
-        vol = run_clusters(picked.filter("tainted"), cfg, K.ALERTS)
+        # Only candidates can alert, and they carry the volumes between them.
+        vol = run_clusters(picked.filter("cand"), cfg, K.ALERTS)
         vol = vol.withColumn("timestamp", event_time(F.col("ts_s")))
         parts.append(_alert_rows(vol, "volume", F.col("rate")))
     if "price" in kinds:

@@ -39,7 +39,12 @@ def time_bucket(epoch_ms: Column, width_ms: int = 60_000) -> Column:
 
 
 def bucket_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per (group, bucket): row count, rows in earlier buckets, group total."""
+    """Per (group, bucket): row count, rows in earlier buckets, group total.
+
+    Fed from rows already hash-partitioned on (group, bucket), the count
+    needs no exchange of its own and reuses that shuffle, so the source is
+    read and parsed once.
+    """
     counts = df.groupBy(*by, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
@@ -48,6 +53,10 @@ def bucket_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
             .withColumn("_group_rows", F.sum("_cnt").over(whole).cast("long")))
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
                 bucket: Column, out: str = "row_no") -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``by`` in ``order``.
@@ -55,7 +64,7 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     ``bucket`` must not decrease along ``order`` within a group. Rows that
     tie on ``order`` are numbered in an arbitrary order among themselves.
     """
-    d = df.withColumn(BUCKET, bucket)
+    d = df.withColumn(BUCKET, bucket).repartition(_partitions(df), *by, BUCKET)
     counts = bucket_counts(d, by).select(*by, BUCKET, "_base")
     inside = Window.partitionBy(*by, BUCKET).orderBy(*order)
     return (d.join(counts, [*by, BUCKET])
@@ -75,7 +84,7 @@ def trailing_frame(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     is exact on main rows; a frame over the output of a frame of N rows needs
     ``halo >= 2 * N``.
     """
-    d = df.withColumn(BUCKET, bucket)
+    d = df.withColumn(BUCKET, bucket).repartition(num_partitions, *by, BUCKET)
     counts = bucket_counts(d, by)
     nxt = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(1, halo)
     # The buckets that need some of this bucket's rows: any later bucket that
@@ -87,8 +96,7 @@ def trailing_frame(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
               .withColumn("_targets", F.filter("_next", lambda t: t["start"] - halo <= F.col("_end")))
               .select(*by, BUCKET, "_base", "_group_rows", "_targets"))
     inside = Window.partitionBy(*by, BUCKET).orderBy(*order)
-    main = (d.repartition(num_partitions, *by, BUCKET)
-            .join(counts, [*by, BUCKET])
+    main = (d.join(counts, [*by, BUCKET])
             .withColumn(out, F.col("_base") + F.row_number().over(inside)))
     halo_rows = (main
                  .withColumn("_t", F.explode(F.filter("_targets", lambda t: F.col(out) >= t["start"] - halo)))
