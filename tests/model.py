@@ -73,3 +73,30 @@ def detect(ticks, n=50, z_thr=5.0, ratio=10.0, pct_thr=1.5, exact_mean=False):
                         out[(code, seq, "price")] = r
             P = (P + [p])[-n:]
     return out
+
+
+def reject_reason(text, required, finite=("trade_price", "trade_volume")):
+    """The first reason a payload cannot be used, or None; types as Python's json reads them."""
+    if text is None:
+        return "malformed"
+    try:
+        o = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(o, dict):
+        return "malformed"
+    for k, kinds in required.items():
+        v = o.get(k)
+        if v is not None and (isinstance(v, bool) or not isinstance(v, kinds)):
+            return "malformed"
+    if any(o.get(k) is None for k in required):
+        return "missing_field"
+    if any(not math.isfinite(o[k]) for k in finite):
+        return "not_finite"
+    return None
+
+
+NUMBER = (int, float)
+FRAME_REQUIRED = {"code": (str,), "trade_price": NUMBER, "trade_volume": NUMBER, "timestamp": (int,)}
+TICK_REQUIRED = {"code": (str,), "trade_price": NUMBER, "trade_volume": NUMBER,
+                 "raw_timestamp": (int,), "timestamp": (int,)}
