@@ -55,3 +55,30 @@ def plain_decimal(x: Column, scale: int = 18) -> Column:
     text = F.regexp_replace(text, r"\.0+$", "")
     # Values beyond the decimal range fall back to a fixed-point rendering.
     return F.coalesce(text, F.format_string("%.6f", x))
+
+
+def barrier(df):
+    """The same rows behind a Generate node, so later projections cannot inline earlier ones.
+
+    Without it the optimizer folds a computed median into the lambda of
+    the MAD, re-sorting the window once per element.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def with_median_mad(df, values: str, median: str, mad: str):
+    """Add exact median and MAD of an array column, each array sorted once per statistic."""
+    sorted_vals = "_sorted_" + values
+    out = df.withColumn(sorted_vals, F.array_sort(F.col(values)))
+    out = barrier(out).withColumn(median, _median_of_sorted(F.col(sorted_vals)))
+    dev = F.array_sort(F.transform(F.col(values), lambda x: F.abs(x - F.col(median))))
+    out = barrier(out).withColumn("_dev", dev)
+    out = barrier(out).withColumn(mad, _median_of_sorted(F.col("_dev")))
+    return out.drop(sorted_vals, "_dev")
+
+
+def _median_of_sorted(s: Column) -> Column:
+    n = F.size(s)
+    lo = F.element_at(s, F.floor((n - 1) / 2).cast("int") + 1)
+    hi = F.element_at(s, F.floor(n / 2).cast("int") + 1)
+    return F.when(n > 0, (lo + hi) / F.lit(2.0))

@@ -208,3 +208,40 @@ def advance_state(state: tuple[list[float], list[float], list[float]],
         history.append(v)
         prices.append(p)
     return out, (list(prices), list(history), list(baseline))
+
+
+def per_partition(kernel, keys: tuple[str, ...] = ("code", "cluster")):
+    """Run ``kernel`` on each group of a partition sorted by ``keys``, for ``mapInPandas``.
+
+    Arrow batches cut groups at arbitrary rows, so the last group of a batch
+    is held back and joined to the next batch; memory stays bounded by the
+    largest group. One Python call per batch instead of one per group keeps
+    per-group overhead small when clusters are many and short.
+    """
+    cols = list(keys)
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+                pending = None
+            if pdf.empty:
+                continue
+            last = pdf[cols].iloc[-1]
+            tail = np.ones(len(pdf), dtype=bool)
+            for c in cols:
+                tail &= (pdf[c] == last[c]).to_numpy()
+            pending = pdf[tail]
+            head = pdf[~tail]
+            if not head.empty:
+                outs = [kernel(g) for _, g in head.groupby(cols, sort=False)]
+                outs = [o for o in outs if len(o)]
+                if outs:
+                    yield pd.concat(outs, ignore_index=True)
+        if pending is not None and not pending.empty:
+            out = kernel(pending)
+            if len(out):
+                yield out
+
+    return run

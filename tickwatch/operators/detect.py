@@ -12,7 +12,7 @@ Plan, per call:
    (:mod:`tickwatch.operators.baseline`). Rows in clusters are a small share;
    they are written to the checkpoint folder together with the price
    alerts, which cuts the lineage and keeps the window stage from running
-   twice, then grouped by cluster for the NumPy step.
+   twice, then sorted by cluster for the NumPy step.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tickwatch.functions.time import event_time
 from tickwatch.operators import baseline as K
 from tickwatch.operators.sequence import BUCKET, MAIN, offset_bucket, trailing_frame
 from tickwatch.schemas import ALERT_COLUMNS
-from tickwatch.session import ensure_checkpoint_dir, ship_library
+from tickwatch.session import ship_library, stage
 
 
 @dataclass(frozen=True)
@@ -134,7 +134,13 @@ def run_clusters(tainted: DataFrame, cfg: DetectorConfig, mode: str) -> DataFram
               K.FINAL_STATE: K.STATE_KERNEL_SCHEMA}[mode]
     ship_library(tainted.sparkSession)
     kernel = K.candidate_kernel(cfg) if mode == K.ALERTS else K.cluster_kernel(cfg, mode)
-    return (_kernel_input(tainted).groupBy("code", "cluster").applyInPandas(kernel, schema))
+    # Clusters are independent: hash them over tasks, sort each task's rows
+    # by cluster and position, and run every cluster of an Arrow batch in
+    # one Python call.
+    return (_kernel_input(tainted)
+            .repartition(_partitions(tainted), "code", "cluster")
+            .sortWithinPartitions("code", "cluster", "tick_no")
+            .mapInPandas(K.per_partition(kernel), schema))
 
 
 def _alert_rows(df: DataFrame, kind: str, rate: Column) -> DataFrame:
@@ -143,9 +149,8 @@ def _alert_rows(df: DataFrame, kind: str, rate: Column) -> DataFrame:
 
 
 def _materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate result to the checkpoint folder and read it back."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write a small intermediate result to the work folder and read it back."""
+    return stage(df, "detector-rows")
 
 
 def detect_alerts(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, ordering: Ordering = BY_OFFSET,
@@ -199,12 +204,9 @@ def clean_volume_baseline(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
     """
     n, thr = cfg.window, float(cfg.z_threshold)
     scored = score_ticks(ticks, cfg, ordering, keep_lists=True)
-    plain = scored.filter(~F.col("tainted"))
-    med = stats.array_median(F.col("prev_vols"))
+    plain = stats.with_median_mad(scored.filter(~F.col("tainted")), "prev_vols", "b_median", "b_mad")
     plain = (plain
              .withColumn("b_count", F.col("n_prev"))
-             .withColumn("b_median", med)
-             .withColumn("b_mad", stats.array_mad(F.col("prev_vols"), F.col("b_median")))
              .withColumn("z", F.when(F.col("b_count") == n, stats.modified_z(
                  F.col("trade_volume"), F.col("b_median"), F.col("b_mad"), cfg.z_scale)))
              .withColumn("z_pass", F.coalesce(F.abs(F.col("z")) >= thr, F.lit(False)))

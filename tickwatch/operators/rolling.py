@@ -62,9 +62,7 @@ def trailing_values(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFram
 
 def _median_mad(ticks: DataFrame, cfg: DetectorConfig) -> DataFrame:
     t = trailing(ticks, cfg, lists=True)
-    med = stats.array_median(F.col("prev_volumes"))
-    return (t.withColumn("median_volume", med)
-            .withColumn("mad_volume", stats.array_mad(F.col("prev_volumes"), F.col("median_volume"))))
+    return stats.with_median_mad(t, "prev_volumes", "median_volume", "mad_volume")
 
 
 def trailing_volume_median_mad(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:

@@ -15,7 +15,7 @@ from tickwatch.functions.time import epoch_seconds, event_time, flush_stamp, loc
 from tickwatch.operators import compare, decode, delivery, detect, lookup, notify, publish, rolling
 from tickwatch.operators.detect import Ordering
 from tickwatch.operators.sequence import offset_bucket, time_bucket
-from tickwatch.session import fresh_path
+from tickwatch.session import fresh_path, stage
 from tickwatch.sources import archive
 from tickwatch.sources.tables import read_table
 from tickwatch.sources.topics import (
@@ -283,7 +283,7 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
                  .withColumn("seq", seq).drop("_v"))
     rendered = notify.render_notifications(published).select(
         "code", "seq", "alert_type", "text", "username", "icon_emoji", "payload")
-    rendered = rendered.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else rendered
+    rendered = stage(rendered, "notifications")
     notify.send_notifications(rendered, sender or notify.FileOutbox(f"{out}/outbox"))
     return rendered.drop("payload")
 

@@ -83,3 +83,15 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def stage(df, name: str):
+    """Write ``df`` as a Parquet table under the work root and read it back.
+
+    This cuts the lineage at a shared, reliable location (a lost executor
+    does not send the job back to the raw records) and computes the rows
+    once; ``DataFrame.checkpoint`` would compute them twice unless cached.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
