@@ -52,16 +52,16 @@ def tick_record_rejects(records: DataFrame) -> DataFrame:
 
 # ---- landed frames ---------------------------------------------------------
 
-def classify_frames(frames: DataFrame) -> DataFrame:
-    """Landed frames with the detector fields parsed and a ``reason`` (null when usable)."""
-    return (J.with_parsed(frames, F.col("payload"), J.FRAME_FIELDS, ["landed_file", "line_no", "payload"])
-            .select("landed_file", "line_no", "payload",
+def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Landed frames with the detector fields parsed and a ``reason`` (null when they make a tick)."""
+    base = ["landed_file", "line_no", "payload", *keep]
+    return (J.with_parsed(frames, F.col("payload"), J.FRAME_FIELDS, base)
+            .select(*base,
                     J.reject_reason(F.col("payload"), F.col("_j"), list(J.FRAME_FIELDS)).alias("reason"),
                     F.col("_j.code").alias("code"),
                     F.col("_j.trade_price").alias("trade_price"),
                     F.col("_j.trade_volume").alias("trade_volume"),
-                    F.col("_j.timestamp").alias("raw_timestamp"),
-                    F.col("_j._corrupt").isNull().alias("_well_formed")))
+                    F.col("_j.timestamp").alias("raw_timestamp")))
 
 
 def frames_to_ticks(frames: DataFrame) -> DataFrame:
@@ -78,12 +78,44 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
 
 
 def frame_codes(frames: DataFrame) -> DataFrame:
-    """Frames whose payload is a JSON object with a text code: (landed_file, line_no, payload, code)."""
+    """Frames whose payload is a JSON object with a text code, with that ``code``.
+
+    Only the code is parsed, so a frame with a broken price still has a code.
+    """
     return (J.with_parsed(frames, F.col("payload"), {"code": "string"}, frames.columns).drop("_text")
             .filter(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col("_j.code").isNotNull())
             .withColumn("code", F.col("_j.code")).drop("_j"))
 
 
+def _flag_code(frames: DataFrame) -> DataFrame:
+    """Adds ``has_code``: the payload is a JSON object with a text code.
+
+    Only the code is parsed here, so a frame with a broken price still counts.
+    """
+    coded = J.with_parsed(frames, F.col("payload"), {"code": "string"}, frames.columns, name="_c")
+    flag = F.col("_c").isNotNull() & F.col("_c._corrupt").isNull() & F.col("_c.code").isNotNull()
+    return coded.withColumn("has_code", flag).drop("_c", "_text")
+
+
+def routable_frames(frames: DataFrame) -> DataFrame:
+    """Frames with a text code, flagged ``tick_ok`` when they also make a valid tick.
+
+    Carries landed_file, line_no, payload, code, trade_price, trade_volume,
+    raw_timestamp and reason (null for a valid tick).
+    """
+    flagged = classify_frames(_flag_code(frames), keep=("has_code",))
+    return (flagged.filter("has_code").drop("has_code")
+            .withColumn("tick_ok", F.col("reason").isNull()))
+
+
+def unusable_frames(frames: DataFrame) -> DataFrame:
+    """Frames with no text code (or no JSON object), with their payload and reason."""
+    flagged = classify_frames(_flag_code(frames), keep=("has_code",))
+    return (flagged.filter(~F.col("has_code"))
+            .select("landed_file", "line_no", "payload",
+                    F.coalesce(F.col("reason"), F.lit(J.MALFORMED)).alias("reason")))
+
+
 # ---- raw frame records -----------------------------------------------------
 
 RAW_FIELDS = {"name": "string", "trade_price": "double", "trade_volume": "double",

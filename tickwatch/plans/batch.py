@@ -220,11 +220,7 @@ def bounded_latency_publish(spark: SparkSession, folder: str, out: str | None =
 
 def routed_records(frames: DataFrame, symbol_map: DataFrame) -> DataFrame:
     """Raw and compact records of usable frames (see :func:`publish.fan_out`)."""
-    classified = decode.classify_frames(frames)
-    usable = classified.filter(F.col("_well_formed") & F.col("payload").isNotNull()
-                               & F.col("code").isNotNull())
-    usable = usable.withColumn("tick_ok", F.col("reason").isNull())
-    routed = lookup.partition_routing(usable, symbol_map)
+    routed = lookup.partition_routing(decode.routable_frames(frames), symbol_map)
     return publish.fan_out(routed)
 
 

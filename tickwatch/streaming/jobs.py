@@ -256,15 +256,10 @@ def start_ingest(frames: DataFrame, symbol_map: DataFrame, out: str, checkpoint:
     topic in the batch).
     """
     def outputs(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
-        classified = decode.classify_frames(batch).persist()
-        usable = classified.filter(F.col("_well_formed") & F.col("payload").isNotNull()
-                                   & F.col("code").isNotNull())
-        routed = partition_routing(usable.withColumn("tick_ok", F.col("reason").isNull()), symbol_map)
+        batch = batch.persist()
+        routed = partition_routing(decode.routable_frames(batch), symbol_map)
         records = publish.fan_out(routed).persist()
-        quarantine = (classified.filter(~(F.col("_well_formed") & F.col("payload").isNotNull()
-                                          & F.col("code").isNotNull()))
-                      .select("landed_file", "line_no", "payload",
-                              F.coalesce(F.col("reason"), F.lit("malformed")).alias("reason")))
+        quarantine = decode.unusable_frames(batch)
         counts = records.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"))
         return {"records": records, "quarantine": quarantine, "counts": counts}
 
@@ -277,6 +272,6 @@ def ingest_landed_frames(spark: SparkSession, landed: str, symbol_map: DataFrame
                          out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run :func:`start_ingest` over a folder of landed files to the end; return the records."""
     out = out or fresh_path(spark, "ingest")
-    frames = read_landed_frames_stream(spark, landed, max_files_per_trigger)
+    frames = read_landed_frames_stream(spark, landed, "*.txt", max_files_per_trigger)
     run_to_end(start_ingest(frames, symbol_map, out, f"{out}/_checkpoint"))
     return read_batches(spark, f"{out}/records").drop(BATCH)
