@@ -16,6 +16,8 @@ OVER_VALID_TICKS = ("decode_tick_records", "symbol_filter", "sequence_ticks", "w
                     "trailing_price_mean", "trailing_volume_mean", "trailing_volume_median_mad",
                     "price_alerts")
 STANDALONE = ("delivery_counts",)
+# Queries whose SQL continues the valid-ticks WITH clause with more CTEs.
+OVER_VALID_TICKS_WITH_CTES = ("volume_alerts",)
 
 
 def _read(name: str) -> str:
@@ -27,4 +29,9 @@ def oracle_queries() -> dict[str, str]:
     prefix = _read("valid_ticks")
     out = {name: f"{prefix}\n{_read(name)}" for name in OVER_VALID_TICKS}
     out.update({name: _read(name) for name in STANDALONE})
+    for name in OVER_VALID_TICKS_WITH_CTES:
+        out[name] = f"{prefix}\n{_read(name)}"
+    # Both rules: the volume alerts of the recursive CTE and the price alerts.
+    out["detect_alerts"] = f"{prefix}\n{_read('volume_alerts')}\nUNION ALL\n{_read('price_alerts')}"
+    out["detect_alerts_with_config"] = out["detect_alerts"]
     return out

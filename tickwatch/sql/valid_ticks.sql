@@ -1,6 +1,6 @@
 -- Valid compact ticks of tick_topic: a JSON object with a text code, finite
 -- numeric price and volume, and integer raw_timestamp and timestamp.
-WITH recs AS (
+WITH RECURSIVE recs AS (
     SELECT "partition", "offset" AS seq, decode(value) AS s FROM tick_topic
 ), typed AS (
     SELECT "partition", seq, s,
