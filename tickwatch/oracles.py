@@ -14,8 +14,9 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 OVER_VALID_TICKS = ("decode_tick_records", "symbol_filter", "sequence_ticks", "warmup_progress",
                     "trailing_price_mean", "trailing_volume_mean", "trailing_volume_median_mad",
-                    "price_alerts")
-STANDALONE = ("delivery_counts",)
+                    "price_alerts", "tick_event_times", "trailing_values", "rolling_modified_z")
+OVER_VALID_FRAMES = ("frames_to_ticks", "partition_routing")
+STANDALONE = ("delivery_counts", "delivery_milestones")
 # Queries whose SQL continues the valid-ticks WITH clause with more CTEs.
 OVER_VALID_TICKS_WITH_CTES = ("volume_alerts",)
 
@@ -29,6 +30,8 @@ def oracle_queries() -> dict[str, str]:
     prefix = _read("valid_ticks")
     out = {name: f"{prefix}\n{_read(name)}" for name in OVER_VALID_TICKS}
     out.update({name: _read(name) for name in STANDALONE})
+    frames = _read("valid_frames")
+    out.update({name: f"{frames}\n{_read(name)}" for name in OVER_VALID_FRAMES})
     for name in OVER_VALID_TICKS_WITH_CTES:
         out[name] = f"{prefix}\n{_read(name)}"
     # Both rules: the volume alerts of the recursive CTE and the price alerts.
