@@ -87,3 +87,25 @@ def test_detector_state_resumes(spark, sf001, model_ticks):
             got[(code, int(r.seq), kind)] = rate
     expected = {k: v for k, v in full.items() if k[1] >= cut}
     assert_same(expected, got)
+
+
+@pytest.fixture
+def tiny_arrow_batches(spark):
+    """Arrow batches of three rows, so every cluster longer than that is scored in pieces."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    yield
+    spark.conf.set(key, old)
+
+
+def test_clusters_split_across_batches(spark, sf001, model_ticks, tiny_arrow_batches):
+    cfg = DetectorConfig(window=7, z_threshold=3.0, volume_ratio=2.0, price_threshold_pct=0.5)
+    ticks = batch.valid_ticks(spark, sf001)
+    got = as_dict(detect.detect_alerts(ticks, cfg).collect())
+    expected = model_detect(model_ticks, n=7, z_thr=3.0, ratio=2.0, pct_thr=0.5)
+    assert_same(expected, got)
+    rows = detect.clean_volume_baseline(ticks, cfg).collect()
+    assert len(rows) == ticks.count()
+    flagged = {(r.code, r.seq) for r in rows if r.volume_alert}
+    assert flagged == {(k[0], k[1]) for k in expected if k[2] == "volume"}

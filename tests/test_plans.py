@@ -26,3 +26,24 @@ def test_rolling_windows_shuffle_ticks_once(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("REPARTITION_BY_NUM") >= 1
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_bucket_counts_combine_before_shuffle(spark, sf0001):
+    """The per-bucket row count is partially aggregated next to the scan, not after a shuffle of every row."""
+    df = batch.trailing_values(spark, sf0001)
+    df.count()
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+    def depth(line):
+        return len(line) - len(line.lstrip(" :+-"))
+
+    partials = [i for i, line in enumerate(lines) if "partial_count" in line]
+    assert partials
+    for i in partials:
+        below = []
+        for line in lines[i + 1:]:
+            if depth(line) <= depth(lines[i]):
+                break
+            below.append(line)
+        first = next(line for line in below if "Exchange" in line or "Scan" in line)
+        assert "Scan" in first, first

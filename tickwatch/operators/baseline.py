@@ -66,18 +66,20 @@ FINAL_STATE = "state"
 
 
 def cluster_kernel(cfg: DetectorConfig, mode: str):
-    """A function for ``applyInPandas`` over the rows of one cluster.
+    """A resumable step over consecutive rows of one cluster, in tick order.
 
     Input columns: code, tick_no, seq, trade_price, trade_volume,
     raw_timestamp, ts_s, mean_h, cand, prev_vols (set on the first row),
-    group_rows (the market's tick count).
+    group_rows (the market's tick count). Called as ``run(rows, state)``
+    with ``state`` None on the cluster's first rows; returns the output rows
+    and the state to pass with the cluster's next rows, so a long cluster
+    is scored piece by piece with N volumes of memory.
     """
     n_win, thr, scale = cfg.window, cfg.z_threshold, cfg.z_scale
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("tick_no", kind="stable")
-        first = pdf["prev_vols"].iloc[0]
-        buf = deque((float(x) for x in first), maxlen=n_win)
+    def run(pdf: pd.DataFrame, state):
+        buf = state if state is not None else deque(
+            (float(x) for x in pdf["prev_vols"].iloc[0]), maxlen=n_win)
         vols = pdf["trade_volume"].to_numpy(dtype=float)
         cands = pdf["cand"].to_numpy(dtype=bool)
         n = len(pdf)
@@ -102,7 +104,7 @@ def cluster_kernel(cfg: DetectorConfig, mode: str):
             return pd.DataFrame({
                 "code": hit["code"], "seq": hit["seq"], "rate": zs[alerts],
                 "trade_price": hit["trade_price"], "trade_volume": hit["trade_volume"],
-                "raw_timestamp": hit["raw_timestamp"], "ts_s": hit["ts_s"]})
+                "raw_timestamp": hit["raw_timestamp"], "ts_s": hit["ts_s"]}), buf
         if mode == BASELINE:
             full = counts == n_win
             zpass = full & (np.abs(np.nan_to_num(zs, nan=0.0)) >= thr)
@@ -110,56 +112,55 @@ def cluster_kernel(cfg: DetectorConfig, mode: str):
                 "code": pdf["code"], "seq": pdf["seq"], "b_count": counts,
                 "b_median": meds, "b_mad": mads, "z": np.where(full, zs, np.nan),
                 "mean_h": pdf["mean_h"], "z_pass": zpass, "ratio_pass": cands,
-                "volume_alert": alerts})
+                "volume_alert": alerts}), buf
         last = pdf.iloc[-1]
         if int(last["tick_no"]) != int(last["group_rows"]):
             return pd.DataFrame({"code": pd.Series([], dtype=object),
-                                 "volume_baseline": pd.Series([], dtype=object)})
-        return pd.DataFrame({"code": [last["code"]], "volume_baseline": [list(buf)]})
+                                 "volume_baseline": pd.Series([], dtype=object)}), buf
+        return pd.DataFrame({"code": [last["code"]], "volume_baseline": [list(buf)]}), buf
 
     return run
 
 
 def candidate_kernel(cfg: DetectorConfig):
-    """Volume alerts of one cluster from its candidates alone.
+    """Volume alerts of one cluster from its candidates alone, resumable like :func:`cluster_kernel`.
 
     Every candidate carries its previous N volumes, and candidates of a
-    cluster are at most N ticks apart, so together they hold every volume
-    from N ticks before the first candidate to the last one. The step
-    rebuilds that run and replays the baseline over it; only candidates are
-    shipped, a small share of the ticks.
+    cluster are at most N ticks apart, so the volumes of the ticks between
+    two candidates are the tail of the later one's list. The step replays
+    the baseline over them; only candidates are shipped, a small share of
+    the ticks. The state is the baseline and the last tick replayed.
     """
     n_win, thr, scale = cfg.window, cfg.z_threshold, cfg.z_scale
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("tick_no", kind="stable")
+    def run(pdf: pd.DataFrame, state):
         ticks = pdf["tick_no"].to_numpy(dtype=np.int64)
         vols = pdf["trade_volume"].to_numpy(dtype=float)
-        lo, hi = int(ticks[0]) - n_win, int(ticks[-1])
-        run_vols = np.empty(hi - lo + 1)
-        for t, v, prev in zip(ticks, vols, pdf["prev_vols"]):
-            start = int(t) - n_win - lo
-            run_vols[start:start + n_win] = np.asarray(prev, dtype=float)
-            run_vols[int(t) - lo] = v
-        is_cand = np.zeros(hi - lo + 1, dtype=bool)
-        is_cand[ticks - lo] = True
-        buf = deque(run_vols[:n_win].tolist(), maxlen=n_win)
+        if state is None:
+            buf = deque((float(x) for x in pdf["prev_vols"].iloc[0]), maxlen=n_win)
+            done = int(ticks[0]) - 1
+        else:
+            buf, done = state
         hits, rates = [], []
-        for pos in range(n_win, hi - lo + 1):
-            v = float(run_vols[pos])
-            if is_cand[pos]:
-                med, mad = median_mad(np.fromiter(buf, dtype=float, count=n_win))
-                z = modified_z(v, med, mad, scale)
-                if abs(z) >= thr:
-                    hits.append(pos + lo)
-                    rates.append(z)
-                    continue
-            buf.append(v)
-        hit = pdf[np.isin(ticks, np.asarray(hits, dtype=np.int64))]
+        for i, (t, v, prev) in enumerate(zip(ticks, vols, pdf["prev_vols"])):
+            t = int(t)
+            gap = t - 1 - done
+            if gap > 0:
+                # Ticks between two candidates raised no alert: their volumes join the baseline.
+                buf.extend(float(x) for x in prev[n_win - gap:])
+            med, mad = median_mad(np.fromiter(buf, dtype=float, count=n_win))
+            z = modified_z(float(v), med, mad, scale)
+            if abs(z) >= thr:
+                hits.append(i)
+                rates.append(z)
+            else:
+                buf.append(float(v))
+            done = t
+        hit = pdf.iloc[hits]
         return pd.DataFrame({
             "code": hit["code"], "seq": hit["seq"], "rate": np.asarray(rates, dtype=float),
             "trade_price": hit["trade_price"], "trade_volume": hit["trade_volume"],
-            "raw_timestamp": hit["raw_timestamp"], "ts_s": hit["ts_s"]})
+            "raw_timestamp": hit["raw_timestamp"], "ts_s": hit["ts_s"]}), (buf, done)
 
     return run
 
@@ -211,37 +212,29 @@ def advance_state(state: tuple[list[float], list[float], list[float]],
 
 
 def per_partition(kernel, keys: tuple[str, ...] = ("code", "cluster")):
-    """Run ``kernel`` on each group of a partition sorted by ``keys``, for ``mapInPandas``.
+    """Run a resumable ``kernel`` over each group of a partition sorted by ``keys``, for ``mapInPandas``.
 
-    Arrow batches cut groups at arbitrary rows, so the last group of a batch
-    is held back and joined to the next batch; memory stays bounded by the
-    largest group. One Python call per batch instead of one per group keeps
+    Arrow batches cut groups at arbitrary rows. The state of the last group
+    of a batch is carried into the next batch, which continues that group,
+    so memory stays bounded by one batch plus one state however long a
+    group is. One Python call per batch instead of one per group keeps
     per-group overhead small when clusters are many and short.
     """
     cols = list(keys)
 
     def run(batches):
-        pending = None
+        carried_key, carried_state = None, None
         for pdf in batches:
-            if pending is not None:
-                pdf = pd.concat([pending, pdf], ignore_index=True)
-                pending = None
             if pdf.empty:
                 continue
-            last = pdf[cols].iloc[-1]
-            tail = np.ones(len(pdf), dtype=bool)
-            for c in cols:
-                tail &= (pdf[c] == last[c]).to_numpy()
-            pending = pdf[tail]
-            head = pdf[~tail]
-            if not head.empty:
-                outs = [kernel(g) for _, g in head.groupby(cols, sort=False)]
-                outs = [o for o in outs if len(o)]
-                if outs:
-                    yield pd.concat(outs, ignore_index=True)
-        if pending is not None and not pending.empty:
-            out = kernel(pending)
-            if len(out):
-                yield out
+            outs = []
+            for key, g in pdf.groupby(cols, sort=False):
+                state = carried_state if key == carried_key else None
+                out, carried_state = kernel(g, state)
+                carried_key = key
+                if len(out):
+                    outs.append(out)
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
 
     return run

@@ -41,9 +41,10 @@ def time_bucket(epoch_ms: Column, width_ms: int = 60_000) -> Column:
 def bucket_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per (group, bucket): row count, rows in earlier buckets, group total.
 
-    Fed from rows already hash-partitioned on (group, bucket), the count
-    needs no exchange of its own and reuses that shuffle, so the source is
-    read and parsed once.
+    ``df`` is the rows before they are shuffled, so the count is combined
+    map-side and only one row per (task, group, bucket) crosses the network.
+    The optimizer prunes this branch to the grouping columns, so it reads
+    those columns of the source again rather than the rows' shuffle.
     """
     counts = df.groupBy(*by, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
@@ -64,8 +65,9 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     ``bucket`` must not decrease along ``order`` within a group. Rows that
     tie on ``order`` are numbered in an arbitrary order among themselves.
     """
-    d = df.withColumn(BUCKET, bucket).repartition(_partitions(df), *by, BUCKET)
-    counts = bucket_counts(d, by).select(*by, BUCKET, "_base")
+    keyed = df.withColumn(BUCKET, bucket)
+    d = keyed.repartition(_partitions(df), *by, BUCKET)
+    counts = bucket_counts(keyed, by).select(*by, BUCKET, "_base")
     inside = Window.partitionBy(*by, BUCKET).orderBy(*order)
     return (d.join(counts, [*by, BUCKET])
             .withColumn(out, F.col("_base") + F.row_number().over(inside))
@@ -84,8 +86,9 @@ def trailing_frame(df: DataFrame, by: Sequence[str], order: Sequence[str | Colum
     is exact on main rows; a frame over the output of a frame of N rows needs
     ``halo >= 2 * N``.
     """
-    d = df.withColumn(BUCKET, bucket).repartition(num_partitions, *by, BUCKET)
-    counts = bucket_counts(d, by)
+    keyed = df.withColumn(BUCKET, bucket)
+    d = keyed.repartition(num_partitions, *by, BUCKET)
+    counts = bucket_counts(keyed, by)
     nxt = Window.partitionBy(*by).orderBy(BUCKET).rowsBetween(1, halo)
     # The buckets that need some of this bucket's rows: any later bucket that
     # starts within `halo` rows of this bucket's end.
