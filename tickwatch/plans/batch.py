@@ -211,9 +211,10 @@ def bounded_latency_publish(spark: SparkSession, folder: str, out: str | None =
         part = recs.filter(F.col("topic") == topic)
         part = part.withColumn("partition", F.coalesce(F.col("partition"), F.abs(F.hash("key")) % 16))
         shaped = to_records(part, topic, F.col("key"), F.col("value"), F.col("partition"))
-        # Landed file names start with their flush time, so the minute
-        # prefix is a bucket that rises with arrival order.
-        shaped = assign_offsets(shaped, ["landed_file", "line_no"], F.substring("landed_file", 1, 13))
+        # Buckets of up to 2^20 lines of one file rise with (file, line)
+        # order, so even a single very large landed file spreads over tasks.
+        bucket = F.struct(F.col("landed_file"), offset_bucket(F.col("line_no").cast("long")))
+        shaped = assign_offsets(shaped, ["landed_file", "line_no"], bucket)
         write_topic_folder(shaped, f"{out}/{topic}")
     return read_topic(spark, f"{out}/*")
 
