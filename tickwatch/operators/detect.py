@@ -201,21 +201,26 @@ def clean_volume_baseline(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
 
     Outside clusters the baseline is the plain window, so its statistics
     come from array expressions; inside clusters the NumPy step supplies them.
+    The windows run once: every row is staged with its plain statistics,
+    and cluster rows keep the previous volumes on the cluster's first tick,
+    the only list the step reads.
     """
     n, thr = cfg.window, float(cfg.z_threshold)
-    scored = score_ticks(ticks, cfg, ordering, keep_lists=True)
-    plain = stats.with_median_mad(scored.filter(~F.col("tainted")), "prev_vols", "b_median", "b_mad")
-    plain = (plain
-             .withColumn("b_count", F.col("n_prev"))
-             .withColumn("z", F.when(F.col("b_count") == n, stats.modified_z(
-                 F.col("trade_volume"), F.col("b_median"), F.col("b_mad"), cfg.z_scale)))
-             .withColumn("z_pass", F.coalesce(F.abs(F.col("z")) >= thr, F.lit(False)))
-             .withColumn("ratio_pass", F.coalesce(F.col("cand"), F.lit(False)))
-             .withColumn("volume_alert", (F.col("b_count") == n) & F.col("z_pass") & F.col("ratio_pass")))
+    scored = score_ticks(ticks, cfg, ordering, keep_lists=True).drop("prev_prices")
+    rows = stats.with_median_mad(scored, "prev_vols", "b_median", "b_mad")
+    rows = (rows
+            .withColumn("b_count", F.col("n_prev"))
+            .withColumn("z", F.when(F.col("b_count") == n, stats.modified_z(
+                F.col("trade_volume"), F.col("b_median"), F.col("b_mad"), cfg.z_scale)))
+            .withColumn("z_pass", F.coalesce(F.abs(F.col("z")) >= thr, F.lit(False)))
+            .withColumn("ratio_pass", F.coalesce(F.col("cand"), F.lit(False)))
+            .withColumn("volume_alert", (F.col("b_count") == n) & F.col("z_pass") & F.col("ratio_pass"))
+            .withColumn("prev_vols", F.when(F.col("is_start"), F.col("prev_vols"))))
     cols = ["code", "seq", "b_count", "b_median", "b_mad", "z", "mean_h", "z_pass", "ratio_pass", "volume_alert"]
-    tainted = _materialize(scored.filter("tainted").drop("prev_prices"))
-    inside = run_clusters(tainted, cfg, K.BASELINE)
-    return plain.select(*cols).unionByName(inside.select(*cols))
+    staged = _materialize(rows)
+    plain = staged.filter(~F.col("tainted")).select(*cols)
+    inside = run_clusters(staged.filter("tainted"), cfg, K.BASELINE)
+    return plain.unionByName(inside.select(*cols))
 
 
 def detector_state(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
@@ -223,21 +228,27 @@ def detector_state(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
     """Per market, the three buffers after its last tick, oldest first.
 
     The baseline after the last tick is the plain history unless the last
-    tick lies in a cluster; then the cluster step reports it.
+    tick lies in a cluster; then the cluster step reports it. Last ticks and
+    cluster rows are staged together, so the windows run once.
     """
     n = cfg.window
     scored = score_ticks(ticks, cfg, ordering, keep_lists=True)
-    last = scored.filter(F.col("tick_no") == F.col("_group_rows"))
 
     def append(lst: str, x: str) -> Column:
         both = F.concat(F.col(lst), F.array(F.col(x)))
         return F.slice(both, F.greatest(F.size(both) - n + 1, F.lit(1)), n)
 
-    last = last.select("code", "tainted",
-                       append("prev_prices", "trade_price").alias("price"),
-                       append("prev_vols", "trade_volume").alias("volume_history"))
-    tainted = _materialize(scored.filter("tainted").drop("prev_prices"))
-    cluster_state = run_clusters(tainted, cfg, K.FINAL_STATE)
+    is_last = F.col("tick_no") == F.col("_group_rows")
+    rows = (scored
+            .filter(F.col("tainted") | is_last)
+            .withColumn("_last", is_last)
+            .withColumn("price", F.when(F.col("_last"), append("prev_prices", "trade_price")))
+            .withColumn("volume_history", F.when(F.col("_last"), append("prev_vols", "trade_volume")))
+            .withColumn("prev_vols", F.when(F.col("is_start"), F.col("prev_vols")))
+            .drop("prev_prices"))
+    staged = _materialize(rows)
+    last = staged.filter("_last").select("code", "tainted", "price", "volume_history")
+    cluster_state = run_clusters(staged.filter("tainted"), cfg, K.FINAL_STATE)
     return (last.join(cluster_state, "code", "left")
             .withColumn("volume_baseline", F.when(F.col("tainted"), F.col("volume_baseline"))
                         .otherwise(F.col("volume_history")))
