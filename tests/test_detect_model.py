@@ -109,3 +109,20 @@ def test_clusters_split_across_batches(spark, sf001, model_ticks, tiny_arrow_bat
     assert len(rows) == ticks.count()
     flagged = {(r.code, r.seq) for r in rows if r.volume_alert}
     assert flagged == {(k[0], k[1]) for k in expected if k[2] == "volume"}
+
+
+@pytest.mark.parametrize("bucket_ms", [60_000, 700])
+def test_replay_frames_matches_model(spark, sf001, bucket_ms):
+    """Frames ordered by trade time, price and volume; narrow buckets put many halos across bucket edges."""
+    from tickwatch.operators import decode
+    from tickwatch.sources.tables import read_table
+
+    frames = decode.frames_to_ticks(read_table(spark, sf001, "ticker_frames"))
+    rows = sorted((r.code, r.raw_timestamp, r.trade_price, r.trade_volume)
+                  for r in frames.select("code", "raw_timestamp", "trade_price", "trade_volume").collect())
+    ticks, count = [], {}
+    for code, _ts, price, volume in rows:
+        count[code] = count.get(code, 0) + 1
+        ticks.append((code, count[code], price, volume))
+    got = as_dict(batch.replay_frames_to_alerts(spark, sf001, bucket_ms=bucket_ms).collect())
+    assert_same(model_detect(ticks), got)

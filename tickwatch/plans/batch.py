@@ -135,15 +135,23 @@ def raw_topic_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Landed files carry no offsets: a market's frames are ordered by trade
-# time, then price and volume, and bucketed by minute of trade time.
-BY_TRADE_TIME = Ordering(order=("raw_timestamp", "trade_price", "trade_volume"),
-                         bucket=lambda: time_bucket(F.col("raw_timestamp")), renumber=True)
+# time, then price and volume, and bucketed by a span of trade time.
+def by_trade_time(bucket_ms: int = 60_000) -> Ordering:
+    """Trade-time order with buckets of ``bucket_ms``.
+
+    A bucket is one window task, and the per-bucket count table has one row
+    per market and span: narrow the span for a dense feed, widen it for a
+    sparse one.
+    """
+    return Ordering(order=("raw_timestamp", "trade_price", "trade_volume"),
+                    bucket=lambda: time_bucket(F.col("raw_timestamp"), bucket_ms), renumber=True)
 
 
-def replay_frames_to_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def replay_frames_to_alerts(spark: SparkSession, folder: str, bucket_ms: int = 60_000) -> DataFrame:
     """Alerts rebuilt from landed frames, ordered per market by trade time."""
     ticks = decode.frames_to_ticks(read_table(spark, folder, "ticker_frames"))
-    return detect.detect_alerts(ticks.withColumn("seq", F.lit(0).cast("long")), ordering=BY_TRADE_TIME)
+    return detect.detect_alerts(ticks.withColumn("seq", F.lit(0).cast("long")),
+                                ordering=by_trade_time(bucket_ms))
 
 
 # ---- routing, encoding and publishing ---------------------------------------
