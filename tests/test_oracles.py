@@ -37,3 +37,16 @@ def test_matches_sql(spark, sf001, name):
 
     for g, e in zip(sorted(got, key=key), sorted(expected, key=key)):
         assert all(close(a, b) for a, b in zip(g, e)), (g, e)
+
+
+@pytest.mark.parametrize("max_minute_rows", [0, 40])
+def test_milestones_with_busy_minutes(spark, sf001, max_minute_rows):
+    """Cutting busy minutes into finer buckets keeps the numbering: every minute, or the larger ones."""
+    from tickwatch.operators import delivery
+
+    records = batch.all_records(spark, sf001)
+    expected = sorted(tuple(r) for r in delivery.delivery_milestones(records, every=7).collect())
+    got = sorted(tuple(r) for r in delivery.delivery_milestones(records, every=7,
+                                                                 max_minute_rows=max_minute_rows).collect())
+    assert len(expected) > 100
+    assert got == expected
