@@ -91,3 +91,14 @@ def test_archive_round_trip(spark, sf0001):
     raw = read_topic(spark, f"{sf0001}/raw_topic.parquet").filter(F.col("value").isNotNull())
     assert len(rows) == raw.count()
     assert all("\\u" not in r.line for r in rows if r.line)
+
+
+def test_streams_release_cached_batches(spark, sf0001):
+    """Micro-batches cached while their outputs are written are released afterwards."""
+    def cached():
+        return spark.sparkContext._jsc.sc().getPersistentRDDs().size()
+
+    before = cached()
+    jobs.stream_decode_ticks_job(spark, sf0001, max_files_per_trigger=1).count()
+    jobs.stream_notify_alerts_job(spark, sf0001).count()
+    assert cached() <= before

@@ -42,11 +42,22 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _per_batch(out: str, writers: Callable[[DataFrame, int], dict[str, DataFrame]]):
-    """A foreachBatch function writing each named output to ``out/<name>/batch_id=<id>``."""
+    """A foreachBatch function writing each named output to ``out/<name>/batch_id=<id>``.
+
+    Writers may cache the batch or an output that several outputs share;
+    both are released once the batch is written, so a long-running stream
+    does not pile up cached micro-batches.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in writers(batch, batch_id).items():
-            df.write.mode("overwrite").parquet(f"{out}/{name}/{BATCH}={batch_id}")
+        outputs = writers(batch, batch_id)
+        try:
+            for name, df in outputs.items():
+                df.write.mode("overwrite").parquet(f"{out}/{name}/{BATCH}={batch_id}")
+        finally:
+            for df in outputs.values():
+                df.unpersist()
+            batch.unpersist()
 
     return write
 
