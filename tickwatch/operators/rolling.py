@@ -82,17 +82,22 @@ def rolling_modified_z(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataF
 
 def sequence_ticks(ticks: DataFrame) -> DataFrame:
     """Per tick: its 1-based position in its market's arrival order and the market's tick count."""
-    numbered = number_rows(ticks, ["code"], ["seq"], offset_bucket(F.col("seq")), out="tick_no")
-    totals = ticks.groupBy("code").agg(F.count(F.lit(1)).alias("n_ticks"))
-    return numbered.join(totals, "code").select("code", "seq", "tick_no", "n_ticks")
+    numbered = number_rows(ticks, ["code"], ["seq"], offset_bucket(F.col("seq")), out="tick_no", total="n_ticks")
+    return numbered.select("code", "seq", "tick_no", "n_ticks")
 
 
 def warmup_progress(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Per market: tick count, seq of the first tick that can alert, and how many can."""
+    """Per market: tick count, seq of the first tick that can alert, and how many can.
+
+    The count and the (N + 1)-th tick come from one numbering pass: each
+    market's first tick carries its count, so no second aggregation of the
+    ticks is needed.
+    """
     n = cfg.window
-    numbered = number_rows(ticks, ["code"], ["seq"], offset_bucket(F.col("seq")), out="tick_no")
-    first_warm = numbered.filter(F.col("tick_no") == n + 1).select("code", F.col("seq").alias("first_warm_seq"))
-    totals = ticks.groupBy("code").agg(F.count(F.lit(1)).alias("n_ticks"))
-    return (totals.join(first_warm, "code", "left")
+    numbered = number_rows(ticks, ["code"], ["seq"], offset_bucket(F.col("seq")), out="tick_no", total="n_ticks")
+    return (numbered.filter((F.col("tick_no") == 1) | (F.col("tick_no") == n + 1))
+            .groupBy("code")
+            .agg(F.max("n_ticks").alias("n_ticks"),
+                 F.max(F.when(F.col("tick_no") == n + 1, F.col("seq"))).alias("first_warm_seq"))
             .select("code", "n_ticks", "first_warm_seq",
                     F.greatest(F.col("n_ticks") - n, F.lit(0)).cast("long").alias("warm_ticks")))

@@ -59,19 +59,23 @@ def _partitions(df: DataFrame) -> int:
 
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
-                bucket: Column, out: str = "row_no") -> DataFrame:
+                bucket: Column, out: str = "row_no", total: str | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row within ``by`` in ``order``.
 
     ``bucket`` must not decrease along ``order`` within a group. Rows that
     tie on ``order`` are numbered in an arbitrary order among themselves.
+    With ``total``, also add the group's row count under that name, read
+    from the same count table.
     """
     keyed = df.withColumn(BUCKET, bucket)
     d = keyed.repartition(_partitions(df), *by, BUCKET)
-    counts = bucket_counts(keyed, by).select(*by, BUCKET, "_base")
+    keep = [*by, BUCKET, "_base"] + (["_group_rows"] if total else [])
+    counts = bucket_counts(keyed, by).select(*keep)
     inside = Window.partitionBy(*by, BUCKET).orderBy(*order)
-    return (d.join(counts, [*by, BUCKET])
-            .withColumn(out, F.col("_base") + F.row_number().over(inside))
-            .drop("_base", BUCKET))
+    out_df = (d.join(counts, [*by, BUCKET])
+              .withColumn(out, F.col("_base") + F.row_number().over(inside))
+              .drop("_base", BUCKET))
+    return out_df.withColumnRenamed("_group_rows", total) if total else out_df
 
 
 def trailing_frame(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
