@@ -145,6 +145,8 @@ def candidate_kernel(cfg: DetectorConfig):
         for i, (t, v, prev) in enumerate(zip(ticks, vols, pdf["prev_vols"])):
             t = int(t)
             gap = t - 1 - done
+            if gap >= n_win:
+                raise ValueError(f"candidates {done} and {t} are over {n_win} ticks apart in one cluster")
             if gap > 0:
                 # Ticks between two candidates raised no alert: their volumes join the baseline.
                 buf.extend(float(x) for x in prev[n_win - gap:])
