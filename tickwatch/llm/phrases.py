@@ -15,6 +15,7 @@ from itertools import chain, compress
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,16 +88,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     stay whole, and equal texts of at least a window lose all their words.
     The result has the columns row (the given row), kept, n_words, n_removed.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("text_key", F.xxhash64("text"))
-    spans = repeated_spans(keyed.select("text_key", "text"), word_hashes, cut_words,
+    keyed = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.struct("*").alias("row"))
+    spans = repeated_spans(keyed, word_hashes, cut_words,
                            lambda parts: locate_recurring(parts, window), window, GRAM_WORDS)
 
     def remove(batches):
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
-                words = text.as_py().encode().split()
+            for text, spans in zip(pc.struct_field(batch.column(0), "text"), batch.column(1)):
+                words = (text.as_py() or "").encode().split()
                 keep = np.ones(len(words), bool)
                 for span in spans.as_py() or ():
                     keep[span["start"]:span["stop"]] = False
@@ -109,7 +109,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
     joined = keyed.join(spans.withColumnRenamed("text_key", "key"), F.col("text_key") == F.col("key"), "left")
     row = keyed.schema["row"].dataType.simpleString()
-    return map_texts(joined.select("row", "text", "spans"), remove,
+    return map_texts(joined.select("row", "spans"), remove,
                      f"row {row}, kept string, n_words bigint, n_removed bigint")
 
 

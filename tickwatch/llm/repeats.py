@@ -36,7 +36,7 @@ INVERSE = pow(BASE, -1, 1 << 64)
 # Units that one shard call holds; whole anchors are added until it is reached.
 SHARD_UNITS = 4_000_000
 
-STRETCH = "anchor bigint, body bigint, text_key bigint, start int, stop int"
+STRETCH = "anchor bigint, body bigint, text_key bigint, start int, stop int, known boolean"
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -106,10 +106,25 @@ def stretches(units: np.ndarray, bounds: np.ndarray, window: int, gram: int) ->
     return text, start - bounds[text], stop - bounds[text], grams[place].view(np.int64), mixed(body).view(np.int64)
 
 
+def beyond_second(values: np.ndarray) -> np.ndarray:
+    """Whether each value has been there twice before."""
+    order = np.argsort(values, kind="stable")
+    ranked = values[order]
+    out = np.zeros(len(values), bool)
+    out[order[2:]] = ranked[2:] == ranked[:-2]
+    return out
+
+
 def _list_stretches(docs: DataFrame, to_units: Callable, window: int, gram: int) -> DataFrame:
+    """The stretches of all texts; ``known`` ones are repeated for certain and need no comparison.
+
+    Of equal stretches in one slice of a task only two have to be compared
+    with the rest of the corpus. This keeps a line or passage that is
+    everywhere from sending all its occurrences to one place.
+    """
 
     def scan(batches):
-        from tickwatch.llm.repeats import stretches
+        from tickwatch.llm.repeats import beyond_second, stretches
         from tickwatch.llm.rows import slices
 
         seen: dict[int, int] = {}
@@ -124,10 +139,11 @@ def _list_stretches(docs: DataFrame, to_units: Callable, window: int, gram: int)
             text, start, stop, anchor, body = stretches(*to_units(fresh), window, gram)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor), pa.array(body), pa.array(np.array(keys, np.int64)[text]),
-                 pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))],
-                ["anchor", "body", "text_key", "start", "stop"])
+                 pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
+                 pa.array(beyond_second(anchor ^ (body << 1)))],
+                ["anchor", "body", "text_key", "start", "stop", "known"])
 
-    return map_texts(docs.select("text_key", "text"), scan, STRETCH)
+    return map_texts(docs.select("text_key", F.coalesce("row.text", F.lit("")).alias("text")), scan, STRETCH)
 
 
 def whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -149,7 +165,7 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
                    window: int, gram: int) -> DataFrame:
     """(text_key, spans): what repeated windows cover in each text that has any.
 
-    ``docs`` has (text_key, text). ``to_units(texts)`` gives the unit hashes
+    ``docs`` has (text_key, row), the row with a column ``text``. ``to_units(texts)`` gives the unit hashes
     of texts end to end and their bounds. ``cut(text, spans)`` gives the text of
     stretches, and ``find_repeats(stretches)`` a list of (start, stop) for each
     of a shard's stretches, counted from its first unit.
@@ -158,31 +174,35 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
     anchor = Window.partitionBy("anchor")
     near = anchor.orderBy("body")
     before, after = F.lag("body").over(near), F.lead("body").over(near)
-    marked = (listed
+    marked = (listed.filter("not known")
               .withColumn("whole", F.coalesce(before == F.col("body"), F.lit(False))
                           | F.coalesce(after == F.col("body"), F.lit(False)))
               .withColumn("first", F.coalesce(before != F.col("body"), F.lit(True)))
               .withColumn("differ", F.min("body").over(anchor) != F.max("body").over(anchor))
               .filter("whole or differ"))
-    marked = stage(marked.selectExpr("anchor", "text_key", "start", "stop", "whole", "first and differ as send"),
-                   "shared-stretches")
+    columns = ["anchor", "text_key", "start", "stop"]
+    marked = stage(marked.selectExpr(*columns, "whole", "first and differ as send")
+                   .union(listed.filter("known").selectExpr(*columns, "true", "false")), "shared-stretches")
     wanted = (marked.filter("send").groupBy(F.col("text_key").alias("key"))
               .agg(F.collect_set(F.struct("anchor", "start", "stop")).alias("wanted")))
 
     def send(batches):
+        # Copies of a text are repeated for certain; one of them in each task stands for all.
+        sent = set()
         for batch in batches:
             for i in range(batch.num_rows):
-                wanted = batch.column(2)[i].as_py()
-                if wanted:
-                    parts = cut(batch.column(1)[i].as_py(), [(w["start"], w["stop"]) for w in wanted])
+                wanted, key = batch.column(2)[i].as_py(), batch.column(0)[i].as_py()
+                if key not in sent:
+                    sent.add(key)
+                    parts = cut(batch.column(1)[i]["text"].as_py(), [(w["start"], w["stop"]) for w in wanted])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([w["anchor"] for w in wanted], pa.int64()),
-                         pa.array([batch.column(0)[i].as_py()] * len(parts), pa.int64()),
+                         pa.array([key] * len(parts), pa.int64()),
                          pa.array([w["start"] for w in wanted], pa.int32()), pa.array(parts, pa.binary())],
                         ["anchor", "text_key", "start", "part"])
 
-    sent = map_texts(docs.join(wanted, F.col("text_key") == F.col("key"), "left").filter("wanted is not null")
-                     .select("text_key", "text", "wanted"), send,
+    # The whole row is joined here as it is by the caller later, so that Spark shuffles the texts once for both.
+    sent = map_texts(docs.join(wanted, F.col("text_key") == F.col("key")).select("text_key", "row", "wanted"), send,
                      "anchor bigint, text_key bigint, start int, part binary")
 
     def compare(batches):
@@ -196,8 +216,8 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
                 [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
                 ["text_key", "start", "stop"])
 
-    partly = map_texts(sent.dropDuplicates(["anchor", "text_key", "start"]).repartition("anchor")
-                       .sortWithinPartitions("anchor"), compare, "text_key bigint, start int, stop int")
+    partly = map_texts(sent.repartition("anchor").sortWithinPartitions("anchor"), compare,
+                       "text_key bigint, start int, stop int")
     return (marked.filter("whole").select("text_key", "start", "stop").union(partly)
             .groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +56,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> Data
     ``kept`` is binary. ``n_spans`` counts the removed runs. A null text is
     empty; texts shorter than ``window`` stay whole.
     """
-    keyed = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    keyed = keyed.withColumn("text_key", F.xxhash64("text"))
-    spans = repeated_spans(keyed.select("text_key", "text"), byte_hashes, cut_bytes,
+    keyed = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), F.struct("*").alias("row"))
+    spans = repeated_spans(keyed, byte_hashes, cut_bytes,
                            lambda parts: find_repeated(parts, window), window, min(GRAM_BYTES, window))
 
     def remove(batches):
@@ -65,8 +65,8 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> Data
 
         for batch in batches:
             out = []
-            for text, spans in zip(batch.column(1), batch.column(2)):
-                data = text.as_py().encode()
+            for text, spans in zip(pc.struct_field(batch.column(0), "text"), batch.column(1)):
+                data = (text.as_py() or "").encode()
                 gone = merged([(s["start"], s["stop"]) for s in spans.as_py() or ()])
                 ends = [0, *(x for span in gone for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(ends[::2], ends[1::2]))
@@ -78,7 +78,7 @@ def remove_repeated_strings(docs: DataFrame, window: int = WINDOW_BYTES) -> Data
 
     joined = keyed.join(spans.withColumnRenamed("text_key", "key"), F.col("text_key") == F.col("key"), "left")
     row = keyed.schema["row"].dataType.simpleString()
-    return map_texts(joined.select("row", "text", "spans"), remove,
+    return map_texts(joined.select("row", "spans"), remove,
                      f"row {row}, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
 
 
