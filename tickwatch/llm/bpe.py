@@ -13,6 +13,7 @@ import functools
 import json
 import re
 import unicodedata
+from itertools import chain
 
 import numpy as np
 import regex
@@ -112,10 +113,12 @@ class ByteBpe:
         return out + self._plain(text[at:])
 
     def _plain(self, text: str) -> list[str]:
-        if self.folds:
-            # Letter by letter: a capital sigma at a word's end becomes the usual small one.
-            text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return [text] if text.isalpha() else self._split.findall(text)
+        return self._split.findall(self._fold(text) if self.folds else text)
+
+    @staticmethod
+    def _fold(text: str) -> str:
+        # Letter by letter: a capital sigma at a word's end becomes the usual small one.
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all words end to end, and how many each word has."""
@@ -157,17 +160,36 @@ class ByteBpe:
         known = self._known
         if len(known) > REMEMBERED:
             self._forget()
-        new = {w: tuple(self.pre_tokens(w)) for w in set().union(*pieces) - known.keys()}
-        plain = list(set().union(*new.values()) - known.keys())
+        new = self._parts([w for w in set().union(*pieces) if w not in known])
+        plain = [w for w in set(chain.from_iterable(new.values())) if w not in known]
         if plain:
             symbols, counts = self.merge(plain)
             ids, ends = symbols.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
             known.update(zip(plain, map(lambda a, b: ids[a:b], [0, *ends], ends)))
         for word, parts in new.items():
-            if len(parts) != 1 or parts[0] != word:
+            if len(parts) == 1:
+                known[word] = known[parts[0]]
+            else:
                 known[word] = b"".join(map(known.__getitem__, parts))
         return [b"".join(map(known.__getitem__, p)) for p in pieces]
 
+    def _parts(self, words: list[str]) -> dict[str, tuple[str, ...]]:
+        """Each word's pre-tokens. Plain words, with or without a full stop or comma, skip the pattern."""
+        if self.folds:
+            # Folding letter by letter and joining with spaces commute, so all words are folded in one call.
+            folded = self._fold(" ".join(words)).split(" ")
+        else:
+            folded = words
+        out = {}
+        for word, text in zip(words, folded):
+            if text.isalpha() or text[:1] == " " and text[1:].isalpha():
+                out[word] = (text,)
+            elif text[-1] in ".," and (text[:-1].isalpha() or text[:1] == " " and text[1:-1].isalpha()):
+                out[word] = (text[:-1], text[-1])
+            else:
+                out[word] = tuple(self.pre_tokens(word))
+        return out
+
 
 @functools.lru_cache(maxsize=2)
 def load(path: str) -> ByteBpe:
