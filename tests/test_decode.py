@@ -61,3 +61,57 @@ def test_unescape_keeps_ascii_escapes():
     want = ('{"name": "' + chr(0xB597) + chr(0xC043) + '", "q": "a\\"b\\\\u0041", "e": "'
             + chr(0x1F600) + '", "c": "\\u0001"}')
     assert out == want
+
+
+# Payloads made up for the test: each breaks the record in one way.
+BROKEN = [
+    ('{"code":123,%s}', "malformed"),
+    ('{"code":true,%s}', "malformed"),
+    ('{"code":{"a":1},%s}', "malformed"),
+    ('{"code":null,%s}', "missing_field"),
+    ('{"code":"A",%s} tail', "malformed"),
+    ('{"code":"A",%s}{"b":1}', "malformed"),
+    ("{'code':'A',%s}", "malformed"),
+]
+NUMBERS = '"trade_price":%s,"trade_volume":1.5,"timestamp":1772409600,"raw_timestamp":1772409600000'
+
+
+def test_strict_json(spark):
+    from tickwatch.operators import decode
+    from tickwatch.schemas import ENVELOPE
+
+    cases = [(text % (NUMBERS % "2"), reason) for text, reason in BROKEN]
+    cases += [('{"code":"A",%s}' % (NUMBERS % price), reason) for price, reason in
+              (("2", None), ('"NaN"', "malformed"), ("NaN", "not_finite"), ("-Infinity", "not_finite"), ('"x"', "malformed"))]
+    rows = [(b"A", text.encode(), "t", 0, i, None, 0) for i, (text, _) in enumerate(cases)]
+    got = {r["offset"]: r["reason"] for r in decode.classify_tick_records(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
+    frames = spark.createDataFrame([("f", i, text) for i, (text, _) in enumerate(cases)],
+                                   "landed_file string, line_no int, payload string")
+    got = {r["line_no"]: r["reason"] for r in decode.classify_frames(frames).collect()}
+    assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
+    raw = {r["offset"]: r["trade_price"] for r in decode.decode_raw_records(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert raw[len(BROKEN)] == 2 and raw[len(BROKEN) + 1] is None and raw[len(BROKEN) + 2] != raw[len(BROKEN) + 2]
+
+
+def test_time_out_of_range_is_null_and_tick_is_kept(spark):
+    from tickwatch.operators import decode
+    from tickwatch.schemas import ENVELOPE
+
+    # Microseconds where seconds belong.
+    text = '{"code":"A","trade_price":2,"trade_volume":1,"timestamp":1772409600000000,"raw_timestamp":1772409600000}'
+    ticks = decode.decode_tick_records(spark.createDataFrame([(b"A", text.encode(), "t", 0, 7, None, 0)], ENVELOPE))
+    row = ticks.collect()[0]
+    assert row["seq"] == 7 and row["timestamp"] is None
+
+
+def test_alert_times(spark):
+    from tickwatch.operators import decode
+    from tickwatch.schemas import ENVELOPE
+
+    times = ['1772409600', '"2026-03-02T00:00:00Z"', '"2026-03-02T09:00:00.123456789+0900"', '"1772409600"', '"soon"']
+    body = '{"code":"A","alert_type":"price","rate":2.0,"trade_price":2,"trade_volume":1,"raw_timestamp":1,"timestamp":%s}'
+    rows = [(b"A", (body % t).encode(), "alerts_plain", 0, i, None, 0) for i, t in enumerate(times)]
+    got = decode.decode_alert_records(spark.createDataFrame(rows, ENVELOPE))
+    got = {r["offset"]: r["s"] for r in got.selectExpr("offset", "unix_seconds(timestamp) as s").collect()}
+    assert got == dict.fromkeys([0, 1, 2], 1772409600)

@@ -5,7 +5,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tickwatch.operators import detect
+from tickwatch.operators import detect, notify
 from tickwatch.plans import batch
 from tickwatch.sources.topics import read_topic, read_topic_stream
 from tickwatch.streaming import jobs
@@ -86,6 +86,31 @@ def test_stream_notify_isolates_sender_failures(spark, sf0001):
     assert len(rows) == usable
 
 
+def test_failed_notifications_are_sent_after_a_restart(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="notify-")
+
+    def down(payload):
+        raise RuntimeError("webhook down")
+
+    def outcome():
+        rows = spark.read.parquet(f"{scratch}/outcomes")
+        return rows.filter("delivered").count(), notify.undelivered(spark, f"{scratch}/outcomes").count()
+
+    usable = batch.decode_alert_records(spark, sf0001).count()
+    jobs.stream_notify_alerts_job(spark, sf0001, sender=down, out=scratch)
+    assert outcome() == (0, usable)
+    jobs.stream_notify_alerts_job(spark, sf0001, sender=len, out=scratch)
+    assert outcome() == (usable, 0)
+
+
+def test_a_hanging_sender_is_given_up():
+    import time
+
+    began = time.monotonic()
+    assert list(notify.attempts(["a"] * 200, lambda _: time.sleep(0.5), timeout_s=0.05)) == [False] * 200
+    assert time.monotonic() - began < 5
+
+
 def test_archive_round_trip(spark, sf0001):
     rows = jobs.archive_raw_topic_job(spark, sf0001).collect()
     raw = read_topic(spark, f"{sf0001}/raw_topic.parquet").filter(F.col("value").isNotNull())

@@ -1,10 +1,11 @@
 """Decoding and validating JSON payloads with Spark's built-in parser.
 
-One typed ``from_json`` per record does both jobs. Spark fills the
-corrupt-record column when the text is not a JSON object or when a field in
-the schema holds a value of the wrong JSON type (text where a number is
-expected, a fraction where an integer is expected), so a record is
-classified without a second parse and without Python.
+One typed ``from_json`` per record does both jobs. The payload is parsed as
+the value of a one-field object, because Spark reads only the first value of
+a text and would not see what follows it. Spark fills the corrupt-record
+column when that is not JSON or when a number field holds something else.
+Text fields are parsed as variants, which keep the JSON type that a string
+column would hide.
 
 Reasons, first that applies:
     malformed      payload null, empty, not JSON, not an object, or a
@@ -21,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt"
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 MALFORMED = "malformed"
 MISSING_FIELD = "missing_field"
@@ -45,27 +46,59 @@ TICK_FIELDS = {
 }
 
 
-def ddl(fields: dict[str, str]) -> str:
-    """A DDL schema for from_json with the corrupt-record column added."""
-    cols = [f"`{name}` {kind}" for name, kind in fields.items()]
-    return ", ".join(cols + [f"`{CORRUPT}` string"])
+def _parse(text: Column, fields: dict[str, str], **options: str) -> Column:
+    """The payload's named fields as ``r``, next to the corrupt-record column."""
+    inner = ", ".join(f"`{name}`: {kind}" for name, kind in fields.items())
+    return F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), f"r struct<{inner}>, `{CORRUPT}` string",
+                       PARSE_OPTIONS | options)
 
 
-def parse(text: Column, fields: dict[str, str]) -> Column:
-    """Typed struct of the named fields plus the corrupt-record column."""
-    return F.from_json(text, ddl(fields), PARSE_OPTIONS)
+def json_type(value: Column) -> Column:
+    """STRING, BIGINT, VOID and so on for a variant; null if the field is absent."""
+    return F.schema_of_variant(value)
+
+
+def has_quoted_number(text: Column, numbers: Sequence[str]) -> Column:
+    """Whether the payload is JSON without bare NaN and Infinity tokens.
+
+    Spark also reads the quoted texts "NaN" and "Infinity" as numbers. If a
+    field came out so and this is true, the payload holds text there.
+    """
+    strict = _parse(text, dict.fromkeys(numbers, "string"), allowNonNumericNumbers="false")
+    return strict[CORRUPT].isNull()
 
 
 def with_parsed(df, text: Column, fields: dict[str, str], keep: list[str], name: str = "_j"):
     """``keep`` columns, the text as ``_text`` and its parse as ``name``, parsed once per row.
 
+    The parse is a struct of the fields and the corrupt-record column, or null
+    when the payload is not a JSON object. Fields of type ``variant`` stay
+    variants.
+
     A filter on the parse would otherwise be pushed below the projection
     with ``from_json`` copied into it, parsing every record twice. Exploding
     a one-element array puts a Generate between them that filters cannot
     cross.
     """
-    parsed = df.select(*keep, text.alias("_text"), parse(text, fields).alias("_p"))
-    return parsed.select(*keep, "_text", F.explode(F.array(F.col("_p"))).alias(name))
+    texts = [f for f, kind in fields.items() if kind == "string"]
+    numbers = [f for f, kind in fields.items() if kind == "double"]
+    parsed = df.select(*keep, text.alias("_text"),
+                       _parse(text, {f: "variant" if f in texts else kind for f, kind in fields.items()}).alias("_p"))
+    r = F.col("_q.r")
+    wrong = F.lit(False)
+    for f in texts:
+        wrong = wrong | F.coalesce(~json_type(r[f]).isin("STRING", "VOID"), F.lit(False))
+    odd = F.lit(False)
+    for f in numbers:
+        odd = odd | F.coalesce(~is_finite(r[f]), F.lit(False))
+    if numbers:
+        wrong = wrong | F.when(odd, has_quoted_number(F.col("_text"), numbers)).otherwise(False)
+    values = [F.when(json_type(r[f]) == "STRING", F.try_variant_get(r[f], "$", "string")).alias(f) if f in texts
+              else r[f].alias(f) for f in fields]
+    corrupt = F.coalesce(F.col(f"_q.{CORRUPT}"), F.when(wrong, F.col("_text"))).alias(CORRUPT)
+    return (parsed.select(*keep, "_text", F.explode(F.array(F.col("_p"))).alias("_q"))
+            .select(*keep, "_text", F.when(r.isNotNull(), F.struct(*values, corrupt)).alias("_p"))
+            .select(*keep, "_text", F.explode(F.array(F.col("_p"))).alias(name)))
 
 
 def is_finite(x: Column) -> Column:
@@ -76,7 +109,7 @@ def reject_reason(text: Column, parsed: Column, required: Sequence[str],
                   finite: Sequence[str] = ("trade_price", "trade_volume")) -> Column:
     """The first reason a record cannot be used, or null when it is valid.
 
-    ``parsed`` must come from :func:`parse` over ``text``.
+    ``parsed`` must come from :func:`with_parsed` over ``text``.
     """
     missing = F.lit(False)
     for name in required:

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The last second of the year 9999 and its mirror; Spark and Python both hold the times between.
+LAST_SECOND = 253_402_300_799
+FIRST_SECOND = -62_135_596_800
+
 EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -14,13 +18,17 @@ def epoch_seconds(ms: Column) -> Column:
 
 
 def event_time(seconds: Column) -> Column:
-    """Epoch seconds as a timestamp (an instant)."""
-    return F.timestamp_seconds(seconds)
+    """Epoch seconds as a timestamp (an instant); null outside the years 1 to 9999."""
+    return F.timestamp_seconds(_in_range(seconds))
+
+
+def _in_range(seconds: Column) -> Column:
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds)
 
 
 def wall_clock(seconds: Column, zone: str = "UTC") -> Column:
     """Epoch seconds as the local wall-clock time in ``zone`` (TIMESTAMP_NTZ)."""
-    utc = F.timestamp_add("SECOND", seconds, F.expr(EPOCH_NTZ))
+    utc = F.timestamp_add("SECOND", _in_range(seconds), F.expr(EPOCH_NTZ))
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 

@@ -130,13 +130,20 @@ def decode_raw_records(records: DataFrame) -> DataFrame:
     """
     text = J.utf8(F.col("value"))
     typed = F.from_json(text, ", ".join(f"`{k}` {v}" for k, v in RAW_FIELDS.items()))
+    numbers = ["trade_price", "trade_volume"]
+
+    def number(name: str) -> Column:
+        value = F.col(f"_j.{name}")
+        return F.when(J.is_finite(value) | ~J.has_quoted_number(F.col("_text"), numbers), value)
+
     return (records
             .select("partition", "offset", J.utf8(F.col("key")).alias("code"),
                     text.alias("_text"), typed.alias("_j"))
             .withColumn("n_fields", J.top_level_field_count(F.col("_text")))
             .withColumn("_obj", F.col("n_fields").isNotNull())
             .select("partition", "offset", "code",
-                    *[F.when(F.col("_obj"), F.col(f"_j.{c}")).alias(c) for c in ("name", "trade_price", "trade_volume")],
+                    F.when(F.col("_obj"), F.col("_j.name")).alias("name"),
+                    *[F.when(F.col("_obj"), number(c)).alias(c) for c in numbers],
                     F.when(F.col("_obj"), F.col("_j.timestamp")).alias("raw_timestamp"),
                     "n_fields"))
 
@@ -162,12 +169,14 @@ ALERT_FIELDS = {"code": "string", "alert_type": "string", "trade_price": "double
 DETECTOR_OF_TOPIC = {"alerts_plain": "plain", "alerts_stream": "stream"}
 
 
-def _alert_time(ts_text: Column) -> Column:
-    """Integer epoch seconds or ISO-8601 text with a zone, as a timestamp."""
-    as_int = F.when(ts_text.rlike(r"^-?[0-9]+$"), ts_text.try_cast("long"))
-    iso = F.when(ts_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"),
-                 F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX")))
-    return F.coalesce(event_time(as_int), iso)
+def _alert_time(value: Column) -> Column:
+    """A timestamp from a variant: integer epoch seconds, or ISO-8601 text with a zone."""
+    seconds = F.when(J.json_type(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
+    text = F.when(J.json_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    # Digits beyond microseconds are cut, and a zone such as +0900 gets its colon.
+    iso = F.regexp_replace(F.regexp_replace(text, r"(\.\d{6})\d+", "$1"), r"([+-]\d{2})(\d{2})$", "$1:$2")
+    shape = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:?\d{2})$"
+    return F.coalesce(event_time(seconds), F.when(text.rlike(shape), iso.try_cast("timestamp")))
 
 
 def decode_alert_records(records: DataFrame,
@@ -179,9 +188,7 @@ def decode_alert_records(records: DataFrame,
     left out.
     """
     text = J.utf8(F.col("value"))
-    # The timestamp is read as text: Spark renders an integer token as its
-    # digits and keeps ISO text as is.
-    fields = dict(ALERT_FIELDS, timestamp="string")
+    fields = dict(ALERT_FIELDS, timestamp="variant")
     mapping = F.create_map(*[x for k, v in detectors.items() for x in (F.lit(k), F.lit(v))])
     out = (J.with_parsed(records, text, fields, ["topic", "partition", "offset"])
            .withColumn("timestamp", _alert_time(F.col("_j.timestamp")))

@@ -2,19 +2,21 @@
 
 A sender is any picklable callable taking the JSON payload text of one
 message. It runs inside tasks. Delivery is isolated from detection: each
-call has a deadline, exceptions and timeouts are counted, never raised, and
-alerts are computed and published before any message is sent.
+call has a deadline, exceptions and timeouts are recorded, never raised, and
+alerts are computed and published before any message is sent. What failed is
+kept and can be sent again.
 """
 
 from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from concurrent.futures import TimeoutError as FutureTimeout
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.functions.text import BOT_NAME, icon_for, notification_text
@@ -49,26 +51,62 @@ class FileOutbox:
             f.write(payload + "\n")
 
 
-def deliver_all(payloads: Iterable[str], sender: Sender, timeout_s: float = 5.0) -> tuple[int, int]:
-    """Call ``sender`` once per payload with a deadline; return (delivered, failed)."""
-    ok = failed = 0
+# Calls in a row that may run into the deadline before a task leaves its other messages for later.
+HUNG_CALLS = 3
+
+MESSAGE = "topic string, partition int, offset bigint, payload string"
+
+
+def attempts(payloads: Iterable[str], sender: Sender, timeout_s: float = 5.0) -> Iterator[bool]:
+    """Call ``sender`` once per payload with a deadline; whether each call succeeded.
+
+    After ``HUNG_CALLS`` timeouts in a row the sender is taken to be down, and
+    the rest fail without a call.
+    """
+    hung = 0
     pool = ThreadPoolExecutor(max_workers=1)
     try:
         for p in payloads:
+            if hung >= HUNG_CALLS:
+                yield False
+                continue
             fut = pool.submit(sender, p)
             try:
                 fut.result(timeout=timeout_s)
-                ok += 1
+                hung = 0
+                yield True
             except FutureTimeout:
-                failed += 1
+                hung += 1
                 # A hung call keeps its thread; later calls get a fresh one.
                 pool.shutdown(wait=False, cancel_futures=True)
                 pool = ThreadPoolExecutor(max_workers=1)
+                yield False
             except Exception:
-                failed += 1
+                hung = 0
+                yield False
     finally:
         pool.shutdown(wait=False, cancel_futures=True)
-    return ok, failed
+
+
+def undelivered(spark: SparkSession, outcomes: str) -> DataFrame:
+    """Messages (topic, partition, offset, payload) that were tried and never arrived."""
+    try:
+        tried = spark.read.schema(f"{MESSAGE}, delivered boolean").parquet(outcomes)
+    except AnalysisException:
+        return spark.createDataFrame([], MESSAGE)
+    key = ["topic", "partition", "offset"]
+    return (tried.filter("not delivered").dropDuplicates(key)
+            .join(tried.filter("delivered").select(*key), key, "left_anti").select(*key, "payload"))
+
+
+def deliver(messages: DataFrame, sender: Sender, outcomes: str, timeout_s: float = 5.0) -> None:
+    """Send messages from the tasks that hold them, at least once, and append to ``outcomes`` what became of each."""
+
+    def run(batches):
+        for rows in batches:
+            yield rows.assign(delivered=list(attempts(rows["payload"], sender, timeout_s)))
+
+    messages.mapInPandas(run, f"{MESSAGE}, delivered boolean").write.mode("append").parquet(outcomes)
 
 
 def send_notifications(notifications: DataFrame, sender: Sender, timeout_s: float = 5.0) -> dict[str, int]:
@@ -78,9 +116,8 @@ def send_notifications(notifications: DataFrame, sender: Sender, timeout_s: floa
     failed = sc.accumulator(0)
 
     def run(rows):
-        ok, bad = deliver_all((r.payload for r in rows), sender, timeout_s)
-        delivered.add(ok)
-        failed.add(bad)
+        for arrived in attempts((r.payload for r in rows), sender, timeout_s):
+            (delivered if arrived else failed).add(1)
 
     notifications.select("payload").foreachPartition(run)
     return {"delivered": delivered.value, "failed": failed.value}

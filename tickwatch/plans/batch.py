@@ -217,7 +217,7 @@ def bounded_latency_publish(spark: SparkSession, folder: str, out: str | None =
     out = out or fresh_path(spark, "published")
     for topic in ("raw", "compact"):
         part = recs.filter(F.col("topic") == topic)
-        part = part.withColumn("partition", F.coalesce(F.col("partition"), F.abs(F.hash("key")) % 16))
+        part = part.withColumn("partition", F.coalesce(F.col("partition"), F.pmod(F.hash("key"), F.lit(16))))
         shaped = to_records(part, topic, F.col("key"), F.col("value"), F.col("partition"))
         # Buckets of up to 2^20 lines of one file rise with (file, line)
         # order, so even a single very large landed file spreads over tasks.
@@ -277,7 +277,7 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     alerts = detect.detect_alerts(valid_ticks(spark, folder))
     records = publish.encode_alert_records(alerts)
     shaped = to_records(records, "alerts", F.col("key"), F.col("value"), F.lit(None))
-    shaped = shaped.withColumn("partition", F.abs(F.hash("key")) % 4)
+    shaped = shaped.withColumn("partition", F.pmod(F.hash("key"), F.lit(4)))
     shaped = assign_offsets(shaped, ["seq", "alert_type"], offset_bucket(F.col("seq")))
     write_topic_folder(shaped, f"{out}/alerts")
     published = decode.decode_alert_records(read_topic(spark, f"{out}/alerts"), {"alerts": "published"})

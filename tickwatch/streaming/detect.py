@@ -33,6 +33,7 @@ STATE_SCHEMA = StructType([
     StructField("price", ArrayType(DoubleType())),
     StructField("volume_history", ArrayType(DoubleType())),
     StructField("volume_baseline", ArrayType(DoubleType())),
+    StructField("last_seq", LongType()),
 ])
 
 OUTPUT_SCHEMA = StructType([
@@ -44,6 +45,7 @@ OUTPUT_SCHEMA = StructType([
     StructField("trade_volume", DoubleType()),
     StructField("raw_timestamp", LongType()),
     StructField("ts_s", LongType()),
+    StructField("partition", LongType()),
 ])
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,12 +63,15 @@ class AlertProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
         if self.state.exists():
-            prices, history, base = self.state.get()
+            prices, history, base, last = self.state.get()
+            if int(batch["seq"].iloc[0]) <= last:
+                raise ValueError(f"{key[0]}: tick {int(batch['seq'].iloc[0])} arrived after tick {last} was scored; "
+                                 "read the topic in offset order")
             current = (list(prices or []), list(history or []), list(base or []))
         else:
             current = ([], [], [])
         alerts, new = advance_state(current, batch, self.cfg)
-        self.state.update((new[0], new[1], new[2]))
+        self.state.update((new[0], new[1], new[2], int(batch["seq"].iloc[-1])))
         if not alerts:
             return
         out = pd.DataFrame({
@@ -77,7 +82,9 @@ class AlertProcessor(StatefulProcessor):
             "trade_price": pd.Series([float(r.trade_price) for r, _, _ in alerts], dtype="float64"),
             "trade_volume": pd.Series([float(r.trade_volume) for r, _, _ in alerts], dtype="float64"),
             "raw_timestamp": pd.Series([int(r.raw_timestamp) for r, _, _ in alerts], dtype="int64"),
-            "ts_s": pd.Series([int(r.ts_s) for r, _, _ in alerts], dtype="int64"),
+            # Null for a tick whose time no timestamp can hold.
+            "ts_s": pd.Series([None if pd.isna(r.ts_s) else int(r.ts_s) for r, _, _ in alerts], dtype="Int64"),
+            "partition": pd.Series([int(r.partition) for r, _, _ in alerts], dtype="int64"),
         })
         yield out
 
@@ -94,17 +101,19 @@ def use_rocksdb(spark) -> None:
 
 
 def detect_stream(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    """Streaming alerts from a stream of valid ticks (code, seq, price, volume, raw_timestamp, timestamp).
+    """Streaming alerts from a stream of valid ticks (code, partition, seq, price, volume, raw_timestamp, timestamp).
 
     Output: code, seq, alert_type, rate, trade_price, trade_volume,
-    raw_timestamp, ts_s (epoch seconds of the tick's timestamp).
+    raw_timestamp, ts_s (epoch seconds of the tick's timestamp), partition.
+    A market's ticks must arrive in seq order across micro-batches; a tick
+    older than one already scored stops the query with an error.
     """
     from pyspark.sql import functions as F
 
     spark = ticks.sparkSession
     ship_library(spark)
     use_rocksdb(spark)
-    slim = ticks.select("code", "seq", "trade_price", "trade_volume", "raw_timestamp",
+    slim = ticks.select("code", "partition", "seq", "trade_price", "trade_volume", "raw_timestamp",
                         F.unix_seconds("timestamp").alias("ts_s"))
     return slim.groupBy("code").transformWithStateInPandas(
         statefulProcessor=AlertProcessor(cfg), outputStructType=OUTPUT_SCHEMA,

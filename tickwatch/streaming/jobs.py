@@ -116,7 +116,7 @@ def start_detect_to_alert_topic(records: DataFrame, out: str, checkpoint: str,
     encoded = alerts.select(F.col("code").cast("binary").alias("key"),
                             publish.alert_value(ts_format).cast("binary").alias("value"),
                             F.lit("alerts").alias("topic"),
-                            (F.abs(F.hash("code")) % 4).cast("int").alias("partition"),
+                            (F.pmod(F.hash("code"), F.lit(4))).cast("int").alias("partition"),
                             # A folder has no broker to assign offsets; the alert's
                             # (seq, kind) keeps them unique and ordered per market.
                             (F.col("seq") * 2 + (F.col("alert_type") == "price").cast("long")).alias("offset"),
@@ -194,10 +194,13 @@ def start_notify_alerts(records: DataFrame, out: str, checkpoint: str, sender: n
                         trigger: dict | None = None) -> StreamingQuery:
     """One notification per usable alert record; undecodable records go to ``out/rejects``.
 
-    Each batch first writes its notifications, then delivers them; a failed
-    or hung sender is counted and never stops the stream.
+    Each batch first writes its notifications, then delivers them and records
+    in ``out/outcomes`` which arrived. Messages that failed are sent again
+    with the next batch and when the query is started again.
     """
     ship_library(records.sparkSession)
+    outcomes = f"{out}/outcomes"
+    notify.deliver(notify.undelivered(records.sparkSession, outcomes), sender, outcomes, timeout_s)
 
     def outputs(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
         batch = batch.persist()
@@ -211,7 +214,8 @@ def start_notify_alerts(records: DataFrame, out: str, checkpoint: str, sender: n
     def handle(batch: DataFrame, batch_id: int) -> None:
         _per_batch(out, outputs)(batch, batch_id)
         sent = batch.sparkSession.read.parquet(f"{out}/notifications/{BATCH}={batch_id}")
-        notify.send_notifications(sent, sender, timeout_s)
+        failed = notify.undelivered(batch.sparkSession, outcomes)
+        notify.deliver(sent.select(*failed.columns).union(failed), sender, outcomes, timeout_s)
 
     return (records.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
@@ -283,6 +287,6 @@ def ingest_landed_frames(spark: SparkSession, landed: str, symbol_map: DataFrame
                          out: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run :func:`start_ingest` over a folder of landed files to the end; return the records."""
     out = out or fresh_path(spark, "ingest")
-    frames = read_landed_frames_stream(spark, landed, "*.txt", max_files_per_trigger)
+    frames = read_landed_frames_stream(spark, landed, max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_ingest(frames, symbol_map, out, f"{out}/_checkpoint"))
     return read_batches(spark, f"{out}/records").drop(BATCH)
