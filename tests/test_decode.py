@@ -72,6 +72,9 @@ BROKEN = [
     ('{"code":"A",%s} tail', "malformed"),
     ('{"code":"A",%s}{"b":1}', "malformed"),
     ("{'code':'A',%s}", "malformed"),
+    ('{"code":"A",%s},"x":{}', "malformed"),
+    ('{"code":"A",%s}],"x":[1', "malformed"),
+    ('{"more":{"a":1},"code":"A",%s}', None),
 ]
 NUMBERS = '"trade_price":%s,"trade_volume":1.5,"timestamp":1772409600,"raw_timestamp":1772409600000'
 
@@ -91,6 +94,7 @@ def test_strict_json(spark):
     got = {r["line_no"]: r["reason"] for r in decode.classify_frames(frames).collect()}
     assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
     raw = {r["offset"]: r["trade_price"] for r in decode.decode_raw_records(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert all(raw[i] is None for i, (text, _) in enumerate(BROKEN) if not text.endswith("%s}"))
     assert raw[len(BROKEN)] == 2 and raw[len(BROKEN) + 1] is None and raw[len(BROKEN) + 2] != raw[len(BROKEN) + 2]
 
 

@@ -111,8 +111,8 @@ def test_clusters_split_across_batches(spark, sf001, model_ticks, tiny_arrow_bat
     assert flagged == {(k[0], k[1]) for k in expected if k[2] == "volume"}
 
 
-@pytest.mark.parametrize("bucket_ms", [60_000, 700])
-def test_replay_frames_matches_model(spark, sf001, bucket_ms):
+@pytest.mark.parametrize("bucket_rows", [1 << 20, 64])
+def test_replay_frames_matches_model(spark, sf001, bucket_rows):
     """Frames ordered by trade time, price and volume; narrow buckets put many halos across bucket edges."""
     from tickwatch.operators import decode
     from tickwatch.sources.tables import read_table
@@ -124,5 +124,5 @@ def test_replay_frames_matches_model(spark, sf001, bucket_ms):
     for code, _ts, price, volume in rows:
         count[code] = count.get(code, 0) + 1
         ticks.append((code, count[code], price, volume))
-    got = as_dict(batch.replay_frames_to_alerts(spark, sf001, bucket_ms=bucket_ms).collect())
+    got = as_dict(batch.replay_frames_to_alerts(spark, sf001, bucket_rows=bucket_rows).collect())
     assert_same(model_detect(ticks), got)

@@ -39,14 +39,32 @@ def test_matches_sql(spark, sf001, name):
         assert all(close(a, b) for a, b in zip(g, e)), (g, e)
 
 
-@pytest.mark.parametrize("max_minute_rows", [0, 40])
-def test_milestones_with_busy_minutes(spark, sf001, max_minute_rows):
-    """Cutting busy minutes into finer buckets keeps the numbering: every minute, or the larger ones."""
+@pytest.fixture
+def many_tasks(spark):
+    """Sorts spread over 64 tasks, so that most topics and markets cross task edges."""
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+def test_milestones_over_many_tasks(spark, sf001, many_tasks):
     from tickwatch.operators import delivery
 
     records = batch.all_records(spark, sf001)
-    expected = sorted(tuple(r) for r in delivery.delivery_milestones(records, every=7).collect())
-    got = sorted(tuple(r) for r in delivery.delivery_milestones(records, every=7,
-                                                                 max_minute_rows=max_minute_rows).collect())
+    # The first records come twice: repeated deliveries count.
+    records = records.unionByName(records.filter("offset < 50"))
+    topics = {}
+    for r in records.collect():
+        topics.setdefault(r.topic, []).append((r.timestamp, r.partition, r.offset, r.value))
+    expected = []
+    for topic, rows in topics.items():
+        rows.sort(key=lambda r: r[:3])
+        expected += [(topic, n, *rows[n - 1][1:3], None if rows[n - 1][3] is None else rows[n - 1][3].decode())
+                     for n in range(7, len(rows) + 1, 7)]
+    got = [tuple(r) for r in delivery.delivery_milestones(records, every=7).collect()]
     assert len(expected) > 100
-    assert got == expected
+    assert sorted(got, key=repr) == sorted(expected, key=repr)

@@ -111,11 +111,74 @@ def test_a_hanging_sender_is_given_up():
     assert time.monotonic() - began < 5
 
 
+# Keys and values made up for the test, and the archived value where it differs.
+ARCHIVED = [
+    (b"A", b'{"code":\n"A",\r\n"n":"\\ub597\\n"}', '{"code": "A",  "n":"\ub597\\n"}'),
+    (b"A", b"two\nlines\r\n", None),
+    (b"", b'"quoted"', None),
+    (None, b"", None),
+    (b"=", b"[1,\n2]", None),
+    (b"=x/y", b"\\ub597", None),
+    (b"__HIVE_DEFAULT_PARTITION__", b'{"a":1}', None),
+    (b"007", b'{"a":1}{', None),
+]
+
+
+def test_archive_keeps_any_key_and_value(spark):
+    from tickwatch.schemas import ENVELOPE
+    from tickwatch.sources import archive
+
+    rows = [(k, v, "raw", 0, i, None, 0) for i, (k, v, _) in enumerate(ARCHIVED)]
+    path = tempfile.mkdtemp(prefix="archive-") + "/out"
+    archive.write_archive(spark.createDataFrame(rows, ENVELOPE).withColumn("stamp", F.lit("20260302")), path)
+    got = [tuple(r) for r in archive.read_archive(spark, path).collect()]
+    want = [("20260302", None if k is None else k.decode(), v.decode() if line is None else line)
+            for k, v, line in ARCHIVED]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_archive_flushes_apart_and_on_stop(spark, sf0001):
+    """Two files arrive between flushes and one before the stop; nothing is written without new records."""
+    import threading
+    import time
+    from datetime import datetime
+
+    scratch = tempfile.mkdtemp(prefix="flush-")
+    source = read_topic(spark, f"{sf0001}/raw_topic.parquet").filter(F.col("value").isNotNull()).limit(30).persist()
+    source.write.parquet(f"{scratch}/in")
+    stopped = threading.Event()
+    args = (read_topic_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/checkpoint", stopped, 4.0)
+    worker = threading.Thread(target=jobs.keep_archive, args=args)
+    worker.start()
+    time.sleep(7)
+    source.write.mode("append").parquet(f"{scratch}/in")
+    time.sleep(7)
+    stopped.set()
+    worker.join()
+    jobs.keep_archive(*args)
+    source.write.mode("append").parquet(f"{scratch}/in")
+    jobs.keep_archive(*args)
+    source.unpersist()
+    from tickwatch.sources.archive import read_archive
+
+    counts = {r.stamp: r["count"] for r in read_archive(spark, f"{scratch}/out").groupBy("stamp").count().collect()}
+    assert sum(counts.values()) == 90 and len(counts) == 3
+    first, second, _ = sorted(datetime.strptime(s, "%Y%m%d_%H%M%S") for s in counts)
+    assert (second - first).total_seconds() >= 4
+
+
+def test_alert_offsets_are_unique(spark, sf001):
+    out = tempfile.mkdtemp(prefix="offsets-")
+    jobs.stream_detect_to_alert_topic_job(spark, sf001, out=out)
+    alerts = read_topic(spark, f"{out}/alerts")
+    assert alerts.count() == alerts.select("partition", "offset").distinct().count() > 0
+
+
 def test_archive_round_trip(spark, sf0001):
     rows = jobs.archive_raw_topic_job(spark, sf0001).collect()
     raw = read_topic(spark, f"{sf0001}/raw_topic.parquet").filter(F.col("value").isNotNull())
     assert len(rows) == raw.count()
-    assert all("\\u" not in r.line for r in rows if r.line)
+    assert all("\\u" not in r.line for r in rows if r.line.startswith("{"))
 
 
 def test_streams_release_cached_batches(spark, sf0001):

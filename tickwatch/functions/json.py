@@ -53,6 +53,22 @@ def _parse(text: Column, fields: dict[str, str], **options: str) -> Column:
                        PARSE_OPTIONS | options)
 
 
+def is_continued(text: Column) -> Column:
+    """Whether a payload goes on after its object in a way that :func:`_parse` takes for further fields.
+
+    ``{...},"x":1`` fits into the one-field object but not into an array. The
+    pattern spares all other payloads the second parse.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", PARSE_OPTIONS).isNotNull()
+    return F.when(text.rlike(r'\}\s*,\s*"'), ~alone).otherwise(False)
+
+
+def is_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object."""
+    parsed = _parse(text, {"code": "variant"})
+    return F.coalesce(parsed["r"].isNotNull() & parsed[CORRUPT].isNull() & ~is_continued(text), F.lit(False))
+
+
 def json_type(value: Column) -> Column:
     """STRING, BIGINT, VOID and so on for a variant; null if the field is absent."""
     return F.schema_of_variant(value)
@@ -85,7 +101,7 @@ def with_parsed(df, text: Column, fields: dict[str, str], keep: list[str], name:
     parsed = df.select(*keep, text.alias("_text"),
                        _parse(text, {f: "variant" if f in texts else kind for f, kind in fields.items()}).alias("_p"))
     r = F.col("_q.r")
-    wrong = F.lit(False)
+    wrong = F.coalesce(is_continued(F.col("_text")), F.lit(False))
     for f in texts:
         wrong = wrong | F.coalesce(~json_type(r[f]).isin("STRING", "VOID"), F.lit(False))
     odd = F.lit(False)

@@ -16,28 +16,6 @@ from pyspark.sql import functions as F
 from tickwatch.config import DEFAULT
 
 
-def array_median(values: Column) -> Column:
-    """Median of a numeric array; null when empty or null."""
-    s = F.sort_array(values)
-    n = F.size(s)
-    lo = F.element_at(s, F.floor((n - 1) / 2).cast("int") + 1)
-    hi = F.element_at(s, F.floor(n / 2).cast("int") + 1)
-    return F.when(n > 0, (lo + hi) / F.lit(2.0))
-
-
-def array_mad(values: Column, median: Column) -> Column:
-    """Median absolute deviation from ``median``, unscaled."""
-    dev = F.transform(values, lambda x: F.abs(x - median))
-    return array_median(dev)
-
-
-def array_mean(values: Column) -> Column:
-    """Mean of a numeric array, summed oldest first; null when empty."""
-    n = F.size(values)
-    total = F.aggregate(values, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(n > 0, total / n)
-
-
 def modified_z(value: Column, median: Column, mad: Column,
                scale: float = DEFAULT.z_scale) -> Column:
     """Modified z-score; 0 when the spread is 0, null when inputs are null."""

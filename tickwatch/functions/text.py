@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 
 import pandas as pd
@@ -61,7 +62,31 @@ def unescape_non_ascii_text(s: str | None) -> str | None:
     return _ESCAPE.sub(_unescape_one, s)
 
 
+def archived_line(value: str | None) -> str | None:
+    """A record's value as one line of JSON that :func:`archived_value` turns back.
+
+    A JSON object stays as it is, except that non-ASCII characters are
+    written as themselves and line breaks between its tokens become spaces.
+    Any other text becomes a JSON string.
+    """
+    if value is None:
+        return None
+    try:
+        is_object = isinstance(json.loads(value), dict)
+    except (ValueError, RecursionError):
+        is_object = False
+    if not is_object:
+        return json.dumps(value, ensure_ascii=False)
+    return unescape_non_ascii_text(value).replace("\r", " ").replace("\n", " ")
+
+
 @pandas_udf(StringType())
-def unescape_non_ascii(texts: pd.Series) -> pd.Series:
-    """Vectorised over Arrow batches; everything else in the text is left as is."""
-    return texts.map(unescape_non_ascii_text)
+def archived_lines(values: pd.Series) -> pd.Series:
+    """:func:`archived_line` over Arrow batches."""
+    return values.map(archived_line)
+
+
+def archived_value(line: Column) -> Column:
+    """The object or text that an archived line holds."""
+    text = F.from_json(F.concat(F.lit('{"text":'), line, F.lit("}")), "text string")["text"]
+    return F.when(line.startswith('"'), text).otherwise(line)

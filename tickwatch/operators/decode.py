@@ -139,7 +139,7 @@ def decode_raw_records(records: DataFrame) -> DataFrame:
     return (records
             .select("partition", "offset", J.utf8(F.col("key")).alias("code"),
                     text.alias("_text"), typed.alias("_j"))
-            .withColumn("n_fields", J.top_level_field_count(F.col("_text")))
+            .withColumn("n_fields", F.when(J.is_object(F.col("_text")), J.top_level_field_count(F.col("_text"))))
             .withColumn("_obj", F.col("n_fields").isNotNull())
             .select("partition", "offset", "code",
                     F.when(F.col("_obj"), F.col("_j.name")).alias("name"),
@@ -179,16 +179,16 @@ def _alert_time(value: Column) -> Column:
     return F.coalesce(event_time(seconds), F.when(text.rlike(shape), iso.try_cast("timestamp")))
 
 
-def decode_alert_records(records: DataFrame,
-                         detectors: dict[str, str] = DETECTOR_OF_TOPIC) -> DataFrame:
+def decode_alert_records(records: DataFrame, detectors: dict[str, str] = DETECTOR_OF_TOPIC,
+                         with_seq: bool = False) -> DataFrame:
     """Published alerts of both detectors in one typed form.
 
     The timestamp may be integer epoch seconds or ISO text; number text
     forms do not matter. Records missing a field or with a wrong type are
-    left out.
+    left out. ``with_seq`` also reads and requires the tick's ``seq``.
     """
     text = J.utf8(F.col("value"))
-    fields = dict(ALERT_FIELDS, timestamp="variant")
+    fields = dict(ALERT_FIELDS, timestamp="variant") | ({"seq": "bigint"} if with_seq else {})
     mapping = F.create_map(*[x for k, v in detectors.items() for x in (F.lit(k), F.lit(v))])
     out = (J.with_parsed(records, text, fields, ["topic", "partition", "offset"])
            .withColumn("timestamp", _alert_time(F.col("_j.timestamp")))
@@ -199,5 +199,5 @@ def decode_alert_records(records: DataFrame,
                    mapping[F.col("topic")].alias("detector"),
                    *[F.col(f"_j.{c}").alias(c) for c in ("code", "alert_type", "rate", "trade_price",
                                                          "trade_volume", "raw_timestamp")],
-                   "timestamp"))
+                   "timestamp", *([F.col("_j.seq").alias("seq")] if with_seq else [])))
     return out

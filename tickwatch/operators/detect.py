@@ -37,13 +37,11 @@ class Ordering:
     """How a market's ticks are ordered and bucketed.
 
     ``order`` columns give arrival order; ``bucket`` builds a coarse column
-    that does not decrease along it. ``renumber`` replaces ``seq`` with the
-    1-based position, for inputs whose order has no offsets.
+    that does not decrease along it.
     """
 
     order: tuple[str, ...] = ("seq",)
     bucket: Callable[[], Column] | None = None
-    renumber: bool = False
 
     def bucket_col(self) -> Column:
         return self.bucket() if self.bucket is not None else offset_bucket(F.col("seq"))
@@ -94,8 +92,6 @@ def score_ticks(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, ordering: Order
             .withColumn("prev_vols", F.col("prev_vols_all") if keep_lists
                         else F.when(F.col("cand"), F.col("prev_vols_all")))
             .drop("prev_vols_all"))
-    if ordering.renumber:
-        rows = rows.withColumn("seq", F.col("tick_no"))
     return rows
 
 

@@ -8,7 +8,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT, DetectorConfig
@@ -89,15 +89,15 @@ def sequence_ticks(ticks: DataFrame) -> DataFrame:
 def warmup_progress(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Per market: tick count, seq of the first tick that can alert, and how many can.
 
-    The count and the (N + 1)-th tick come from one numbering pass: each
-    market's first tick carries its count, so no second aggregation of the
-    ticks is needed.
+    Only each market's first N + 1 ticks are sorted; Spark drops the others
+    before the shuffle.
     """
     n = cfg.window
-    numbered = number_rows(ticks, ["code"], ["seq"], offset_bucket(F.col("seq")), out="tick_no", total="n_ticks")
-    return (numbered.filter((F.col("tick_no") == 1) | (F.col("tick_no") == n + 1))
-            .groupBy("code")
-            .agg(F.max("n_ticks").alias("n_ticks"),
-                 F.max(F.when(F.col("tick_no") == n + 1, F.col("seq"))).alias("first_warm_seq"))
+    counts = ticks.groupBy("code").agg(F.count(F.lit(1)).alias("n_ticks"))
+    first = (ticks.select("code", "seq")
+             .withColumn("tick_no", F.row_number().over(Window.partitionBy("code").orderBy("seq")))
+             .filter(F.col("tick_no") <= n + 1).filter(F.col("tick_no") == n + 1)
+             .select("code", F.col("seq").alias("first_warm_seq")))
+    return (counts.join(first, "code", "left")
             .select("code", "n_ticks", "first_warm_seq",
                     F.greatest(F.col("n_ticks") - n, F.lit(0)).cast("long").alias("warm_ticks")))

@@ -13,6 +13,9 @@ globally:
   each bucket into it, so that row frames such as "the previous 50 ticks"
   are exact inside every bucket. The halo copies are a few rows per bucket,
   and the union keeps the bucket partitioning, so the data is shuffled once.
+
+Rows whose order has no such column, as when only timestamps order them, are
+numbered by :func:`number_sorted`, which sorts them over all tasks.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwatch.operators.lookup import lookup_join
+from tickwatch.session import stage
+
 BUCKET = "_bucket"
 MAIN = "_main"
 
@@ -34,10 +40,6 @@ def offset_bucket(seq: Column, width: int = DEFAULT_OFFSET_BUCKET) -> Column:
     return F.floor(seq / F.lit(width)).cast("long")
 
 
-def time_bucket(epoch_ms: Column, width_ms: int = 60_000) -> Column:
-    return F.floor(epoch_ms / F.lit(width_ms)).cast("long")
-
-
 def bucket_counts(df: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per (group, bucket): row count, rows in earlier buckets, group total.
 
@@ -78,6 +80,29 @@ def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
     return out_df.withColumnRenamed("_group_rows", total) if total else out_df
 
 
+def number_sorted(df: DataFrame, by: Sequence[str], order: Sequence[str], out: str = "row_no") -> DataFrame:
+    """Add ``out``: the 1-based position of each row within ``by`` in ``order``, for any order columns.
+
+    Rows are dealt to tasks by ranges of (by, order) of equal size, so neither
+    a large group nor a burst within one instant gathers in a task. They are
+    written once; each task's share of a group then needs only the number of
+    rows before it. Rows that tie on ``order`` are numbered arbitrarily.
+    """
+    rows = stage(df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+                 .withColumn("_id", F.monotonically_increasing_id()), "sorted-rows")
+    # The upper bits of the id are the task's number, the lower ones count its rows.
+    task = F.shiftright("_id", 33)
+    before = Window.partitionBy(*by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (rows.groupBy(*by, task.alias("_task")).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+            .withColumn("_shift", F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1)
+            .select("_task", "_shift", *[F.col(c).alias(f"_by_{c}") for c in by]))
+    same = task == F.col("_task")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    return (lookup_join(rows, runs, same, "inner")
+            .withColumn(out, F.col("_id") + F.col("_shift")).select(*[c for c in df.columns if c != out], out))
+
+
 def trailing_frame(df: DataFrame, by: Sequence[str], order: Sequence[str | Column],
                    bucket: Column, halo: int, num_partitions: int,
                    out: str = "tick_no") -> tuple[DataFrame, Window]:

@@ -14,7 +14,7 @@ from tickwatch.config import DEFAULT, DEFAULT_SYMBOLS, DetectorConfig
 from tickwatch.functions.time import epoch_seconds, event_time, flush_stamp, local_text
 from tickwatch.operators import compare, decode, delivery, detect, lookup, notify, publish, rolling
 from tickwatch.operators.detect import Ordering
-from tickwatch.operators.sequence import offset_bucket, time_bucket
+from tickwatch.operators.sequence import DEFAULT_OFFSET_BUCKET, number_sorted, offset_bucket
 from tickwatch.session import fresh_path, stage
 from tickwatch.sources import archive
 from tickwatch.sources.tables import read_table
@@ -134,24 +134,17 @@ def raw_topic_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return detect.detect_alerts(ticks)
 
 
-# Landed files carry no offsets: a market's frames are ordered by trade
-# time, then price and volume, and bucketed by a span of trade time.
-def by_trade_time(bucket_ms: int = 60_000) -> Ordering:
-    """Trade-time order with buckets of ``bucket_ms``.
+def replay_frames_to_alerts(spark: SparkSession, folder: str,
+                            bucket_rows: int = DEFAULT_OFFSET_BUCKET) -> DataFrame:
+    """Alerts rebuilt from landed frames.
 
-    A bucket is one window task, and the per-bucket count table has one row
-    per market and span: narrow the span for a dense feed, widen it for a
-    sparse one.
+    Files carry no offsets, so a market's frames are ordered by trade time,
+    then price and volume, and their position stands for the offset. Windows
+    run in buckets of ``bucket_rows`` ticks of a market.
     """
-    return Ordering(order=("raw_timestamp", "trade_price", "trade_volume"),
-                    bucket=lambda: time_bucket(F.col("raw_timestamp"), bucket_ms), renumber=True)
-
-
-def replay_frames_to_alerts(spark: SparkSession, folder: str, bucket_ms: int = 60_000) -> DataFrame:
-    """Alerts rebuilt from landed frames, ordered per market by trade time."""
-    ticks = decode.frames_to_ticks(read_table(spark, folder, "ticker_frames"))
-    return detect.detect_alerts(ticks.withColumn("seq", F.lit(0).cast("long")),
-                                ordering=by_trade_time(bucket_ms))
+    ticks = number_sorted(decode.frames_to_ticks(read_table(spark, folder, "ticker_frames")), ["code"],
+                          ["raw_timestamp", "trade_price", "trade_volume"], out="seq")
+    return detect.detect_alerts(ticks, ordering=Ordering(bucket=lambda: offset_bucket(F.col("seq"), bucket_rows)))
 
 
 # ---- routing, encoding and publishing ---------------------------------------
@@ -215,6 +208,7 @@ def bounded_latency_publish(spark: SparkSession, folder: str, out: str | None =
          .write.format("kafka").options(**opts).save())
         return recs
     out = out or fresh_path(spark, "published")
+    recs = stage(recs, "routed-records")
     for topic in ("raw", "compact"):
         part = recs.filter(F.col("topic") == topic)
         part = part.withColumn("partition", F.coalesce(F.col("partition"), F.pmod(F.hash("key"), F.lit(16))))
@@ -280,12 +274,7 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     shaped = shaped.withColumn("partition", F.pmod(F.hash("key"), F.lit(4)))
     shaped = assign_offsets(shaped, ["seq", "alert_type"], offset_bucket(F.col("seq")))
     write_topic_folder(shaped, f"{out}/alerts")
-    published = decode.decode_alert_records(read_topic(spark, f"{out}/alerts"), {"alerts": "published"})
-    seq = F.from_json(F.col("_v"), "seq bigint")["seq"]
-    published = (published.join(read_topic(spark, f"{out}/alerts")
-                                .select("partition", "offset", F.col("value").cast("string").alias("_v")),
-                                ["partition", "offset"])
-                 .withColumn("seq", seq).drop("_v"))
+    published = decode.decode_alert_records(read_topic(spark, f"{out}/alerts"), {"alerts": "published"}, with_seq=True)
     rendered = notify.render_notifications(published).select(
         "code", "seq", "alert_type", "text", "username", "icon_emoji", "payload")
     rendered = stage(rendered, "notifications")

@@ -1,25 +1,39 @@
 """The raw-frame archive: UTF-8 JSON-lines files grouped by a stamp.
 
-Each record's value is written as one line, with non-ASCII characters as
-themselves and everything else (field order, nested values, number text)
-as received. Files sit in ``stamp=<stamp>/code=<key>/`` folders, so the
-market of every line survives even when the line is not JSON.
+Each record's value is one line. JSON objects keep their field order, nested
+values and number text; other texts are written as JSON strings, so a value
+with line breaks is still one line. Files sit in ``stamp=<stamp>/code=<key>/``
+folders, because a line cannot carry the record's key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.functions.text import unescape_non_ascii
+from tickwatch.functions.text import archived_lines, archived_value
 from tickwatch.session import ship_library
 
+# Spark names the folder of null keys so, and that of empty ones as well.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+MARK = "="
+
+
+def folder_name(key: Column) -> Column:
+    """A key as a folder name; keys that would read back as another one get a mark in front."""
+    return F.when((key == "") | (key == NULL_FOLDER) | key.startswith(MARK), F.concat(F.lit(MARK), key)).otherwise(key)
+
+
+def folder_key(name: Column) -> Column:
+    """The key that :func:`folder_name` was given."""
+    return F.when(name.startswith(MARK), F.substr(name, F.lit(2))).otherwise(name)
+
 
 def archive_lines(records: DataFrame) -> DataFrame:
     """(stamp, code, line) from records with key, value and a stamp column."""
     ship_library(records.sparkSession)
-    return records.select("stamp", F.col("key").cast("string").alias("code"),
-                          unescape_non_ascii(F.col("value").cast("string")).alias("line"))
+    return records.select("stamp", folder_name(F.col("key").cast("string")).alias("code"),
+                          archived_lines(F.col("value").cast("string")).alias("line"))
 
 
 def write_archive(records: DataFrame, path: str, mode: str = "append") -> None:
@@ -35,7 +49,7 @@ def write_archive(records: DataFrame, path: str, mode: str = "append") -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived lines with their stamp and market, partition values read as text."""
+    """Archived values (``line``) with their stamp and market, both as text."""
     return (spark.read.schema("value string, stamp string, code string")
             .option("basePath", path).text(path)
-            .select("stamp", "code", F.col("value").alias("line")))
+            .select("stamp", folder_key(F.col("code")).alias("code"), archived_value(F.col("value")).alias("line")))

@@ -51,6 +51,16 @@ def kafka_source_options(bootstrap_servers: str, topics: str | list[str],
     return opts
 
 
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str | list[str],
+                      max_offsets_per_trigger: int = 1_000_000) -> DataFrame:
+    """A broker's topics as a stream with the columns of a topic folder.
+
+    The limit bounds each micro-batch, the first one over a backlog included.
+    """
+    options = kafka_source_options(bootstrap_servers, topics, max_offsets_per_trigger)
+    return spark.readStream.format("kafka").options(**options).load().select(*ENVELOPE_COLUMNS)
+
+
 def bounded_latency_producer_options(bootstrap_servers: str,
                                      delivery_timeout_ms: int = 1500,
                                      request_timeout_ms: int = 1000,

@@ -13,14 +13,16 @@ replayed batch replaces its own output.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwatch.config import DEFAULT, DetectorConfig
-from tickwatch.functions.time import event_time, flush_stamp
+from tickwatch.functions.time import event_time
 from tickwatch.operators import decode, notify, publish
 from tickwatch.operators.lookup import partition_routing
 from tickwatch.session import fresh_path, ship_library
@@ -41,9 +43,12 @@ def run_to_end(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {err}")
 
 
-def _per_batch(out: str, writers: Callable[[DataFrame, int], dict[str, DataFrame]]):
+def _per_batch(out: str, writers: Callable[[DataFrame, int], dict[str, DataFrame]],
+               folders: dict[str, str] | None = None):
     """A foreachBatch function writing each named output to ``out/<name>/batch_id=<id>``.
 
+    ``folders`` names the column by whose values an output is split into folders.
+
     Writers may cache the batch or an output that several outputs share;
     both are released once the batch is written, so a long-running stream
     does not pile up cached micro-batches.
@@ -53,7 +58,8 @@ def _per_batch(out: str, writers: Callable[[DataFrame, int], dict[str, DataFrame
         outputs = writers(batch, batch_id)
         try:
             for name, df in outputs.items():
-                df.write.mode("overwrite").parquet(f"{out}/{name}/{BATCH}={batch_id}")
+                by = [folders[name]] if folders and name in folders else []
+                df.write.mode("overwrite").partitionBy(*by).parquet(f"{out}/{name}/{BATCH}={batch_id}")
         finally:
             for df in outputs.values():
                 df.unpersist()
@@ -100,9 +106,11 @@ def stream_decode_ticks_job(spark: SparkSession, folder: str, max_files_per_trig
 
 def start_detect_to_alert_topic(records: DataFrame, out: str, checkpoint: str,
                                 cfg: DetectorConfig = DEFAULT, ts_format: str = "iso",
-                                trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                                trigger: dict | None = None,
+                                kafka: dict[str, str] | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Score tick records continuously and publish alerts to ``out/alerts`` (a topic folder).
 
+    With ``kafka``, the options of Spark's Kafka sink, alerts go to the broker's ``alerts`` topic instead.
     Invalid records go to ``out/quarantine`` and never reach the detector.
     Returns the detector query and the quarantine query.
     """
@@ -116,26 +124,33 @@ def start_detect_to_alert_topic(records: DataFrame, out: str, checkpoint: str,
     encoded = alerts.select(F.col("code").cast("binary").alias("key"),
                             publish.alert_value(ts_format).cast("binary").alias("value"),
                             F.lit("alerts").alias("topic"),
-                            (F.pmod(F.hash("code"), F.lit(4))).cast("int").alias("partition"),
-                            # A folder has no broker to assign offsets; the alert's
-                            # (seq, kind) keeps them unique and ordered per market.
+                            # A folder has no broker to assign offsets. The tick's partition and
+                            # offset, with the kind of alert, are unique and keep the order.
+                            F.col("partition").cast("int").alias("partition"),
                             (F.col("seq") * 2 + (F.col("alert_type") == "price").cast("long")).alias("offset"),
                             F.current_timestamp().alias("timestamp"),
                             F.lit(0).alias("timestampType"))
-    q_det = (encoded.writeStream.format("parquet").option("path", f"{out}/alerts")
-             .option("checkpointLocation", f"{checkpoint}/detector").outputMode("append")
+    if kafka:
+        sink = encoded.select("key", "value", "topic").writeStream.format("kafka").options(**kafka)
+    else:
+        sink = encoded.writeStream.format("parquet").option("path", f"{out}/alerts")
+    q_det = (sink.option("checkpointLocation", f"{checkpoint}/detector").outputMode("append")
              .trigger(**trig).start())
     return q_det, q_rej
 
 
 def read_published_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """Alerts read back from a topic folder, de-duplicated by (code, seq, alert_type)."""
+    """Alerts read back from a topic folder, de-duplicated by (code, seq, alert_type).
+
+    Their time may be ISO text or epoch seconds.
+    """
     recs = read_topic(spark, path)
     v = F.from_json(F.col("value").cast("string"),
                     "code string, seq bigint, alert_type string, rate double, trade_price double, "
                     "trade_volume double, raw_timestamp bigint, timestamp string")
     return (recs.select(v.alias("a")).select("a.*")
-            .withColumn("timestamp", F.to_timestamp("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+            .withColumn("timestamp", F.coalesce(event_time(F.col("timestamp").try_cast("bigint")),
+                                                F.col("timestamp").try_cast("timestamp")))
             .dropDuplicates(["code", "seq", "alert_type"])
             .select("code", "seq", "alert_type", "rate", "trade_price", "trade_volume",
                     "raw_timestamp", "timestamp"))
@@ -233,30 +248,38 @@ def stream_notify_alerts_job(spark: SparkSession, folder: str, sender: notify.Se
 
 # ---- archive -------------------------------------------------------------------------
 
-def start_archive(records: DataFrame, out: str, checkpoint: str, interval: str = "61 seconds",
-                  drain: bool = False) -> StreamingQuery:
-    """Archive raw records as JSON-lines files, one flush per trigger.
+# Seconds between two flushes of the archive.
+FLUSH_EVERY_S = 61.0
+
+
+def flush_archive(records: DataFrame, out: str, checkpoint: str) -> None:
+    """Archive the records that arrived since the last flush; without any, nothing is written.
 
-    A trigger fires only when new records arrived, so a flush is never
-    empty; ``interval`` keeps flushes more than a minute apart, and
-    ``drain`` processes what is available and stops (the flush on stop).
-    The stamp is the batch's clock as yyyyMMdd_HHmmss.
+    All files of a flush carry one stamp, the clock as yyyyMMdd_HHmmss in UTC.
     """
-    ship_library(records.sparkSession)
-    lines = archive.archive_lines(
-        records.filter(F.col("value").isNotNull())
-        .withColumn("stamp", flush_stamp(F.current_timestamp())))
-    writer = (lines.writeStream.format("text").option("path", out)
-              .option("checkpointLocation", checkpoint).partitionBy("stamp", "code"))
-    writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
-    return writer.start()
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
+    lines = archive.archive_lines(records.filter(F.col("value").isNotNull()).withColumn("stamp", F.lit(stamp)))
+    run_to_end(lines.writeStream.format("text").option("path", out).option("checkpointLocation", checkpoint)
+               .partitionBy("stamp", "code").trigger(availableNow=True).start())
+
+
+def keep_archive(records: DataFrame, out: str, checkpoint: str, stopped: threading.Event,
+                 every_s: float = FLUSH_EVERY_S) -> None:
+    """Flush the archive every ``every_s`` seconds until ``stopped`` is set, then once more.
+
+    The pause begins when a flush has ended, so flushes never come closer
+    together. A new call with the same checkpoint goes on where this one ended.
+    """
+    while not stopped.wait(every_s):
+        flush_archive(records, out, checkpoint)
+    flush_archive(records, out, checkpoint)
 
 
 def archive_raw_topic_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
                           out: str | None = None) -> DataFrame:
     out = out or fresh_path(spark, "raw-archive")
     records = read_topic_stream(spark, table_path(folder, "raw_topic"), max_files_per_trigger)
-    run_to_end(start_archive(records, f"{out}/files", f"{out}/_checkpoint", drain=True))
+    flush_archive(records, f"{out}/files", f"{out}/_checkpoint")
     return archive.read_archive(spark, f"{out}/files")
 
 
@@ -266,7 +289,7 @@ def start_ingest(frames: DataFrame, symbol_map: DataFrame, out: str, checkpoint:
                  trigger: dict | None = None) -> StreamingQuery:
     """Route landed frames into raw and compact records; unusable frames to a quarantine.
 
-    Per batch: ``out/records`` (one row per record, raw and compact topics),
+    Per batch: ``out/records`` (one row per record, a folder for each topic),
     ``out/quarantine`` (payload and reason) and ``out/counts`` (records per
     topic in the batch).
     """
@@ -278,7 +301,7 @@ def start_ingest(frames: DataFrame, symbol_map: DataFrame, out: str, checkpoint:
         counts = records.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"))
         return {"records": records, "quarantine": quarantine, "counts": counts}
 
-    return (frames.writeStream.foreachBatch(_per_batch(out, outputs))
+    return (frames.writeStream.foreachBatch(_per_batch(out, outputs, {"records": "topic"}))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
@@ -289,4 +312,6 @@ def ingest_landed_frames(spark: SparkSession, landed: str, symbol_map: DataFrame
     out = out or fresh_path(spark, "ingest")
     frames = read_landed_frames_stream(spark, landed, max_files_per_trigger=max_files_per_trigger)
     run_to_end(start_ingest(frames, symbol_map, out, f"{out}/_checkpoint"))
-    return read_batches(spark, f"{out}/records").drop(BATCH)
+    return read_batches(spark, f"{out}/records").select(
+        "landed_file", "line_no", "topic", "key", "partition", "value", "trade_price", "trade_volume",
+        "raw_timestamp", "ts_seconds")
