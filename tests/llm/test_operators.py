@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from tickwatch.llm import (bpe, components, fuzzy, induced, language, mixing, packing, phrases, quality, simhash,
-                           substrings, syncmers, token_counts, toxicity)
+from tickwatch.llm import (bpe, components, fuzzy, induced, language, mixing, packing, phrases, quality, repeats,
+                           simhash, substrings, syncmers, token_counts, toxicity)
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [(None, "a row without an id"), (1, None), (2, ""), (3, " \n\t "), (4, "one"), (5, "é 日本 " * 40),
@@ -35,7 +35,15 @@ def covered(items, size):
             for s in items]
 
 
-def test_shared_passages(documents):
+@pytest.fixture(params=["few", "many"])
+def surroundings(request, monkeypatch):
+    """With "many", every anchor with two different stretches counts as too common for one shard."""
+    if request.param == "many":
+        monkeypatch.setattr(repeats, "COMMON_SAMPLE", 1)
+        monkeypatch.setattr(repeats, "COMMON_STRETCHES", 2)
+
+
+def test_shared_passages(documents, surroundings):
     rows = some_texts(1) + ODD
     split = [WORDS.findall(t or "") for _, t in rows]
     want = sorted(((i, len(w), n) for (i, _), w, n in zip(rows, split, covered(split, 35))), key=repr)
@@ -43,7 +51,7 @@ def test_shared_passages(documents):
     assert by_row(got, "doc_id", "n_words", "n_removed") == want
 
 
-def test_repeated_strings(documents):
+def test_repeated_strings(documents, surroundings):
     rows = some_texts(2) + ODD[:-1]
     data = [(t or "").encode() for _, t in rows]
     want = sorted(((i, len(d), n) for (i, _), d, n in zip(rows, data, covered(data, 60))), key=repr)

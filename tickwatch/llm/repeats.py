@@ -13,6 +13,9 @@ so texts are first cut into stretches:
 3. What is left are stretches that share an anchor but differ somewhere, as
    at the ends of a copied passage or around an edit. One of each kind is sent
    to its anchor's shard, where the caller's method finds the equal windows.
+4. A passage that is everywhere has so many different surroundings that the
+   stretches at its ends would fill a shard. Their windows are dealt one by
+   one, by their own hashes, so that no shard gets more than its part.
 
 Texts are known by a 64-bit hash of their content. Exact copies are then one
 text everywhere, and each task reports a text at most twice.
@@ -25,6 +28,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +39,10 @@ BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 # Units that one shard call holds; whole anchors are added until it is reached.
 SHARD_UNITS = 4_000_000
+# Different stretches of one anchor from which on their windows are dealt one by one, about, and the share of
+# stretches (one in so many) that tells which anchors have as many. Both ways find the same windows.
+COMMON_STRETCHES = 2_000
+COMMON_SAMPLE = 16
 
 STRETCH = "anchor bigint, body bigint, text_key bigint, start int, stop int, known boolean"
 
@@ -146,6 +154,61 @@ def _list_stretches(docs: DataFrame, to_units: Callable, window: int, gram: int)
     return map_texts(docs.select("text_key", F.coalesce("row.text", F.lit("")).alias("text")), scan, STRETCH)
 
 
+def _mark_shared(stretches: DataFrame) -> DataFrame:
+    """Stretches that need a decision: ``whole`` ones have an equal one, and ``send`` ones are to be compared.
+
+    Of equal stretches one is sent. ``common`` tells those whose anchor has too
+    many different stretches for one shard.
+    """
+    counted = (stretches.filter(f"pmod(body, {COMMON_SAMPLE}) = 0").select("anchor", "body").distinct()
+               .groupBy("anchor").count().filter(F.col("count") >= COMMON_STRETCHES / COMMON_SAMPLE))
+    # Written first: Spark then knows the table's size and broadcasts it only if it is small.
+    common = stage(counted.select("anchor"), "common-anchors")
+    anchor = Window.partitionBy("anchor")
+    near = anchor.orderBy("body")
+    before, after = F.lag("body").over(near), F.lead("body").over(near)
+    rare = (stretches.join(common, "anchor", "left_anti")
+            .withColumn("whole", F.coalesce(before == F.col("body"), F.lit(False))
+                        | F.coalesce(after == F.col("body"), F.lit(False)))
+            .withColumn("first", F.coalesce(before != F.col("body"), F.lit(True)))
+            .withColumn("differ", F.min("body").over(anchor) != F.max("body").over(anchor))
+            .filter("whole or differ").withColumn("send", F.expr("first and differ")))
+    equal = Window.partitionBy("anchor", "body").orderBy("text_key", "start")
+    often = (stretches.join(common, "anchor", "left_semi")
+             .withColumn("send", F.lag("start").over(equal).isNull())
+             .withColumn("whole", ~F.col("send") | F.lead("start").over(equal).isNotNull()))
+    columns = ["anchor", "text_key", "start", "stop", "whole", "send"]
+    return rare.selectExpr(*columns, "false as common").union(often.selectExpr(*columns, "true"))
+
+
+def window_rows(texts: list[tuple[int, str, list[tuple[int, int]]]], to_units: Callable, window: int) -> pa.RecordBatch:
+    """A row for each window in the spans of (text_key, text, spans), with the window's hash as its anchor.
+
+    Rows have a null ``part``. Of windows that are equal here only two have to
+    meet others; the rest is repeated for certain, which an empty ``part`` tells.
+    """
+    keys, starts, hashes = [], [], []
+    for key, text, spans in texts:
+        at = np.concatenate([np.arange(a, b - window + 1) for a, b in spans])
+        keys.append(np.full(len(at), key, np.int64))
+        starts.append(at)
+        hashes.append(mixed(RunHashes(to_units([text])[0])(at, at + window)))
+    key, start, own = np.concatenate(keys), np.concatenate(starts), np.concatenate(hashes)
+    known = beyond_second(own)
+    own = np.where(known, mixed(key.view(np.uint64) + start.astype(np.uint64)), own)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(own.view(np.int64)), pa.array(key), pa.array(start.astype(np.int32)),
+         pc.if_else(pa.array(known), pa.scalar(b""), pa.scalar(None, pa.binary()))],
+        ["anchor", "text_key", "start", "part"])
+
+
+def equal_windows(rows: pa.Table) -> pa.Table:
+    """The rows of :func:`window_rows`, sorted by anchor, whose window occurs more than once."""
+    anchors = rows["anchor"].to_numpy()
+    same = anchors[1:] == anchors[:-1]
+    return rows.filter(pa.array(np.r_[False, same] | np.r_[same, False] | rows["part"].is_valid().to_numpy()))
+
+
 def whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by anchor, in tables of about ``SHARD_UNITS`` that never divide an anchor."""
     held: list[pa.RecordBatch] = []
@@ -171,50 +234,64 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
     of a shard's stretches, counted from its first unit.
     """
     listed = stage(_list_stretches(docs, to_units, window, gram), "stretches")
-    anchor = Window.partitionBy("anchor")
-    near = anchor.orderBy("body")
-    before, after = F.lag("body").over(near), F.lead("body").over(near)
-    marked = (listed.filter("not known")
-              .withColumn("whole", F.coalesce(before == F.col("body"), F.lit(False))
-                          | F.coalesce(after == F.col("body"), F.lit(False)))
-              .withColumn("first", F.coalesce(before != F.col("body"), F.lit(True)))
-              .withColumn("differ", F.min("body").over(anchor) != F.max("body").over(anchor))
-              .filter("whole or differ"))
-    columns = ["anchor", "text_key", "start", "stop"]
-    marked = stage(marked.selectExpr(*columns, "whole", "first and differ as send")
-                   .union(listed.filter("known").selectExpr(*columns, "true", "false")), "shared-stretches")
+    columns = ["anchor", "text_key", "start", "stop", "whole", "send", "common"]
+    marked = stage(_mark_shared(listed.filter("not known")).select(*columns)
+                   .union(listed.filter("known").selectExpr(*columns[:4], "true", "false", "false")), "shared-stretches")
     wanted = (marked.filter("send").groupBy(F.col("text_key").alias("key"))
-              .agg(F.collect_set(F.struct("anchor", "start", "stop")).alias("wanted")))
+              .agg(F.collect_set(F.struct("anchor", "start", "stop", "common")).alias("wanted")))
 
     def send(batches):
+        from tickwatch.llm.repeats import SHARD_UNITS, window_rows
+
         # Copies of a text are repeated for certain; one of them in each task stands for all.
         sent = set()
         for batch in batches:
+            common, size = [], 0
             for i in range(batch.num_rows):
                 wanted, key = batch.column(2)[i].as_py(), batch.column(0)[i].as_py()
-                if key not in sent:
-                    sent.add(key)
-                    parts = cut(batch.column(1)[i]["text"].as_py(), [(w["start"], w["stop"]) for w in wanted])
+                if key in sent:
+                    continue
+                sent.add(key)
+                text = batch.column(1)[i]["text"].as_py()
+                rare = [w for w in wanted if not w["common"]]
+                if rare:
+                    parts = cut(text, [(w["start"], w["stop"]) for w in rare])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([w["anchor"] for w in wanted], pa.int64()),
+                        [pa.array([w["anchor"] for w in rare], pa.int64()),
                          pa.array([key] * len(parts), pa.int64()),
-                         pa.array([w["start"] for w in wanted], pa.int32()), pa.array(parts, pa.binary())],
+                         pa.array([w["start"] for w in rare], pa.int32()), pa.array(parts, pa.binary())],
                         ["anchor", "text_key", "start", "part"])
+                if len(rare) < len(wanted):
+                    common.append((key, text, [(w["start"], w["stop"]) for w in wanted if w["common"]]))
+                    size += len(text)
+                    if size > SHARD_UNITS:
+                        yield window_rows(common, to_units, window)
+                        common, size = [], 0
+            if common:
+                yield window_rows(common, to_units, window)
 
     # The whole row is joined here as it is by the caller later, so that Spark shuffles the texts once for both.
     sent = map_texts(docs.join(wanted, F.col("text_key") == F.col("key")).select("text_key", "row", "wanted"), send,
                      "anchor bigint, text_key bigint, start int, part binary")
 
     def compare(batches):
-        from tickwatch.llm.repeats import whole_anchors
+        from tickwatch.llm.repeats import equal_windows, whole_anchors
 
         for shard in whole_anchors(batches):
-            found = find_repeats(shard["part"].to_pylist())
-            rows = [(key, start + a, start + b) for key, start, spans in
-                    zip(shard["text_key"].to_pylist(), shard["start"].to_pylist(), found) for a, b in spans]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
-                ["text_key", "start", "stop"])
+            has_text = pc.fill_null(pc.greater(pc.binary_length(shard["part"]), 0), False)
+            windows, shard = shard.filter(pc.invert(has_text)), shard.filter(has_text)
+            if windows.num_rows:
+                windows = equal_windows(windows)
+                for part in windows.select(["text_key", "start"]).append_column(
+                        "stop", pc.add(windows["start"], pa.scalar(window, pa.int32()))).to_batches():
+                    yield part
+            if shard.num_rows:
+                found = find_repeats(shard["part"].to_pylist())
+                rows = [(key, start + a, start + b) for key, start, spans in
+                        zip(shard["text_key"].to_pylist(), shard["start"].to_pylist(), found) for a, b in spans]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
+                    ["text_key", "start", "stop"])
 
     partly = map_texts(sent.repartition("anchor").sortWithinPartitions("anchor"), compare,
                        "text_key bigint, start int, stop int")
