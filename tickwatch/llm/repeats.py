@@ -182,31 +182,43 @@ def _mark_shared(stretches: DataFrame) -> DataFrame:
 
 
 def window_rows(texts: list[tuple[int, str, list[tuple[int, int]]]], to_units: Callable, window: int) -> pa.RecordBatch:
-    """A row for each window in the spans of (text_key, text, spans), with the window's hash as its anchor.
+    """The windows in the spans of (text_key, text, spans), as rows to be dealt by the windows' own hashes.
 
-    Rows have a null ``part``. Of windows that are equal here only two have to
-    meet others; the rest is repeated for certain, which an empty ``part`` tells.
+    A window that is alone here gets a row with a null ``part``. Windows that
+    are equal here are repeated for certain: each run of them is one row with
+    an empty ``part``, and one row without a ``stop`` stands for all equal ones
+    where they may meet a window from elsewhere.
     """
     keys, starts, hashes = [], [], []
     for key, text, spans in texts:
-        at = np.concatenate([np.arange(a, b - window + 1) for a, b in spans])
+        at = np.concatenate([np.arange(a, b - window + 1) for a, b in sorted(spans)])
         keys.append(np.full(len(at), key, np.int64))
         starts.append(at)
         hashes.append(mixed(RunHashes(to_units([text])[0])(at, at + window)))
     key, start, own = np.concatenate(keys), np.concatenate(starts), np.concatenate(hashes)
-    known = beyond_second(own)
-    own = np.where(known, mixed(key.view(np.uint64) + start.astype(np.uint64)), own)
+    _, first, kind, count = np.unique(own, return_index=True, return_inverse=True, return_counts=True)
+    alone, known = np.flatnonzero(count[kind] == 1), np.flatnonzero(count[kind] > 1)
+    new = np.flatnonzero(np.r_[True, (np.diff(key[known]) != 0) | (np.diff(start[known]) != 1)][:len(known)])
+    begin, end = known[new], known[np.r_[new[1:], len(known)][:len(new)] - 1]
+    witness = first[count > 1]
+    rows = np.concatenate([alone, witness, begin])
+    anchor = np.concatenate([own[alone], own[witness], mixed(key[begin].view(np.uint64) + start[begin].astype(np.uint64))])
+    stop = np.concatenate([start[alone], start[witness], start[end]]) + window
+    place = np.arange(len(rows))
+    stands = (place >= len(alone)) & (place < len(alone) + len(witness))
     return pa.RecordBatch.from_arrays(
-        [pa.array(own.view(np.int64)), pa.array(key), pa.array(start.astype(np.int32)),
-         pc.if_else(pa.array(known), pa.scalar(b""), pa.scalar(None, pa.binary()))],
-        ["anchor", "text_key", "start", "part"])
+        [pa.array(anchor.view(np.int64)), pa.array(key[rows]), pa.array(start[rows].astype(np.int32)),
+         pa.array(stop.astype(np.int32), mask=stands),
+         pc.if_else(pa.array(place >= len(alone) + len(witness)), pa.scalar(b""), pa.scalar(None, pa.binary()))],
+        ["anchor", "text_key", "start", "stop", "part"])
 
 
 def equal_windows(rows: pa.Table) -> pa.Table:
-    """The rows of :func:`window_rows`, sorted by anchor, whose window occurs more than once."""
+    """What is repeated among rows of :func:`window_rows` that are sorted by anchor: (text_key, start, stop)."""
     anchors = rows["anchor"].to_numpy()
     same = anchors[1:] == anchors[:-1]
-    return rows.filter(pa.array(np.r_[False, same] | np.r_[same, False] | rows["part"].is_valid().to_numpy()))
+    met = (np.r_[False, same] | np.r_[same, False]) & rows["stop"].is_valid().to_numpy()
+    return rows.filter(pa.array(met | rows["part"].is_valid().to_numpy())).select(["text_key", "start", "stop"])
 
 
 def whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -259,8 +271,9 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([w["anchor"] for w in rare], pa.int64()),
                          pa.array([key] * len(parts), pa.int64()),
-                         pa.array([w["start"] for w in rare], pa.int32()), pa.array(parts, pa.binary())],
-                        ["anchor", "text_key", "start", "part"])
+                         pa.array([w["start"] for w in rare], pa.int32()),
+                         pa.array([w["stop"] for w in rare], pa.int32()), pa.array(parts, pa.binary())],
+                        ["anchor", "text_key", "start", "stop", "part"])
                 if len(rare) < len(wanted):
                     common.append((key, text, [(w["start"], w["stop"]) for w in wanted if w["common"]]))
                     size += len(text)
@@ -272,7 +285,7 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
 
     # The whole row is joined here as it is by the caller later, so that Spark shuffles the texts once for both.
     sent = map_texts(docs.join(wanted, F.col("text_key") == F.col("key")).select("text_key", "row", "wanted"), send,
-                     "anchor bigint, text_key bigint, start int, part binary")
+                     "anchor bigint, text_key bigint, start int, stop int, part binary")
 
     def compare(batches):
         from tickwatch.llm.repeats import equal_windows, whole_anchors
@@ -281,10 +294,7 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
             has_text = pc.fill_null(pc.greater(pc.binary_length(shard["part"]), 0), False)
             windows, shard = shard.filter(pc.invert(has_text)), shard.filter(has_text)
             if windows.num_rows:
-                windows = equal_windows(windows)
-                for part in windows.select(["text_key", "start"]).append_column(
-                        "stop", pc.add(windows["start"], pa.scalar(window, pa.int32()))).to_batches():
-                    yield part
+                yield from equal_windows(windows).to_batches()
             if shard.num_rows:
                 found = find_repeats(shard["part"].to_pylist())
                 rows = [(key, start + a, start + b) for key, start, spans in
