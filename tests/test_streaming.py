@@ -103,6 +103,25 @@ def test_failed_notifications_are_sent_after_a_restart(spark, sf0001):
     assert outcome() == (usable, 0)
 
 
+def test_alerts_skipped_while_the_sender_hangs_are_sent_later(spark, sf0001):
+    import os
+    import time
+
+    scratch = tempfile.mkdtemp(prefix="slow-")
+    arrived = notify.FileOutbox(f"{scratch}/arrived")
+
+    def slow_at_first(payload):
+        if os.path.exists(f"{scratch}/outcomes/_SUCCESS"):
+            arrived(payload)
+        else:
+            time.sleep(6)
+
+    alerts = batch.detect_and_notify(spark, sf0001, sender=slow_at_first, out=scratch).count()
+    assert alerts > 3 * notify.HUNG_CALLS
+    assert spark.read.text(f"{scratch}/arrived").count() == alerts
+    assert notify.undelivered(spark, f"{scratch}/outcomes").count() == 0
+
+
 def test_a_hanging_sender_is_given_up():
     import time
 

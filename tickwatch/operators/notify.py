@@ -109,15 +109,14 @@ def deliver(messages: DataFrame, sender: Sender, outcomes: str, timeout_s: float
     messages.mapInPandas(run, f"{MESSAGE}, delivered boolean").write.mode("append").parquet(outcomes)
 
 
-def send_notifications(notifications: DataFrame, sender: Sender, timeout_s: float = 5.0) -> dict[str, int]:
-    """Deliver each row's ``payload`` from the tasks that hold it (at least once)."""
-    sc = notifications.sparkSession.sparkContext
-    delivered = sc.accumulator(0)
-    failed = sc.accumulator(0)
-
-    def run(rows):
-        for arrived in attempts((r.payload for r in rows), sender, timeout_s):
-            (delivered if arrived else failed).add(1)
-
-    notifications.select("payload").foreachPartition(run)
-    return {"delivered": delivered.value, "failed": failed.value}
+def deliver_all(messages: DataFrame, sender: Sender, outcomes: str, timeout_s: float = 5.0) -> None:
+    """:func:`deliver`, then send again what failed or was left for later, as long as more of it arrives.
+
+    A sender that lets nothing through on a second pass is down. The messages
+    that remain are :func:`undelivered` in ``outcomes`` and can be delivered later.
+    """
+    deliver(messages, sender, outcomes, timeout_s)
+    before, left = None, undelivered(messages.sparkSession, outcomes).count()
+    while left and left != before:
+        deliver(undelivered(messages.sparkSession, outcomes), sender, outcomes, timeout_s)
+        before, left = left, undelivered(messages.sparkSession, outcomes).count()

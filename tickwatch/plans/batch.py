@@ -265,7 +265,9 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     """Detect alerts, publish them keyed by market, then notify once per alert.
 
     Alerts are fixed (written to the alert topic folder) before any message
-    is sent, so a failing or slow sender cannot change them.
+    is sent, so a failing or slow sender cannot change them. ``out/outcomes``
+    records which messages arrived; those that failed are sent again while the
+    sender lets any through, and stay there to be sent later if it is down.
     """
     out = out or fresh_path(spark, "detect-notify")
     alerts = detect.detect_alerts(valid_ticks(spark, folder))
@@ -276,10 +278,11 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     write_topic_folder(shaped, f"{out}/alerts")
     published = decode.decode_alert_records(read_topic(spark, f"{out}/alerts"), {"alerts": "published"}, with_seq=True)
     rendered = notify.render_notifications(published).select(
-        "code", "seq", "alert_type", "text", "username", "icon_emoji", "payload")
+        "topic", "partition", "offset", "code", "seq", "alert_type", "text", "username", "icon_emoji", "payload")
     rendered = stage(rendered, "notifications")
-    notify.send_notifications(rendered, sender or notify.FileOutbox(f"{out}/outbox"))
-    return rendered.drop("payload")
+    notify.deliver_all(rendered.select("topic", "partition", "offset", "payload"),
+                       sender or notify.FileOutbox(f"{out}/outbox"), f"{out}/outcomes")
+    return rendered.drop("topic", "partition", "offset", "payload")
 
 
 def archive_by_event_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
