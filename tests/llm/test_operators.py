@@ -181,6 +181,18 @@ def test_fingerprints_of_edited_texts(documents):
     assert len(twice) == 2 and len(set(twice)) == 1
 
 
+def test_fingerprints_of_long_texts_see_small_differences(documents):
+    rng = random.Random(12)
+    words = lambda n: [f"w{rng.randint(0, 99999)}" for _ in range(n)]
+    shared, long = words(400), words(20_000)
+    edited = long[:9_000] + words(60) + long[9_060:]
+    # Each second text is compared with the one before.
+    pairs = [(words(10_000) + shared + words(9_600), words(9_980) + shared + words(9_620)), (long, edited)]
+    rows = documents([(i, " ".join(t)) for i, t in enumerate(t for pair in pairs for t in pair)])
+    near = {r.doc_id: r.near_next for r in syncmers.compare_with_edits(rows).collect()}
+    assert 0 < near[0] < 0.05 and 0.95 < near[2] < 1
+
+
 def test_fuzzy_lookup_equals_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))
