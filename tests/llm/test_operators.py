@@ -92,6 +92,13 @@ def test_near_duplicates(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root.values())) and "row" in kept.columns
 
 
+def test_texts_that_share_an_id_are_judged_apart(documents):
+    one, two = (" ".join(f"{w}{i}" for i in range(400)) for w in ("word", "other"))
+    rows = [(1, one), (2, one.upper()), (2, two), (None, two), (None, "no id"), (None, "No id")]
+    kept = [(r.doc_id, r.text.lower()) for r in simhash.keep_one_per_group(documents(rows)).collect()]
+    assert sorted(kept, key=repr) == sorted([(1, one), (2, two), (None, "no id")], key=repr)
+
+
 def test_close_fingerprints_are_linked(spark):
     rng = random.Random(5)
     bits = [rng.getrandbits(64) for _ in range(40)]

@@ -54,7 +54,10 @@ def fingerprint(text: str, width: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, bits): the fingerprint of every row of ``docs`` (doc_id, text); a null text has no words."""
+    """(doc_id, bits): the fingerprint of every row of ``docs`` (doc_id, text); a null text has no words.
+
+    ``doc_id`` may have any type.
+    """
 
     def scan(batches):
         from tickwatch.llm.simhash import fingerprint
@@ -63,7 +66,8 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             bits = [fingerprint(t.as_py() or "", width) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits, pa.int64())], ["doc_id", "bits"])
 
-    return map_texts(docs.select("doc_id", "text"), scan, "doc_id bigint, bits bigint")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_texts(docs.select("doc_id", "text"), scan, f"doc_id {kind}, bits bigint")
 
 
 def _segment_counts(bits: str) -> str:
@@ -123,12 +127,12 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    All columns are kept. Of repeated rows with that id one stays; rows
-    without an id cannot be told apart and stay.
+    All columns are kept. Rows are told apart by their content, not by their
+    id: different texts may share an id, and a row without an id stays only if
+    no near copy has one. Of rows equal in all columns one stays.
     """
-    groups = near_duplicate_groups(docs, width)
-    dropped = (groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("other_id")).distinct())
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
-    kept = packed.join(dropped, packed["doc_id"] == dropped["other_id"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row")))
-    return kept.withColumn("place", place).filter("place = 1 or doc_id is null").select("row.*")
+    packed = docs.select(F.struct("*").alias("row")).withColumn("key", F.xxhash64("row"))
+    place = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"), "key")
+    groups = near_duplicate_groups(packed.select(place.alias("doc_id"), "row.text"), width)
+    first = groups.filter("doc_id = component_id").select("doc_id.key").distinct()
+    return packed.dropDuplicates(["key"]).join(first, "key", "left_semi").select("row.*")
