@@ -236,6 +236,12 @@ def test_languages_on_held_out_documents(spark, sf001):
     assert sum(docs[r.doc_id] == r.lang_pred for r in rows) / len(rows) > 0.97
 
 
+def test_a_language_of_many_copies_gets_a_profile(spark):
+    rows = [(f"text {i % 2}", "copied") for i in range(400)] + [(f"other {i}", "plain") for i in range(400)]
+    assert set(language.fit_profiles(spark.createDataFrame(rows, "text string, lang string"), fit_rows=20)) == {
+        "copied", "plain"}
+
+
 def test_languages_of_odd_texts(documents):
     profiles = language.fit_profiles(documents([(i, "the and of " * 9) for i in range(9)]))
     got = {r.doc_id: r.lang_pred for r in language.identify(documents(ODD + [(9, "12 !")]), profiles).collect()}

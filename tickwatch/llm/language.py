@@ -21,7 +21,7 @@ from tickwatch.llm.rows import map_texts, unit_interval
 from tickwatch.sources.tables import read_table
 
 PROFILE_GRAMS = 400
-# Labelled documents of one language that its profile is learned from, about.
+# Different labelled texts of one language that its profile is learned from, about.
 FIT_ROWS = 3_000
 UNKNOWN = "und"
 # How sharply a lead in mean distance per n-gram becomes a high score.
@@ -60,15 +60,17 @@ def ranked_grams(text: str, size: int) -> np.ndarray:
 def fit_profiles(labelled: DataFrame, size: int = PROFILE_GRAMS, fit_rows: int = FIT_ROWS) -> dict[str, list[int]]:
     """Each language's ranked n-grams from ``labelled`` (text, lang).
 
-    About ``fit_rows`` documents of a language are used, picked by the hash of
-    their text. Only the finished profiles reach the driver.
+    About ``fit_rows`` different texts of a language are used, picked by their
+    hash; copies count once. Only the finished profiles reach the driver.
     """
     known = labelled.filter("lang is not null and text is not null").select("text", "lang")
-    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    different = known.select("lang", F.xxhash64("text").alias("text_key")).distinct()
+    counts = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, fit_rows / n))])
-    sample = known.filter(unit_interval(F.col("text")) < F.element_at(share, F.col("lang")))
+    sample = (known.filter(unit_interval(F.col("text")) < F.element_at(share, F.col("lang")))
+              .dropDuplicates(["lang", "text"]).select("text", "lang"))
 
     def count(batches):
         from tickwatch.llm.language import gram_counts
