@@ -61,6 +61,41 @@ def test_stream_equals_batch_with_restart(spark, sf001, batch_alerts):
         assert got[k] == pytest.approx(v, rel=1e-12, abs=1e-12)
 
 
+def test_a_backlog_is_scored_in_pieces(monkeypatch):
+    import random
+
+    import pandas as pd
+
+    from tickwatch.streaming import detect as stateful
+
+    class State:
+        value = None
+        exists = lambda self: self.value is not None
+        get = lambda self: self.value
+        update = lambda self, value: setattr(self, "value", value)
+
+    rng = random.Random(1)
+    ticks = pd.DataFrame([("A", 0, i, rng.choice([100.0, 103.0]), rng.choice([1.0, 2.0] * 20 + [90.0]), i, None if i % 7 else i)
+                          for i in range(1000)],
+                         columns=["code", "partition", "seq", "trade_price", "trade_volume", "raw_timestamp", "ts_s"])
+    mixed = ticks.sample(frac=1, random_state=1)
+    sizes, score = [], stateful.advance_state
+    monkeypatch.setattr(stateful, "advance_state", lambda s, rows, cfg: sizes.append(len(rows)) or score(s, rows, cfg))
+
+    def run():
+        processor = stateful.AlertProcessor()
+        processor.state = State()
+        frames = (mixed.iloc[i:i + 90] for i in range(0, 1000, 90))
+        return pd.concat(processor.handleInputRows(("A",), frames, None), ignore_index=True), processor.state.value
+
+    whole, state = run()
+    monkeypatch.setattr(stateful, "PIECE_TICKS", 150)
+    pieces, again = run()
+    assert sizes == [1000] + [150] * 6 + [100]
+    assert len(whole) > 10 and state == again
+    pd.testing.assert_frame_equal(whole, pieces)
+
+
 def test_stream_decode_equals_batch(spark, sf001):
     got = jobs.stream_decode_ticks_job(spark, sf001)
     want = batch.decode_tick_records(spark, sf001)

@@ -6,14 +6,19 @@ market's new ticks, sorts them by ``seq`` (Spark does not order a key's
 rows) and scores them with :func:`tickwatch.operators.baseline.advance_state`,
 one state read and one write per market and batch. Streams cannot use row
 frames, so the price rule runs here as well; tests keep it equal to the
-batch detector.
+batch detector. A backlog can hold more ticks of a market than fit in memory:
+they wait in a temporary file and are scored in pieces.
 """
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Iterator
+from itertools import chain
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
@@ -51,6 +56,39 @@ OUTPUT_SCHEMA = StructType([
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# Ticks of a market that are scored at once.
+PIECE_TICKS = 100_000
+SPOOLED = pa.schema({"partition": pa.int64(), "seq": pa.int64(), "trade_price": pa.float64(),
+                     "trade_volume": pa.float64(), "raw_timestamp": pa.int64(), "ts_s": pa.int64()})
+
+
+def in_seq_order(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The ticks of all frames sorted by ``seq``, in frames of at most ``size``.
+
+    If there are more, they go to a temporary file and only their order is kept in memory.
+    """
+    held, rows = [], 0
+    for frame in frames:
+        held.append(frame)
+        rows += len(frame)
+        if rows > size:
+            break
+    if rows <= size:
+        yield pd.concat(held, ignore_index=True).sort_values("seq", kind="stable")
+        return
+    with tempfile.NamedTemporaryFile(prefix="ticks-") as spool:
+        with pa.ipc.new_file(spool, SPOOLED) as writer:
+            for frame in chain(held, frames):
+                writer.write_table(pa.Table.from_pandas(frame, SPOOLED, preserve_index=False))
+        held.clear()
+        spool.flush()
+        with pa.memory_map(spool.name) as source:
+            ticks = pa.ipc.open_file(source).read_all()
+            order = pc.sort_indices(ticks["seq"])
+            for at in range(0, len(order), size):
+                yield ticks.take(order[at:at + size]).to_pandas()
+
+
 class AlertProcessor(StatefulProcessor):
     """Per market: score new ticks in seq order against the kept buffers."""
 
@@ -61,21 +99,26 @@ class AlertProcessor(StatefulProcessor):
         self.state = handle.getValueState("buffers", STATE_SCHEMA)
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq", kind="stable")
+        last, current = None, ([], [], [])
         if self.state.exists():
             prices, history, base, last = self.state.get()
-            if int(batch["seq"].iloc[0]) <= last:
-                raise ValueError(f"{key[0]}: tick {int(batch['seq'].iloc[0])} arrived after tick {last} was scored; "
-                                 "read the topic in offset order")
             current = (list(prices or []), list(history or []), list(base or []))
-        else:
-            current = ([], [], [])
-        alerts, new = advance_state(current, batch, self.cfg)
-        self.state.update((new[0], new[1], new[2], int(batch["seq"].iloc[-1])))
-        if not alerts:
-            return
-        out = pd.DataFrame({
-            "code": pd.Series([key[0]] * len(alerts), dtype=object),
+        for piece in in_seq_order(rows, PIECE_TICKS):
+            if last is not None and int(piece["seq"].iloc[0]) <= last:
+                raise ValueError(f"{key[0]}: tick {int(piece['seq'].iloc[0])} arrived after tick {last} was scored; "
+                                 "read the topic in offset order")
+            # Later pieces follow in order, and may begin with a repeated record of the last tick.
+            last = None
+            alerts, current = advance_state(current, piece, self.cfg)
+            self.state.update((*current, int(piece["seq"].iloc[-1])))
+            if alerts:
+                yield self.rows(key[0], alerts)
+
+    @staticmethod
+    def rows(code: str, alerts: list) -> pd.DataFrame:
+        """Alerts of :func:`advance_state` in the output's columns."""
+        return pd.DataFrame({
+            "code": pd.Series([code] * len(alerts), dtype=object),
             "seq": pd.Series([int(r.seq) for r, _, _ in alerts], dtype="int64"),
             "alert_type": pd.Series([kind for _, kind, _ in alerts], dtype=object),
             "rate": pd.Series([float(rate) for _, _, rate in alerts], dtype="float64"),
@@ -86,7 +129,6 @@ class AlertProcessor(StatefulProcessor):
             "ts_s": pd.Series([None if pd.isna(r.ts_s) else int(r.ts_s) for r, _, _ in alerts], dtype="Int64"),
             "partition": pd.Series([int(r.partition) for r, _, _ in alerts], dtype="int64"),
         })
-        yield out
 
     def close(self) -> None:
         pass
