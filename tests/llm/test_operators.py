@@ -134,6 +134,15 @@ def test_tokens_equal_the_library(tokenizers, file):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_tokens_stay_right_when_rare_words_are_forgotten(tokenizers, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 40)
+    texts = [t for _, t in some_texts(13, 200)]
+    path = f"{tokenizers}/word_bpe_49k.json"
+    once, again = bpe.ByteBpe(path), bpe.ByteBpe(path)
+    assert [again.encode([t])[0] for t in texts] == once.encode(texts)
+    assert again.encode([]) == [] and again.encode(["", texts[0]])[0] == b""
+
+
 def test_counts_and_packing_cover_every_row(documents, tokenizers):
     rows = some_texts(7) + ODD
     counts = token_counts.count_tokens(documents(rows), f"{tokenizers}/byte_bpe_50k.json").collect()

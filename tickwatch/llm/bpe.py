@@ -13,13 +13,14 @@ import functools
 import json
 import re
 import unicodedata
-from itertools import chain
+from collections import defaultdict
+from itertools import chain, count, islice
 
 import numpy as np
 import regex
 
 NONE = np.int32(2**31 - 1)
-# Words and pre-tokens remembered by one Python worker, about 150 MB, before it starts afresh.
+# Words remembered by one Python worker, about 150 MB, before it forgets those that were rare.
 REMEMBERED = 700_000
 
 SPACE_AFTER_SPACE = re.compile(r"\s ")
@@ -34,6 +35,13 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+def gather(values: np.ndarray, starts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows at ``places`` of a ragged array end to end, and their sizes; a row ends where the next one starts."""
+    sizes = starts[places + 1] - starts[places]
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts[places] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], sizes
+
+
 class PairTable:
     """Rank of a pair of symbols, by two hash tables; the second takes the collisions of the first."""
 
@@ -86,12 +94,20 @@ class ByteBpe:
         self.folds = bool(spec.get("normalizer"))
         steps = (spec["pre_tokenizer"].get("pretokenizers") or [{}])[0]
         self._split = regex.compile(steps["pattern"]["Regex"] if self.folds else BYTE_LEVEL_PATTERN)
-        self._known: dict[str, bytes] = {}
-        self._forget()
+        # Every word met so far has a place; its ids lie in ``_ids`` between its start and the next one.
+        self._places: defaultdict[str, int] = defaultdict(count(1).__next__, {"": 0})
+        self._ids, self._starts, self._used = np.zeros(0, np.uint32), np.zeros(2, np.int64), np.zeros(1, np.int64)
 
     def _forget(self) -> None:
-        self._known.clear()
-        self._known.update({"": b""} | {s: i.to_bytes(4, "little") for s, i in self.special.items()})
+        """Keep the words that were used most, a quarter of them at most."""
+        floor = np.sort(self._used)[-len(self._used) // 4]
+        keep = np.flatnonzero(self._used > floor)
+        keep = keep[keep > 0]
+        words = list(self._places)
+        kept = [words[i] for i in keep.tolist()]
+        self._ids, sizes = gather(self._ids, self._starts, keep)
+        self._places = defaultdict(count(len(kept) + 1).__next__, {"": 0} | dict(zip(kept, count(1))))
+        self._starts, self._used = np.r_[0, 0, np.cumsum(sizes)], np.zeros(len(kept) + 1, np.int64)
 
     def words(self, text: str) -> list[str]:
         """A text cut at spaces where no pre-token can cross; far fewer distinct strings than texts."""
@@ -156,38 +172,51 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit numbers."""
-        pieces = [self.words(t) for t in texts]
-        known = self._known
-        if len(known) > REMEMBERED:
+        if len(self._places) > REMEMBERED:
             self._forget()
-        new = self._parts([w for w in set().union(*pieces) if w not in known])
-        plain = [w for w in set(chain.from_iterable(new.values())) if w not in known]
-        if plain:
-            symbols, counts = self.merge(plain)
-            ids, ends = symbols.astype("<u4").tobytes(), (np.cumsum(counts) * 4).tolist()
-            known.update(zip(plain, map(lambda a, b: ids[a:b], [0, *ends], ends)))
-        for word, parts in new.items():
-            if len(parts) == 1:
-                known[word] = known[parts[0]]
-            else:
-                known[word] = b"".join(map(known.__getitem__, parts))
-        return [b"".join(map(known.__getitem__, p)) for p in pieces]
-
-    def _parts(self, words: list[str]) -> dict[str, tuple[str, ...]]:
+        known, pieces = len(self._places), [self.words(t) for t in texts]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        # Looking a word up gives a new one the next place.
+        places = np.fromiter(map(self._places.__getitem__, chain.from_iterable(pieces)), np.int64, int(sizes.sum()))
+        if new := len(self._places) - known:
+            self._learn(list(islice(reversed(self._places), new))[::-1])
+        self._used += np.bincount(places, minlength=len(self._used))
+        ids, counts = gather(self._ids, self._starts, places)
+        data = ids.astype("<u4", copy=False).tobytes()
+        ends = (4 * np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(sizes)]]).tolist()
+        return [data[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        """Append the ids of words that were just given their places."""
+        parts = self._parts(words)
+        # Special tokens come first, since they are not merged from bytes.
+        own = defaultdict(count(len(self.special)).__next__, zip(self.special, count()))
+        places = np.fromiter(map(own.__getitem__, chain.from_iterable(parts)), np.int64)
+        ids, sizes = np.fromiter(self.special.values(), np.int32, len(self.special)), np.ones(len(self.special), int)
+        if plain := list(islice(own, len(self.special), None)):
+            merged, counts = self.merge(plain)
+            ids, sizes = np.r_[ids, merged], np.r_[sizes, counts]
+        ids, sizes = gather(ids, np.r_[0, np.cumsum(sizes)], places)
+        ends = np.r_[0, np.cumsum(sizes)][np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))]
+        self._starts = np.r_[self._starts, self._starts[-1] + ends]
+        self._ids = np.r_[self._ids, ids.astype(np.uint32)]
+        self._used = np.r_[self._used, np.zeros(len(words), np.int64)]
+
+    def _parts(self, words: list[str]) -> list[tuple[str, ...] | list[str]]:
         """Each word's pre-tokens. Plain words, with or without a full stop or comma, skip the pattern."""
         if self.folds:
             # Folding letter by letter and joining with spaces commute, so all words are folded in one call.
             folded = self._fold(" ".join(words)).split(" ")
         else:
             folded = words
-        out = {}
+        out = []
         for word, text in zip(words, folded):
             if text.isalpha() or text[:1] == " " and text[1:].isalpha():
-                out[word] = (text,)
+                out.append((text,))
             elif text[-1] in ".," and (text[:-1].isalpha() or text[:1] == " " and text[1:-1].isalpha()):
-                out[word] = (text[:-1], text[-1])
+                out.append((text[:-1], text[-1]))
             else:
-                out[word] = tuple(self.pre_tokens(word))
+                out.append(self.pre_tokens(word))
         return out
 
 
