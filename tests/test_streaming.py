@@ -138,33 +138,120 @@ def test_failed_notifications_are_sent_after_a_restart(spark, sf0001):
     assert outcome() == (usable, 0)
 
 
-def test_alerts_skipped_while_the_sender_hangs_are_sent_later(spark, sf0001):
+@pytest.mark.parametrize("kind", ["working", "failing", "hanging"])
+def test_the_sender_is_called_once_for_each_alert(spark, sf0001, kind):
     import os
     import time
 
-    scratch = tempfile.mkdtemp(prefix="slow-")
-    arrived = notify.FileOutbox(f"{scratch}/arrived")
+    scratch = tempfile.mkdtemp(prefix="sender-")
+    calls = notify.FileOutbox(f"{scratch}/calls")
 
-    def slow_at_first(payload):
-        if os.path.exists(f"{scratch}/outcomes/_SUCCESS"):
-            arrived(payload)
-        else:
+    def sender(payload):
+        calls(payload)
+        if kind == "failing":
+            raise RuntimeError("webhook down")
+        if kind == "hanging" and not os.path.exists(f"{scratch}/outcomes/_SUCCESS"):
             time.sleep(6)
 
-    alerts = batch.detect_and_notify(spark, sf0001, sender=slow_at_first, out=scratch).count()
-    assert alerts > 3 * notify.HUNG_CALLS
-    assert spark.read.text(f"{scratch}/arrived").count() == alerts
-    assert notify.undelivered(spark, f"{scratch}/outcomes").count() == 0
+    rows = batch.detect_and_notify(spark, sf0001, sender=sender, out=scratch).collect()
+    called = [r.value for r in spark.read.text(f"{scratch}/calls").collect()]
+    assert len(rows) == len(called) > 3 * notify.HUNG_CALLS
+    assert sorted(set(called)) == sorted(called)
+    left = notify.undelivered(spark, f"{scratch}/outcomes").count()
+    # A call that hangs counts as not arrived; the messages after it were sent on a second pass.
+    assert {"working": left == 0, "failing": left == len(rows), "hanging": 0 < left < len(rows)}[kind]
+    assert notify.undelivered(spark, f"{scratch}/outcomes", tried=False).count() == 0
 
 
 def test_a_hanging_sender_is_given_up():
     import time
 
     began = time.monotonic()
-    assert list(notify.attempts(["a"] * 200, lambda _: time.sleep(0.5), timeout_s=0.05)) == [False] * 200
+    tried = list(notify.attempts(["a"] * 200, lambda _: time.sleep(0.5), timeout_s=0.05))
+    assert tried == [False] * notify.HUNG_CALLS + [None] * (200 - notify.HUNG_CALLS)
     assert time.monotonic() - began < 5
 
 
+def test_price_stream_equals_batch_after_a_restart(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="prices-")
+    src, landing, out = f"{sf001}/tick_topic.parquet", f"{scratch}/landing", f"{scratch}/out"
+    for parts in (range(2), range(2, 5)):
+        split_topic(spark, src, landing, 5, parts)
+        for q in jobs.start_price_alerts(read_topic_stream(spark, f"{landing}/*", 1), out, f"{out}/_checkpoint"):
+            jobs.run_to_end(q)
+    got = alert_keys(jobs.read_published_alerts(spark, f"{out}/alerts").collect())
+    assert got == pytest.approx(alert_keys(batch.price_alerts(spark, sf001).collect()), rel=1e-12)
+    timings = spark.read.parquet(f"{out}/timings").collect()
+    assert len(timings) == len({t.batch_id for t in timings}) == 5
+    assert sum(t.ticks for t in timings) == batch.decode_tick_records(spark, sf001).count()
+    assert sum(t.alerts for t in timings) == len(got) and all(t.took_ms > 0 for t in timings)
+    assert spark.read.parquet(f"{out}/quarantine").count() == batch.tick_record_rejects(spark, sf001).count()
+
+
+def test_topics_are_restored_from_archived_files(spark, sf0001):
+    """The job stops after some files and is called again; two bad values, made up for the test, are set aside."""
+    import glob
+    import json
+    import os
+    import shutil
+
+    scratch = tempfile.mkdtemp(prefix="restore-")
+    tables = f"{scratch}/tables"
+    raw = read_topic(spark, f"{sf0001}/raw_topic.parquet")
+    bad = raw.limit(2).withColumn("value", F.lit("not\njson").cast("binary"))
+    raw.unionByName(bad).repartition(4).write.parquet(f"{tables}/raw_topic.parquet")
+    shutil.copytree(f"{sf0001}/symbol_partitions.parquet", f"{tables}/symbol_partitions.parquet") if os.path.isdir(
+        f"{sf0001}/symbol_partitions.parquet") else shutil.copy(f"{sf0001}/symbol_partitions.parquet", tables)
+    jobs.restore_topics_from_archive(spark, tables, out=f"{scratch}/whole")
+    files = sorted(glob.glob(f"{scratch}/whole/archive/*.json"))
+    assert len(files) == 4
+    os.makedirs(f"{scratch}/out/archive")
+    for part in (files[:2], files[2:]):
+        for f in part:
+            shutil.copy(f, f"{scratch}/out/archive")
+        got = jobs.restore_topics_from_archive(spark, tables, max_files_per_trigger=1, out=f"{scratch}/out").collect()
+    listed = {r.code: r.partition for r in spark.read.parquet(f"{tables}/symbol_partitions.parquet").collect()}
+    want = []
+    for r in raw.filter("value is not null").collect():
+        o = json.loads(bytes(r.value))
+        want.append(("raw", o["code"], None, json.dumps(o, sort_keys=True)))
+        p, v, ms = o.get("trade_price"), o.get("trade_volume"), o.get("timestamp")
+        if o["code"] in listed and all(type(x) in (int, float) and abs(x) < float("inf") for x in (p, v)) and type(ms) is int:
+            want.append(("compact", o["code"], listed[o["code"]], (float(p), float(v), ms)))
+    rows = [(r.topic, r.key, r.partition, json.dumps(json.loads(r.value), sort_keys=True) if r.topic == "raw"
+             else (r.trade_price, r.trade_volume, r.raw_timestamp)) for r in got]
+    assert sorted(rows, key=repr) == sorted(want, key=repr)
+    assert [r.payload for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["not\njson"] * 2
+
+
+def test_every_landed_line_counts(spark, monkeypatch):
+    """Made-up files with empty lines at their ends, one of them read in many parts, landing before and after a stop."""
+    from tickwatch.sources import frames
+
+    scratch = tempfile.mkdtemp(prefix="landed-")
+    files = {"a.json": '{"code":"A"}\n\n', "b.json": "\n\n\n", "c.json": '{"code":"é"}\r\n{"code":"B"}', "d.json": "",
+             "e.json": "".join(f'{{"code":"E{i}"}}\n' for i in range(3_000))}
+    want = {(n, i): line for n, text in files.items() for i, line in enumerate(text.removesuffix("\n").split("\n"), 1) if text}
+    import os
+    os.makedirs(f"{scratch}/in")
+    listed = spark.createDataFrame([("A", 1)], "code string, partition int")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        for names in (("a.json", "b.json", "c.json"), ("d.json", "e.json")):
+            for name in names:
+                with open(f"{scratch}/in/{name}", "w", encoding="utf-8", newline="") as f:
+                    f.write(files[name])
+            records = jobs.ingest_landed_frames(spark, f"{scratch}/in", listed, out=f"{scratch}/out")
+        whole = {(r.landed_file, r.line_no): r.payload for r in frames.read_landed_frames(spark, f"{scratch}/in").collect()}
+        got = [((r.landed_file, r.line_no), r.value) for r in records.filter("topic = 'raw'").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    set_aside = [((r.landed_file, r.line_no), r.payload) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()]
+    assert whole == want
+    assert sorted(got + set_aside) == sorted(want.items()) and len(set_aside) == 4
+
+
 # Keys and values made up for the test, and the archived value where it differs.
 ARCHIVED = [
     (b"A", b'{"code":\n"A",\r\n"n":"\\ub597\\n"}', '{"code": "A",  "n":"\ub597\\n"}'),

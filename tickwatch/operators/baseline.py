@@ -213,6 +213,24 @@ def advance_state(state: tuple[list[float], list[float], list[float]],
     return out, (list(prices), list(history), list(baseline))
 
 
+def price_moves(before: np.ndarray, prices: np.ndarray, window: int) -> np.ndarray:
+    """Each price's percent distance from the mean of the ``window`` prices before it.
+
+    ``before`` holds the latest earlier prices, oldest first. NaN where fewer
+    than ``window`` prices precede or their mean is 0.
+    """
+    out = np.full(len(prices), np.nan)
+    series = np.concatenate([before, prices])
+    if len(series) > window:
+        # A running sum adds oldest first, as the windows of the batch rule do.
+        means = np.cumsum(np.lib.stride_tricks.sliding_window_view(series[:-1], window), axis=1)[:, -1] / window
+        means = means[max(0, len(before) - window):]
+        late = prices[len(prices) - len(means):]
+        known = means != 0
+        out[len(prices) - len(means):][known] = (late[known] - means[known]) / means[known] * 100.0
+    return out
+
+
 def per_partition(kernel, keys: tuple[str, ...] = ("code", "cluster")):
     """Run a resumable ``kernel`` over each group of a partition sorted by ``keys``, for ``mapInPandas``.
 

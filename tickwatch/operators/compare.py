@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwatch.operators.lookup import lookup_join
+from tickwatch.operators.sequence import number_sorted
+
 IDENTITY = ["code", "alert_type", "raw_timestamp", "trade_price", "trade_volume"]
 
 
@@ -30,3 +33,43 @@ def compare_detector_alerts(alerts: DataFrame, left: str = "plain", right: str =
               .when(differs, F.lit("rate_differs")))
     return (agg.withColumn("status", status).filter(F.col("status").isNotNull())
             .select(*IDENTITY, "status", f"{left}_rate", f"{right}_rate"))
+
+
+PERCENTILES = (50, 95, 99)
+
+
+def _latency_ms(published: Column, traded_ms: Column) -> Column:
+    """Milliseconds from trade to broker time, exact unless the trade's time is absurd."""
+    micros = F.unix_micros(published)
+    exact = F.try_subtract(micros, F.try_multiply(traded_ms, F.lit(1000))) / F.lit(1000.0)
+    return F.coalesce(exact, micros / F.lit(1000.0) - traded_ms)
+
+
+def alert_latency(alerts: DataFrame, left: str = "plain", right: str = "stream") -> DataFrame:
+    """Per detector and kind of alert, how long alerts take to be published and how often the detector is first.
+
+    ``alerts`` are decoded alert rows with their record's ``broker_time``. A
+    percentile is the smallest latency that so many percent of the alerts do not
+    exceed. Latencies are numbered by one sort over all tasks, so the value at
+    an exact place is found without gathering a detector's alerts.
+    """
+    first = (alerts.filter(F.col("detector").isin(left, right)).groupBy(*IDENTITY)
+             .agg(*[F.min(F.when(F.col("detector") == d, F.col("broker_time"))).alias(f"_{d}") for d in (left, right)]))
+    sides = [F.struct(F.lit(own).alias("detector"), F.col(f"_{own}").alias("own"), F.col(f"_{other}").alias("other"))
+             for own, other in ((left, right), (right, left))]
+    rows = (first.select("alert_type", "raw_timestamp", F.inline(F.array(*sides))).filter("own is not null")
+            .select("detector", "alert_type", _latency_ms(F.col("own"), F.col("raw_timestamp")).alias("latency"),
+                    F.col("other").isNotNull().alias("shared"), F.coalesce(F.col("own") < F.col("other"),
+                                                                           F.lit(False)).alias("led")))
+    key = ["detector", "alert_type"]
+    placed = number_sorted(rows, key, ["latency"], out="place")
+    totals = placed.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("alerts"), F.max("latency").alias("max_ms"), F.count_if("shared").alias("shared"),
+        F.count_if("led").alias("led"))
+    # The place of a percentile, rounded up.
+    place = {p: F.expr(f"(alerts * {p} + 99) div 100") for p in PERCENTILES}
+    at = lookup_join(placed.select(*key, "latency", "place"), totals.select(*key, "alerts"), key, "inner")
+    found = (at.filter(F.col("place").isin(*place.values())).groupBy(*key)
+             .agg(*[F.max(F.when(F.col("place") == x, F.col("latency"))).alias(f"p{p}_ms") for p, x in place.items()]))
+    return (totals.join(found, key)
+            .select(*key, "alerts", *[f"p{p}_ms" for p in PERCENTILES], "max_ms", "shared", "led"))

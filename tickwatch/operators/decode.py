@@ -180,17 +180,18 @@ def _alert_time(value: Column) -> Column:
 
 
 def decode_alert_records(records: DataFrame, detectors: dict[str, str] = DETECTOR_OF_TOPIC,
-                         with_seq: bool = False) -> DataFrame:
+                         with_seq: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Published alerts of both detectors in one typed form.
 
     The timestamp may be integer epoch seconds or ISO text; number text
     forms do not matter. Records missing a field or with a wrong type are
-    left out. ``with_seq`` also reads and requires the tick's ``seq``.
+    left out. ``with_seq`` also reads and requires the tick's ``seq``, and
+    ``keep`` names further columns of the records to keep.
     """
     text = J.utf8(F.col("value"))
     fields = dict(ALERT_FIELDS, timestamp="variant") | ({"seq": "bigint"} if with_seq else {})
     mapping = F.create_map(*[x for k, v in detectors.items() for x in (F.lit(k), F.lit(v))])
-    out = (J.with_parsed(records, text, fields, ["topic", "partition", "offset"])
+    out = (J.with_parsed(records, text, fields, ["topic", "partition", "offset", *keep])
            .withColumn("timestamp", _alert_time(F.col("_j.timestamp")))
            .filter(J.reject_reason(F.col("_text"), F.col("_j"), list(fields),
                                    finite=("trade_price", "trade_volume", "rate")).isNull()
@@ -199,5 +200,5 @@ def decode_alert_records(records: DataFrame, detectors: dict[str, str] = DETECTO
                    mapping[F.col("topic")].alias("detector"),
                    *[F.col(f"_j.{c}").alias(c) for c in ("code", "alert_type", "rate", "trade_price",
                                                          "trade_volume", "raw_timestamp")],
-                   "timestamp", *([F.col("_j.seq").alias("seq")] if with_seq else [])))
+                   "timestamp", *([F.col("_j.seq").alias("seq")] if with_seq else []), *keep))
     return out

@@ -191,6 +191,25 @@ def volume_alerts(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
     return detect_alerts(ticks, cfg, ordering, kinds=("volume",))
 
 
+def cluster_sizes(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, ordering: Ordering = BY_OFFSET) -> DataFrame:
+    """Per market, how many clusters the volume rule works through and the longest one in ticks and in ``seq``.
+
+    A cluster reaches from its first to its last candidate. Markets without
+    candidates have zeros. Candidates and each market's last tick are all that
+    leaves the windows.
+    """
+    rows = (score_ticks(ticks, cfg, ordering)
+            .withColumn("_last", F.col("tick_no") == F.col("_group_rows")).filter("cand or _last")
+            .select("code", BUCKET, "tick_no", "seq", "cand", "is_start", "local_start", "_last"))
+    rows = _materialize(rows)
+    each = (with_clusters(rows.filter("cand")).groupBy("code", "cluster")
+            .agg((F.max("tick_no") - F.min("tick_no") + 1).alias("ticks"), (F.max("seq") - F.min("seq")).alias("span")))
+    sizes = each.groupBy("code").agg(F.count(F.lit(1)).alias("clusters"), F.max("ticks").alias("longest_ticks"),
+                                     F.max("span").alias("longest_seq"))
+    return (rows.filter("_last").select("code").join(sizes, "code", "left")
+            .na.fill(0, ["clusters", "longest_ticks", "longest_seq"]))
+
+
 def clean_volume_baseline(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
                           ordering: Ordering = BY_OFFSET) -> DataFrame:
     """Per tick: the baseline's size, median, MAD and score, both volume tests and the outcome.

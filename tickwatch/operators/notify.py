@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from concurrent.futures import TimeoutError as FutureTimeout
 
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,18 +58,18 @@ HUNG_CALLS = 3
 MESSAGE = "topic string, partition int, offset bigint, payload string"
 
 
-def attempts(payloads: Iterable[str], sender: Sender, timeout_s: float = 5.0) -> Iterator[bool]:
-    """Call ``sender`` once per payload with a deadline; whether each call succeeded.
+def attempts(payloads: Iterable[str], sender: Sender, timeout_s: float = 5.0) -> Iterator[bool | None]:
+    """Call ``sender`` once per payload with a deadline; whether each call succeeded, or None without a call.
 
     After ``HUNG_CALLS`` timeouts in a row the sender is taken to be down, and
-    the rest fail without a call.
+    the rest are left for later.
     """
     hung = 0
     pool = ThreadPoolExecutor(max_workers=1)
     try:
         for p in payloads:
             if hung >= HUNG_CALLS:
-                yield False
+                yield None
                 continue
             fut = pool.submit(sender, p)
             try:
@@ -88,35 +89,43 @@ def attempts(payloads: Iterable[str], sender: Sender, timeout_s: float = 5.0) ->
         pool.shutdown(wait=False, cancel_futures=True)
 
 
-def undelivered(spark: SparkSession, outcomes: str) -> DataFrame:
-    """Messages (topic, partition, offset, payload) that were tried and never arrived."""
+def undelivered(spark: SparkSession, outcomes: str, tried: bool | None = None) -> DataFrame:
+    """Messages (topic, partition, offset, payload) that never arrived.
+
+    With ``tried`` only those that the sender was called for, or was not.
+    """
     try:
-        tried = spark.read.schema(f"{MESSAGE}, delivered boolean").parquet(outcomes)
+        known = spark.read.schema(f"{MESSAGE}, delivered boolean").parquet(outcomes)
     except AnalysisException:
         return spark.createDataFrame([], MESSAGE)
     key = ["topic", "partition", "offset"]
-    return (tried.filter("not delivered").dropDuplicates(key)
-            .join(tried.filter("delivered").select(*key), key, "left_anti").select(*key, "payload"))
+    left = known.groupBy(*key).agg(F.first("payload").alias("payload"), F.count("delivered").alias("_calls"),
+                                   F.count_if("delivered").alias("_arrived")).filter("_arrived = 0")
+    return left.filter("true" if tried is None else "_calls > 0" if tried else "_calls = 0").select(*key, "payload")
 
 
 def deliver(messages: DataFrame, sender: Sender, outcomes: str, timeout_s: float = 5.0) -> None:
-    """Send messages from the tasks that hold them, at least once, and append to ``outcomes`` what became of each."""
+    """Call the sender from the tasks that hold the messages and append to ``outcomes`` what became of each.
+
+    ``delivered`` is null for a message that was left for later without a call.
+    """
 
     def run(batches):
         for rows in batches:
-            yield rows.assign(delivered=list(attempts(rows["payload"], sender, timeout_s)))
+            results = list(attempts(rows["payload"], sender, timeout_s))
+            yield rows.assign(delivered=pd.Series(results, index=rows.index, dtype="boolean"))
 
     messages.mapInPandas(run, f"{MESSAGE}, delivered boolean").write.mode("append").parquet(outcomes)
 
 
 def deliver_all(messages: DataFrame, sender: Sender, outcomes: str, timeout_s: float = 5.0) -> None:
-    """:func:`deliver`, then send again what failed or was left for later, as long as more of it arrives.
+    """:func:`deliver`, then the messages that were left for later, as long as calls return in time.
 
-    A sender that lets nothing through on a second pass is down. The messages
-    that remain are :func:`undelivered` in ``outcomes`` and can be delivered later.
+    The sender is called once for every message. Those it failed, and those
+    left because it hangs, stay :func:`undelivered` and can be sent another day.
     """
     deliver(messages, sender, outcomes, timeout_s)
-    before, left = None, undelivered(messages.sparkSession, outcomes).count()
+    before, left = None, undelivered(messages.sparkSession, outcomes, tried=False).count()
     while left and left != before:
-        deliver(undelivered(messages.sparkSession, outcomes), sender, outcomes, timeout_s)
-        before, left = left, undelivered(messages.sparkSession, outcomes).count()
+        deliver(undelivered(messages.sparkSession, outcomes, tried=False), sender, outcomes, timeout_s)
+        before, left = left, undelivered(messages.sparkSession, outcomes, tried=False).count()

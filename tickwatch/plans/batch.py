@@ -12,11 +12,25 @@ from pyspark.sql import functions as F
 
 from tickwatch.config import DEFAULT, DEFAULT_SYMBOLS, DetectorConfig
 from tickwatch.functions.time import epoch_seconds, event_time, flush_stamp, local_text
-from tickwatch.operators import compare, decode, delivery, detect, lookup, notify, publish, rolling
+from tickwatch.operators import (
+    candles,
+    compare,
+    decode,
+    delivery,
+    detect,
+    incidents,
+    lookup,
+    notify,
+    outcomes,
+    publish,
+    repair,
+    rolling,
+)
 from tickwatch.operators.detect import Ordering
 from tickwatch.operators.sequence import DEFAULT_OFFSET_BUCKET, number_sorted, offset_bucket
 from tickwatch.session import fresh_path, stage
 from tickwatch.sources import archive
+from tickwatch.sources.files import path_exists
 from tickwatch.sources.tables import read_table
 from tickwatch.sources.topics import (
     assign_offsets,
@@ -128,6 +142,20 @@ def detector_state(spark: SparkSession, folder: str) -> DataFrame:
     return detect.detector_state(valid_ticks(spark, folder))
 
 
+def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return detect.cluster_sizes(valid_ticks(spark, folder))
+
+
+def alert_outcomes(spark: SparkSession, folder: str, horizons_min: tuple[int, ...] = outcomes.HORIZONS_MIN) -> DataFrame:
+    """Each alert with the market's price some minutes later; the ticks are decoded once."""
+    ticks = stage(valid_ticks(spark, folder), "ticks")
+    return outcomes.alert_outcomes(detect.detect_alerts(ticks), ticks, horizons_min)
+
+
+def minute_candles(spark: SparkSession, folder: str) -> DataFrame:
+    return candles.minute_candles(decode.frames_to_ticks(read_table(spark, folder, "ticker_frames")))
+
+
 def raw_topic_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts straight from raw frame records, each market in offset order."""
     ticks = decode.raw_records_as_ticks(read_table(spark, folder, "raw_topic"))
@@ -190,6 +218,30 @@ def write_tick_topic(spark: SparkSession, folder: str, out: str | None = None) -
                        F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def repair_tick_topic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish the ticks that reached the raw topic but not the compact one, each once; returns them.
+
+    ``out`` is a topic folder that continues the compact topic: its records are
+    read as delivered, and new ones follow in each partition in order of trade
+    time. A second run on the same folder therefore finds nothing to publish,
+    also after a run that was stopped.
+    """
+    out = out or fresh_path(spark, "repaired-ticks")
+    records = tick_records(spark, folder)
+    if path_exists(spark, out):
+        records = records.unionByName(read_topic(spark, out))
+    missing = stage(repair.missing_ticks(decode.raw_records_as_ticks(read_table(spark, folder, "raw_topic")),
+                                         decode.decode_tick_records(records),
+                                         read_table(spark, folder, "symbol_partitions")), "missing-ticks")
+    ends = records.groupBy("partition").agg(F.max("offset").alias("_end"))
+    placed = number_sorted(missing, ["partition"], ["raw_timestamp", "raw_offset", "code"], out="_place")
+    placed = (lookup.lookup_join(placed, ends, "partition", "left")
+              .withColumn("offset", F.coalesce("_end", F.lit(-1)) + F.col("_place")))
+    write_topic_folder(to_records(placed, "ticks_compact", F.col("code"), publish.compact_value(), F.col("partition")),
+                       out)
+    return missing
+
+
 def bounded_latency_publish(spark: SparkSession, folder: str, out: str | None = None,
                             bootstrap_servers: str | None = None) -> DataFrame:
     """Publish landed frames to the raw topic and routable ticks to the compact topic.
@@ -255,6 +307,15 @@ def compare_detector_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return compare.compare_detector_alerts(decode_alert_records(spark, folder))
 
 
+def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    records = read_table(spark, folder, "alert_topic").withColumn("broker_time", F.col("timestamp"))
+    return compare.alert_latency(decode.decode_alert_records(records, keep=("broker_time",)))
+
+
+def alert_incidents(spark: SparkSession, folder: str, quiet_s: float = 60) -> DataFrame:
+    return incidents.alert_incidents(decode_alert_records(spark, folder), round(quiet_s * 1000))
+
+
 def render_notifications(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     rendered = notify.render_notifications(decode_alert_records(spark, folder), zone)
     return rendered.select("topic", "partition", "offset", "text", "username", "icon_emoji", "payload")
@@ -265,9 +326,9 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     """Detect alerts, publish them keyed by market, then notify once per alert.
 
     Alerts are fixed (written to the alert topic folder) before any message
-    is sent, so a failing or slow sender cannot change them. ``out/outcomes``
-    records which messages arrived; those that failed are sent again while the
-    sender lets any through, and stay there to be sent later if it is down.
+    is sent, so a failing or slow sender cannot change them. The sender is
+    called once for each alert. ``out/outcomes`` records which messages arrived;
+    the others stay there and can be sent later.
     """
     out = out or fresh_path(spark, "detect-notify")
     alerts = detect.detect_alerts(valid_ticks(spark, folder))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.functions.text import archived_lines, archived_value
-from tickwatch.session import ship_library
+from tickwatch.session import fresh_path, ship_library
+from tickwatch.sources.files import file_names, make_folder, move
 
 # Spark names the folder of null keys so, and that of empty ones as well.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -53,3 +54,28 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema("value string, stamp string, code string")
             .option("basePath", path).text(path)
             .select("stamp", folder_key(F.col("code")).alias("code"), archived_value(F.col("value")).alias("line")))
+
+
+def write_json_files(records: DataFrame, path: str) -> None:
+    """Archive the values of ``records`` as lines of ``.json`` files in the folder ``path``, without their keys.
+
+    Spark's text writer names its files ``.txt``. They are written next to
+    ``path`` and moved into it one by one under their new names, so a reader
+    never sees half a file.
+    """
+    spark = records.sparkSession
+    ship_library(spark)
+    written = fresh_path(spark, "archive-lines")
+    lines = records.filter(F.col("value").isNotNull()).select(archived_lines(F.col("value").cast("string")))
+    lines.write.text(written)
+    make_folder(spark, path)
+    for name in file_names(spark, f"{written}/part-*"):
+        move(spark, f"{written}/{name}", f"{path}/{name.removesuffix('.txt')}.json")
+
+
+def read_json_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The values that :func:`write_json_files` archived, as ``payload``, in a stream over files as they come."""
+    reader = spark.readStream.option("pathGlobFilter", "*.json").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select(archived_value(F.col("value")).alias("payload"))

@@ -16,10 +16,12 @@ import tempfile
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (
     ArrayType,
@@ -31,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from tickwatch.config import DEFAULT, DetectorConfig
-from tickwatch.operators.baseline import advance_state
+from tickwatch.operators.baseline import advance_state, price_moves
 from tickwatch.session import ship_library
 
 STATE_SCHEMA = StructType([
@@ -89,6 +91,12 @@ def in_seq_order(frames: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataF
                 yield ticks.take(order[at:at + size]).to_pandas()
 
 
+def check_order(code: str, seq: int, last: int | None) -> None:
+    """Refuse a tick that is not newer than those already scored; it could only get a wrong score."""
+    if last is not None and seq <= last:
+        raise ValueError(f"{code}: tick {seq} arrived after tick {last} was scored; read the topic in offset order")
+
+
 class AlertProcessor(StatefulProcessor):
     """Per market: score new ticks in seq order against the kept buffers."""
 
@@ -104,9 +112,7 @@ class AlertProcessor(StatefulProcessor):
             prices, history, base, last = self.state.get()
             current = (list(prices or []), list(history or []), list(base or []))
         for piece in in_seq_order(rows, PIECE_TICKS):
-            if last is not None and int(piece["seq"].iloc[0]) <= last:
-                raise ValueError(f"{key[0]}: tick {int(piece['seq'].iloc[0])} arrived after tick {last} was scored; "
-                                 "read the topic in offset order")
+            check_order(key[0], int(piece["seq"].iloc[0]), last)
             # Later pieces follow in order, and may begin with a repeated record of the last tick.
             last = None
             alerts, current = advance_state(current, piece, self.cfg)
@@ -134,6 +140,42 @@ class AlertProcessor(StatefulProcessor):
         pass
 
 
+PRICE_STATE = StructType([StructField("price", ArrayType(DoubleType())), StructField("last_seq", LongType())])
+# The alerts, and for each market and micro-batch one row with only its number of ticks.
+PRICE_OUTPUT = StructType([*OUTPUT_SCHEMA.fields, StructField("ticks", LongType())])
+
+
+class PriceProcessor(StatefulProcessor):
+    """Per market: the price rule alone, which needs no more than the last N prices."""
+
+    def __init__(self, cfg: DetectorConfig = DEFAULT):
+        self.cfg = cfg
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("prices", PRICE_STATE)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        before, last = self.state.get() if self.state.exists() else ([], None)
+        before, ticks = np.array(before, dtype=float), 0
+        for piece in in_seq_order(rows, PIECE_TICKS):
+            check_order(key[0], int(piece["seq"].iloc[0]), last)
+            last, ticks = None, ticks + len(piece)
+            prices = piece["trade_price"].to_numpy(dtype=float)
+            moves = price_moves(before, prices, self.cfg.window)
+            before = np.concatenate([before, prices])[-self.cfg.window:]
+            self.state.update((before.tolist(), int(piece["seq"].iloc[-1])))
+            hits = np.abs(np.nan_to_num(moves)) >= self.cfg.price_threshold_pct
+            found = piece[hits].assign(code=key[0], alert_type="price", rate=moves[hits], ticks=None)
+            yield found[PRICE_OUTPUT.names].astype({"ts_s": "Int64", "ticks": "Int64"})
+        nothing = dict.fromkeys(PRICE_OUTPUT.names, [None]) | {"code": [key[0]], "ticks": [ticks]}
+        yield pd.DataFrame(nothing).astype({f.name: "Int64" if isinstance(f.dataType, LongType) else
+                                            "float64" if isinstance(f.dataType, DoubleType) else object
+                                            for f in PRICE_OUTPUT})
+
+    def close(self) -> None:
+        pass
+
+
 def use_rocksdb(spark) -> None:
     """Stateful processors need the RocksDB state store; set it unless one is chosen."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -150,13 +192,23 @@ def detect_stream(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     A market's ticks must arrive in seq order across micro-batches; a tick
     older than one already scored stops the query with an error.
     """
-    from pyspark.sql import functions as F
+    return _per_market(ticks, AlertProcessor(cfg), OUTPUT_SCHEMA)
+
+
+def price_stream(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Streaming price alerts like those of :func:`detect_stream`, with the micro-batches' ticks.
+
+    Rows with a null ``seq`` are no alerts: they give the number of ``ticks`` that
+    a market had in the micro-batch.
+    """
+    return _per_market(ticks, PriceProcessor(cfg), PRICE_OUTPUT)
+
 
+def _per_market(ticks: DataFrame, processor: StatefulProcessor, output: StructType) -> DataFrame:
     spark = ticks.sparkSession
     ship_library(spark)
     use_rocksdb(spark)
     slim = ticks.select("code", "partition", "seq", "trade_price", "trade_volume", "raw_timestamp",
                         F.unix_seconds("timestamp").alias("ts_s"))
     return slim.groupBy("code").transformWithStateInPandas(
-        statefulProcessor=AlertProcessor(cfg), outputStructType=OUTPUT_SCHEMA,
-        outputMode="Append", timeMode="None")
+        statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode="None")

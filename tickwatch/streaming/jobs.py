@@ -14,6 +14,7 @@ replayed batch replaces its own output.
 from __future__ import annotations
 
 import threading
+import time
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -27,10 +28,12 @@ from tickwatch.operators import decode, notify, publish
 from tickwatch.operators.lookup import partition_routing
 from tickwatch.session import fresh_path, ship_library
 from tickwatch.sources import archive
-from tickwatch.sources.frames import read_landed_frames_stream
+from tickwatch.sources.files import move, path_exists
+from tickwatch.sources.frames import PART, number_lines, read_landed_frames_stream
+from tickwatch.sources.tables import read_table
 from tickwatch.sources.tables import table_stream_path as table_path
 from tickwatch.sources.topics import read_topic, read_topic_stream
-from tickwatch.streaming.detect import detect_stream
+from tickwatch.streaming.detect import detect_stream, price_stream
 
 BATCH = "batch_id"
 
@@ -104,6 +107,26 @@ def stream_decode_ticks_job(spark: SparkSession, folder: str, max_files_per_trig
 
 # ---- detection ------------------------------------------------------------------
 
+def start_quarantine(classified: DataFrame, out: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Keep the records that cannot be scored, with their reason, in ``out/quarantine``."""
+    rejects = classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+    return (rejects.writeStream.format("parquet").option("path", f"{out}/quarantine")
+            .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start())
+
+
+def alert_records(alerts: DataFrame, ts_format: str) -> DataFrame:
+    """Streamed alerts as records of the topic ``alerts``, keyed by market."""
+    return alerts.select(F.col("code").cast("binary").alias("key"),
+                         publish.alert_value(ts_format).cast("binary").alias("value"),
+                         F.lit("alerts").alias("topic"),
+                         # A folder has no broker to assign offsets. The tick's partition and
+                         # offset, with the kind of alert, are unique and keep the order.
+                         F.col("partition").cast("int").alias("partition"),
+                         (F.col("seq") * 2 + (F.col("alert_type") == "price").cast("long")).alias("offset"),
+                         F.current_timestamp().alias("timestamp"),
+                         F.lit(0).alias("timestampType"))
+
+
 def start_detect_to_alert_topic(records: DataFrame, out: str, checkpoint: str,
                                 cfg: DetectorConfig = DEFAULT, ts_format: str = "iso",
                                 trigger: dict | None = None,
@@ -116,20 +139,10 @@ def start_detect_to_alert_topic(records: DataFrame, out: str, checkpoint: str,
     """
     trig = trigger or {"availableNow": True}
     classified = decode.classify_tick_records(records)
-    rejects = classified.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-    q_rej = (rejects.writeStream.format("parquet").option("path", f"{out}/quarantine")
-             .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trig).start())
+    q_rej = start_quarantine(classified, out, checkpoint, trig)
     ticks = classified.filter(F.col("reason").isNull()).select(*decode.TICK_OUT)
     alerts = detect_stream(ticks, cfg).withColumn("timestamp", event_time(F.col("ts_s")))
-    encoded = alerts.select(F.col("code").cast("binary").alias("key"),
-                            publish.alert_value(ts_format).cast("binary").alias("value"),
-                            F.lit("alerts").alias("topic"),
-                            # A folder has no broker to assign offsets. The tick's partition and
-                            # offset, with the kind of alert, are unique and keep the order.
-                            F.col("partition").cast("int").alias("partition"),
-                            (F.col("seq") * 2 + (F.col("alert_type") == "price").cast("long")).alias("offset"),
-                            F.current_timestamp().alias("timestamp"),
-                            F.lit(0).alias("timestampType"))
+    encoded = alert_records(alerts, ts_format)
     if kafka:
         sink = encoded.select("key", "value", "topic").writeStream.format("kafka").options(**kafka)
     else:
@@ -287,7 +300,9 @@ def archive_raw_topic_job(spark: SparkSession, folder: str, max_files_per_trigge
 
 def start_ingest(frames: DataFrame, symbol_map: DataFrame, out: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Route landed frames into raw and compact records; unusable frames to a quarantine.
+    """Route frames into raw and compact records; unusable frames to a quarantine.
+
+    ``frames`` is a stream of landed lines, or of payloads alone.
 
     Per batch: ``out/records`` (one row per record, a folder for each topic),
     ``out/quarantine`` (payload and reason) and ``out/counts`` (records per
@@ -295,9 +310,14 @@ def start_ingest(frames: DataFrame, symbol_map: DataFrame, out: str, checkpoint:
     """
     def outputs(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
         batch = batch.persist()
-        routed = partition_routing(decode.routable_frames(batch), symbol_map)
+        if PART in batch.columns:
+            lines = number_lines(batch)
+        else:
+            lines = batch.select(F.lit(None).cast("string").alias("landed_file"),
+                                 F.lit(None).cast("int").alias("line_no"), "payload")
+        routed = partition_routing(decode.routable_frames(lines), symbol_map)
         records = publish.fan_out(routed).persist()
-        quarantine = decode.unusable_frames(batch)
+        quarantine = decode.unusable_frames(lines)
         counts = records.groupBy("topic").agg(F.count(F.lit(1)).alias("delivered"))
         return {"records": records, "quarantine": quarantine, "counts": counts}
 
@@ -315,3 +335,63 @@ def ingest_landed_frames(spark: SparkSession, landed: str, symbol_map: DataFrame
     return read_batches(spark, f"{out}/records").select(
         "landed_file", "line_no", "topic", "key", "partition", "value", "trade_price", "trade_volume",
         "raw_timestamp", "ts_seconds")
+
+
+def restore_topics_from_archive(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                                out: str | None = None) -> DataFrame:
+    """Archive the raw topic as JSON-lines files, then publish both topics again from these files alone.
+
+    Lines carry no key or offset, so every column comes from the line. The
+    files are a stream with a checkpoint: each line is published once, also if
+    the job is stopped and called again with the same ``out``. An archive that is
+    already there is not written again.
+    """
+    out = out or fresh_path(spark, "restored")
+    if not path_exists(spark, f"{out}/archive"):
+        whole = f"{out}/archiving"
+        archive.write_json_files(read_table(spark, folder, "raw_topic"), whole)
+        move(spark, whole, f"{out}/archive")
+    lines = archive.read_json_files_stream(spark, f"{out}/archive", max_files_per_trigger)
+    run_to_end(start_ingest(lines, read_table(spark, folder, "symbol_partitions"), out, f"{out}/_checkpoint"))
+    return read_batches(spark, f"{out}/records").select(
+        "topic", "key", "partition", "value", "trade_price", "trade_volume", "raw_timestamp")
+
+
+# ---- the price rule alone ----------------------------------------------------------------
+
+def start_price_alerts(records: DataFrame, out: str, checkpoint: str, cfg: DetectorConfig = DEFAULT,
+                       trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Publish price alerts to ``out/alerts``; invalid records go to ``out/quarantine``.
+
+    ``out/timings`` has one row for each micro-batch: its ticks, its alerts and
+    the milliseconds it took. Returns the detector query and the quarantine query.
+    """
+    trig = trigger or {"availableNow": True}
+    classified = decode.classify_tick_records(records)
+    rejects = start_quarantine(classified, out, checkpoint, trig)
+    scored = price_stream(classified.filter(F.col("reason").isNull()).select(*decode.TICK_OUT), cfg)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        began = time.monotonic()
+        batch = batch.persist()
+        try:
+            alerts = batch.filter("seq is not null").withColumn("timestamp", event_time(F.col("ts_s")))
+            alert_records(alerts, "iso").write.mode("overwrite").parquet(f"{out}/alerts/{BATCH}={batch_id}")
+            counts = batch.agg(F.coalesce(F.sum("ticks"), F.lit(0)).alias("ticks"), F.count("seq").alias("alerts"))
+            (counts.withColumn("took_ms", F.lit(round((time.monotonic() - began) * 1000)))
+             .write.mode("overwrite").parquet(f"{out}/timings/{BATCH}={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    detector = (scored.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/detector")
+                .trigger(**trig).start())
+    return detector, rejects
+
+
+def stream_price_alerts_job(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                            out: str | None = None) -> DataFrame:
+    out = out or fresh_path(spark, "stream-prices")
+    records = read_topic_stream(spark, table_path(folder, "tick_topic"), max_files_per_trigger)
+    for q in start_price_alerts(records, out, f"{out}/_checkpoint"):
+        run_to_end(q)
+    return read_published_alerts(spark, f"{out}/alerts")
