@@ -3,9 +3,10 @@
 One typed ``from_json`` per record does both jobs. The payload is parsed as
 the value of a one-field object, because Spark reads only the first value of
 a text and would not see what follows it. Spark fills the corrupt-record
-column when that is not JSON or when a number field holds something else.
-Text fields are parsed as variants, which keep the JSON type that a string
-column would hide.
+column when that is not JSON or when a number field holds something else. A
+string column hides which JSON type it was read from. Where it holds what could
+be a number, an object or the like, the payload is parsed again as a variant,
+which tells.
 
 Reasons, first that applies:
     malformed      payload null, empty, not JSON, not an object, or a
@@ -56,11 +57,21 @@ def _parse(text: Column, fields: dict[str, str], **options: str) -> Column:
 def is_continued(text: Column) -> Column:
     """Whether a payload goes on after its object in a way that :func:`_parse` takes for further fields.
 
-    ``{...},"x":1`` fits into the one-field object but not into an array. The
-    pattern spares all other payloads the second parse.
+    ``{...},"x":1`` fits into the one-field object but not into an array. A
+    payload that ends with its first closing brace cannot go on, and the pattern
+    spares most others the second parse.
     """
     alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", PARSE_OPTIONS).isNotNull()
-    return F.when(text.rlike(r'\}\s*,\s*"'), ~alone).otherwise(False)
+    first = F.substring_index(text, "}", 1)
+    return (F.when(F.octet_length(first) + 1 == F.octet_length(text), False)
+            .when(text.rlike(r'\}\s*,\s*"'), ~alone).otherwise(False))
+
+
+def _is_text(text: Column, name: str, value: Column) -> Column:
+    """Whether the payload's field ``name``, read as the string ``value``, is a text and not another JSON value."""
+    other = value.rlike(r"^([-+]?(\d|INF|Inf|NaN)|true$|false$|\{|\[)")
+    kind = json_type(_parse(text, {name: "variant"})["r"][name])
+    return F.when(other, F.coalesce(kind.isin("STRING", "VOID"), F.lit(True))).otherwise(True)
 
 
 def is_object(text: Column) -> Column:
@@ -87,9 +98,11 @@ def has_quoted_number(text: Column, numbers: Sequence[str]) -> Column:
 def with_parsed(df, text: Column, fields: dict[str, str], keep: list[str], name: str = "_j"):
     """``keep`` columns, the text as ``_text`` and its parse as ``name``, parsed once per row.
 
-    The parse is a struct of the fields and the corrupt-record column, or null
-    when the payload is not a JSON object. Fields of type ``variant`` stay
-    variants.
+    The parse is a struct of the fields, or null when the payload is not a JSON
+    object. Fields of type ``variant`` stay variants. The column ``name`` with
+    ``CORRUPT`` after it tells whether a field has the wrong type or the text is
+    no JSON; it is a column of its own so that it is not computed where nobody
+    asks for it.
 
     A filter on the parse would otherwise be pushed below the projection
     with ``from_json`` copied into it, parsing every record twice. Exploding
@@ -98,43 +111,39 @@ def with_parsed(df, text: Column, fields: dict[str, str], keep: list[str], name:
     """
     texts = [f for f, kind in fields.items() if kind == "string"]
     numbers = [f for f, kind in fields.items() if kind == "double"]
-    parsed = df.select(*keep, text.alias("_text"),
-                       _parse(text, {f: "variant" if f in texts else kind for f, kind in fields.items()}).alias("_p"))
-    r = F.col("_q.r")
-    wrong = F.coalesce(is_continued(F.col("_text")), F.lit(False))
+    parsed = df.select(*keep, text.alias("_text"), _parse(text, fields).alias("_p"))
+    r, payload = F.col("_q.r"), F.col("_text")
+    wrong = F.coalesce(is_continued(payload), F.lit(False))
     for f in texts:
-        wrong = wrong | F.coalesce(~json_type(r[f]).isin("STRING", "VOID"), F.lit(False))
+        wrong = wrong | F.when(r[f].isNotNull(), ~_is_text(payload, f, r[f])).otherwise(False)
     odd = F.lit(False)
     for f in numbers:
         odd = odd | F.coalesce(~is_finite(r[f]), F.lit(False))
     if numbers:
-        wrong = wrong | F.when(odd, has_quoted_number(F.col("_text"), numbers)).otherwise(False)
-    values = [F.when(json_type(r[f]) == "STRING", F.try_variant_get(r[f], "$", "string")).alias(f) if f in texts
-              else r[f].alias(f) for f in fields]
-    corrupt = F.coalesce(F.col(f"_q.{CORRUPT}"), F.when(wrong, F.col("_text"))).alias(CORRUPT)
+        wrong = wrong | F.when(odd, has_quoted_number(payload, numbers)).otherwise(False)
     return (parsed.select(*keep, "_text", F.explode(F.array(F.col("_p"))).alias("_q"))
-            .select(*keep, "_text", F.when(r.isNotNull(), F.struct(*values, corrupt)).alias("_p"))
-            .select(*keep, "_text", F.explode(F.array(F.col("_p"))).alias(name)))
+            .select(*keep, "_text", r.alias(name), (F.col(f"_q.{CORRUPT}").isNotNull() | wrong).alias(name + CORRUPT)))
 
 
 def is_finite(x: Column) -> Column:
     return ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 
-def reject_reason(text: Column, parsed: Column, required: Sequence[str],
-                  finite: Sequence[str] = ("trade_price", "trade_volume")) -> Column:
+def reject_reason(required: Sequence[str], finite: Sequence[str] = ("trade_price", "trade_volume"),
+                  name: str = "_j") -> Column:
     """The first reason a record cannot be used, or null when it is valid.
 
-    ``parsed`` must come from :func:`with_parsed` over ``text``.
+    For rows of :func:`with_parsed`, called with the same ``name``.
     """
+    text, parsed = F.col("_text"), F.col(name)
     missing = F.lit(False)
-    for name in required:
-        missing = missing | parsed[name].isNull()
+    for field in required:
+        missing = missing | parsed[field].isNull()
     not_finite = F.lit(False)
-    for name in finite:
-        not_finite = not_finite | ~is_finite(parsed[name])
+    for field in finite:
+        not_finite = not_finite | ~is_finite(parsed[field])
     return (
-        F.when(text.isNull() | parsed.isNull() | parsed[CORRUPT].isNotNull(), F.lit(MALFORMED))
+        F.when(text.isNull() | parsed.isNull() | F.col(name + CORRUPT), F.lit(MALFORMED))
         .when(missing, F.lit(MISSING_FIELD))
         .when(not_finite, F.lit(NOT_FINITE))
     )

@@ -26,7 +26,7 @@ def classify_tick_records(records: DataFrame) -> DataFrame:
     text = J.utf8(F.col("value"))
     return (J.with_parsed(records, text, J.TICK_FIELDS, ["partition", "offset"])
             .select("partition", "offset", F.col("_text").alias("value"),
-                    J.reject_reason(F.col("_text"), F.col("_j"), list(J.TICK_FIELDS)).alias("reason"),
+                    J.reject_reason(list(J.TICK_FIELDS)).alias("reason"),
                     F.col("offset").alias("seq"),
                     F.col("_j.code").alias("code"),
                     F.col("_j.trade_price").alias("trade_price"),
@@ -57,7 +57,7 @@ def classify_frames(frames: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     base = ["landed_file", "line_no", "payload", *keep]
     return (J.with_parsed(frames, F.col("payload"), J.FRAME_FIELDS, base)
             .select(*base,
-                    J.reject_reason(F.col("payload"), F.col("_j"), list(J.FRAME_FIELDS)).alias("reason"),
+                    J.reject_reason(list(J.FRAME_FIELDS)).alias("reason"),
                     F.col("_j.code").alias("code"),
                     F.col("_j.trade_price").alias("trade_price"),
                     F.col("_j.trade_volume").alias("trade_volume"),
@@ -83,8 +83,8 @@ def frame_codes(frames: DataFrame) -> DataFrame:
     Only the code is parsed, so a frame with a broken price still has a code.
     """
     return (J.with_parsed(frames, F.col("payload"), {"code": "string"}, frames.columns).drop("_text")
-            .filter(F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col("_j.code").isNotNull())
-            .withColumn("code", F.col("_j.code")).drop("_j"))
+            .filter(~F.col("_j_corrupt") & F.col("_j.code").isNotNull())
+            .withColumn("code", F.col("_j.code")).drop("_j", "_j_corrupt"))
 
 
 def _flag_code(frames: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def _flag_code(frames: DataFrame) -> DataFrame:
     Only the code is parsed here, so a frame with a broken price still counts.
     """
     coded = J.with_parsed(frames, F.col("payload"), {"code": "string"}, frames.columns, name="_c")
-    flag = F.col("_c").isNotNull() & F.col("_c._corrupt").isNull() & F.col("_c.code").isNotNull()
-    return coded.withColumn("has_code", flag).drop("_c", "_text")
+    flag = ~F.col("_c_corrupt") & F.col("_c.code").isNotNull()
+    return coded.withColumn("has_code", flag).drop("_c", "_c_corrupt", "_text")
 
 
 def routable_frames(frames: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def raw_records_as_ticks(records: DataFrame) -> DataFrame:
     """Raw frame records that are usable ticks, ``seq`` = offset, in the tick layout."""
     text = J.utf8(F.col("value"))
     return (J.with_parsed(records, text, J.FRAME_FIELDS, ["partition", "offset"])
-            .filter(J.reject_reason(F.col("_text"), F.col("_j"), list(J.FRAME_FIELDS)).isNull())
+            .filter(J.reject_reason(list(J.FRAME_FIELDS)).isNull())
             .select("partition", F.col("offset").alias("seq"),
                     F.col("_j.code").alias("code"),
                     F.col("_j.trade_price").alias("trade_price"),
@@ -193,8 +193,7 @@ def decode_alert_records(records: DataFrame, detectors: dict[str, str] = DETECTO
     mapping = F.create_map(*[x for k, v in detectors.items() for x in (F.lit(k), F.lit(v))])
     out = (J.with_parsed(records, text, fields, ["topic", "partition", "offset", *keep])
            .withColumn("timestamp", _alert_time(F.col("_j.timestamp")))
-           .filter(J.reject_reason(F.col("_text"), F.col("_j"), list(fields),
-                                   finite=("trade_price", "trade_volume", "rate")).isNull()
+           .filter(J.reject_reason(list(fields), finite=("trade_price", "trade_volume", "rate")).isNull()
                    & F.col("timestamp").isNotNull())
            .select("topic", "partition", "offset",
                    mapping[F.col("topic")].alias("detector"),
