@@ -50,6 +50,16 @@ def valid_ticks(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decode_tick_records(tick_records(spark, folder))
 
 
+def stored_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid ticks written once as a table, for jobs that read them more than once.
+
+    Windows over a market need the number of ticks in each stretch of it as
+    well as the ticks. Counting reads two columns of this table instead of
+    parsing every record again.
+    """
+    return stage(valid_ticks(spark, folder), "ticks")
+
+
 # ---- decoding ---------------------------------------------------------------
 
 def decode_tick_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,37 +95,37 @@ def symbol_filter(spark: SparkSession, folder: str,
 # ---- rolling statistics -----------------------------------------------------
 
 def sequence_ticks(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.sequence_ticks(valid_ticks(spark, folder))
+    return rolling.sequence_ticks(stored_ticks(spark, folder))
 
 
 def warmup_progress(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.warmup_progress(valid_ticks(spark, folder))
+    return rolling.warmup_progress(stored_ticks(spark, folder))
 
 
 def trailing_price_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.trailing_price_mean(valid_ticks(spark, folder))
+    return rolling.trailing_price_mean(stored_ticks(spark, folder))
 
 
 def trailing_volume_mean(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.trailing_volume_mean(valid_ticks(spark, folder))
+    return rolling.trailing_volume_mean(stored_ticks(spark, folder))
 
 
 def trailing_values(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.trailing_values(valid_ticks(spark, folder))
+    return rolling.trailing_values(stored_ticks(spark, folder))
 
 
 def trailing_volume_median_mad(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.trailing_volume_median_mad(valid_ticks(spark, folder))
+    return rolling.trailing_volume_median_mad(stored_ticks(spark, folder))
 
 
 def rolling_modified_z(spark: SparkSession, folder: str) -> DataFrame:
-    return rolling.rolling_modified_z(valid_ticks(spark, folder))
+    return rolling.rolling_modified_z(stored_ticks(spark, folder))
 
 
 # ---- detectors ----------------------------------------------------------------
 
 def detect_alerts(spark: SparkSession, folder: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
-    return detect.detect_alerts(valid_ticks(spark, folder), cfg)
+    return detect.detect_alerts(stored_ticks(spark, folder), cfg)
 
 
 def detect_alerts_with_config(spark: SparkSession, folder: str, window: int = 50,
@@ -123,32 +133,32 @@ def detect_alerts_with_config(spark: SparkSession, folder: str, window: int = 50
                               price_threshold_pct: float = 1.5) -> DataFrame:
     cfg = DetectorConfig(window=window, z_threshold=z_threshold, volume_ratio=volume_ratio,
                          price_threshold_pct=price_threshold_pct)
-    return detect.detect_alerts(valid_ticks(spark, folder), cfg)
+    return detect.detect_alerts(stored_ticks(spark, folder), cfg)
 
 
 def price_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return detect.price_alerts(valid_ticks(spark, folder))
+    return detect.price_alerts(stored_ticks(spark, folder))
 
 
 def volume_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    return detect.volume_alerts(valid_ticks(spark, folder))
+    return detect.volume_alerts(stored_ticks(spark, folder))
 
 
 def clean_volume_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return detect.clean_volume_baseline(valid_ticks(spark, folder))
+    return detect.clean_volume_baseline(stored_ticks(spark, folder))
 
 
 def detector_state(spark: SparkSession, folder: str) -> DataFrame:
-    return detect.detector_state(valid_ticks(spark, folder))
+    return detect.detector_state(stored_ticks(spark, folder))
 
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return detect.cluster_sizes(valid_ticks(spark, folder))
+    return detect.cluster_sizes(stored_ticks(spark, folder))
 
 
 def alert_outcomes(spark: SparkSession, folder: str, horizons_min: tuple[int, ...] = outcomes.HORIZONS_MIN) -> DataFrame:
     """Each alert with the market's price some minutes later; the ticks are decoded once."""
-    ticks = stage(valid_ticks(spark, folder), "ticks")
+    ticks = stored_ticks(spark, folder)
     return outcomes.alert_outcomes(detect.detect_alerts(ticks), ticks, horizons_min)
 
 
@@ -159,7 +169,7 @@ def minute_candles(spark: SparkSession, folder: str) -> DataFrame:
 def raw_topic_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alerts straight from raw frame records, each market in offset order."""
     ticks = decode.raw_records_as_ticks(read_table(spark, folder, "raw_topic"))
-    return detect.detect_alerts(ticks)
+    return detect.detect_alerts(stage(ticks, "ticks"))
 
 
 def replay_frames_to_alerts(spark: SparkSession, folder: str,
@@ -196,7 +206,7 @@ def encode_tick_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_alert_records(spark: SparkSession, folder: str, ts_format: str = "iso") -> DataFrame:
-    return publish.encode_alert_records(detect.detect_alerts(valid_ticks(spark, folder)), ts_format)
+    return publish.encode_alert_records(detect.detect_alerts(stored_ticks(spark, folder)), ts_format)
 
 
 def write_tick_topic(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -205,7 +215,7 @@ def write_tick_topic(spark: SparkSession, folder: str, out: str | None = None) -
     Offsets are dense per partition in seq order. Returns the folder read back.
     """
     out = out or fresh_path(spark, "tick-topic")
-    ticks = valid_ticks(spark, folder).drop("partition")
+    ticks = stored_ticks(spark, folder).drop("partition")
     routed = lookup.lookup_join(ticks, read_table(spark, folder, "symbol_partitions")
                                 .select("code", F.col("partition").cast("int")), "code", "inner")
     records = to_records(routed, "ticks_compact", F.col("code"), publish.tick_value(routed),
@@ -331,7 +341,7 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     the others stay there and can be sent later.
     """
     out = out or fresh_path(spark, "detect-notify")
-    alerts = detect.detect_alerts(valid_ticks(spark, folder))
+    alerts = detect.detect_alerts(stored_ticks(spark, folder))
     records = publish.encode_alert_records(alerts)
     shaped = to_records(records, "alerts", F.col("key"), F.col("value"), F.lit(None))
     shaped = shaped.withColumn("partition", F.pmod(F.hash("key"), F.lit(4)))
