@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tickwatch.llm import (bpe, components, fuzzy, induced, language, mixing, packing, phrases, quality, repeats,
                            simhash, substrings, syncmers, token_counts, toxicity)
@@ -209,6 +210,23 @@ def test_fingerprints_of_long_texts_see_small_differences(documents):
     assert 0 < near[0] < 0.05 and 0.95 < near[2] < 1
 
 
+def test_likeness_of_all_anchors_equals_a_count(spark, documents):
+    """With every anchor kept, likeness is the share of common phrases that are no more than 50 words off."""
+    rng = random.Random(14)
+    base = [f"w{rng.randint(0, 500)}" for _ in range(900)]
+    rows = [(0, base), (1, base[:500] + base[700:] + base[500:700]), (2, base[::-1]), (3, base[:80])]
+    marks = documents([(i, " ".join(w)) for i, w in rows]).select("doc_id", syncmers.anchors(F.col("text"), 1).alias("m"))
+    own = {r.doc_id: {v >> 31: v % (1 << 31) for v in r.m} for r in marks.collect()}
+    assert len(own[0]) > 64
+    pairs = marks.alias("x").crossJoin(marks.alias("y")).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), syncmers.likeness(F.col("x.m"), F.col("y.m"), 1).alias("n"))
+    for r in pairs.collect():
+        a, b = own[r.a], own[r.b]
+        shifts = sorted(a[h] - b[h] for h in a.keys() & b.keys())
+        near = sum(abs(d - shifts[len(shifts) // 2]) <= syncmers.SLACK for d in shifts)
+        assert r.n == pytest.approx(near / len(a.keys() | b.keys()))
+
+
 def test_fuzzy_lookup_equals_edit_distance():
     def distance(a, b):
         row = list(range(len(b) + 1))

@@ -52,7 +52,7 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 def ranked_grams(text: str, size: int) -> np.ndarray:
     """A text's most frequent n-grams, most frequent first and equally frequent ones by code point."""
     grams, counts = gram_counts(text)
-    if len(grams) == 2 and len(text) < 2 or not (grams < 1 << CHARACTER_BITS).any():
+    if not (grams < 1 << CHARACTER_BITS).any():
         return grams[:0]
     return grams[np.argsort(-counts, kind="stable")[:size]]
 

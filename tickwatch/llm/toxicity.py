@@ -16,18 +16,16 @@ import math
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwatch.llm.fuzzy import FuzzyLexicon
 from tickwatch.llm.rows import map_texts, unit_interval
+from tickwatch.session import stage
 from tickwatch.sources.tables import read_table
 
-# Labelled documents that the model is learned from, about, and the largest tables it may consist of.
+# Labelled documents that the model is learned from, about. Their words are all that its tables can hold.
 FIT_ROWS = 20_000
-MOST_TERMS = 3_000
-MOST_SPELLINGS = 20_000
-MOST_CONTEXT = 5_000
 
 # A term is in this many toxic documents at least, and this much more common there than elsewhere.
 LEAST_TOXIC_DOCS = 4
@@ -120,8 +118,9 @@ def _in_many_places(toxic: DataFrame, words: list[str], least: float) -> list[st
 def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> str:
     """Learn a model from ``labelled`` (text, toxic) and return its tables as JSON.
 
-    Counting runs in Spark over the given rows; the tables that reach the
-    driver have the bounds set at the top of this module.
+    Counting runs in Spark over the given rows, which are read several times.
+    What reaches the driver is every term and the words seen next to one often
+    enough to count.
     """
     rows = labelled.filter("text is not null and toxic is not null").select("text", F.col("toxic").cast("int"))
     n = rows.agg(F.count("*").alias("docs"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
@@ -133,7 +132,7 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> str:
                .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")).withColumns(totals))
     least = max(LEAST_TOXIC_DOCS, LEAST_TOXIC_SHARE * n["toxic"])
     often = [r["word"] for r in counted.filter(f"t >= {least} and {_odds('t', 'c')} >= {LEAST_ODDS}")
-             .orderBy(F.desc("t"), "word").limit(MOST_TERMS).select("word").collect()]
+             .select("word").collect()]
     terms = _in_many_places(rows.filter("toxic = 1"), often, least)
     if not terms:
         return json.dumps([[], {}, {}, {}])
@@ -155,20 +154,18 @@ def fit(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> str:
                 [pa.array(c, k) for c, k in zip(columns, [pa.string()] * 3 + [pa.int32()])],
                 ["kind", "word", "term", "toxic"])
 
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc(F.col("t") + F.col("c")), "word"))
     found = (map_texts(rows, find, "kind string, word string, term string, toxic int")
              .groupBy("kind", "word", "term").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")))
     # Spellings seen once tell how those that were never seen divide.
     once = (found.filter("kind = 'spelling' and word <> term and t + c = 1").groupBy("term")
             .agg(F.sum("t").alias("t"), F.sum("c").alias("c")).collect())
     unseen = {r["term"]: (r["t"] + MISSPELT) / (r["t"] + r["c"] + 1) for r in once}
-    kept = (found.withColumn("place", place)
-            .filter(f"place <= if(kind = 'spelling', {MOST_SPELLINGS}, {MOST_CONTEXT})").collect())
+    kept = found.filter("kind = 'hit' or kind = 'spelling' and t + c > 1 or kind = 'context' and c >= 5").collect()
     spellings = {r["word"]: (r["t"] + PRIOR * PRIOR_DOCS) / (r["t"] + r["c"] + PRIOR_DOCS)
-                 for r in kept if r["kind"] == "spelling" and r["t"] + r["c"] > 1}
+                 for r in kept if r["kind"] == "spelling"}
     hits = next((r for r in kept if r["kind"] == "hit"), None)
     # Only words that go with harmless use count: they tell a quotation from abuse.
-    context = {r["word"]: away for r in kept if r["kind"] == "context" and r["c"] >= 5 and (
+    context = {r["word"]: away for r in kept if r["kind"] == "context" and (
         away := math.log((r["t"] + 1) / (hits["t"] + 2)) - math.log((r["c"] + 1) / (hits["c"] + 2))) < -1}
     return json.dumps([terms, spellings, unseen, context])
 
@@ -209,8 +206,8 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     share = min(1.0, fit_rows / max(1, known.count()))
     sample = (known.filter(unit_interval(F.col("doc_id")) < share)
               .groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max("toxic").alias("toxic")))
-    texts = docs.select("doc_id", "text")
-    return fit(texts.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")).select("text", "toxic"))
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id"))
+    return fit(stage(texts.select("text", "toxic"), "labelled-texts"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
