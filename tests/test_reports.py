@@ -219,3 +219,56 @@ def test_cluster_sizes(spark, sf001, width, n, ratio):
     got = detect.cluster_sizes(ticks, DetectorConfig(window=n, volume_ratio=ratio),
                                Ordering(bucket=lambda: offset_bucket(F.col("seq"), width)))
     same(got.collect(), want)
+
+
+# ---- market-wide alerts, delivery faults, backtests ---------------------------------
+
+@pytest.mark.parametrize("reach_ms, bucket_ms", [(60_000, 3_600_000), (60_000, 7_000), (500, 1_000)])
+def test_market_wide_alerts(spark, sf001, reach_ms, bucket_ms):
+    alerts = batch.decode_alert_records(spark, sf001)
+    once = {}
+    for r in alerts.collect():
+        once[identity(r)] = min(r.rate, once.get(identity(r), math.inf))
+    way = lambda x: (x > 0) - (x < 0)
+    want = [(*key, rate, len({k[0] for k, other in once.items() if k[0] != key[0] and k[1] == key[1]
+                              and way(other) == way(rate) and abs(k[2] - key[2]) <= reach_ms}))
+            for key, rate in once.items()]
+    assert len({w[-1] for w in want}) > 1
+    same(incidents.market_wide_alerts(alerts, reach_ms, bucket_ms).collect(), want)
+
+
+def test_delivery_faults(spark, sf001):
+    from model import detect as model_detect
+
+    ticks = batch.decode_tick_records(spark, sf001).collect()
+    counts = defaultdict(lambda: [0, 0])
+    trades = sorted({(r.code, r.raw_timestamp, r.trade_price, r.trade_volume) for r in ticks})
+    for side, rows in enumerate(([(r.code, r.seq, r.trade_price, r.trade_volume, r.raw_timestamp) for r in ticks],
+                                 [(c, i, p, v, ms) for i, (c, ms, p, v) in enumerate(trades)])):
+        tick = {(r[0], r[1]): r for r in rows}
+        for code, seq, kind in model_detect([r[:4] for r in rows]):
+            _, _, p, v, ms = tick[code, seq]
+            counts[code, kind, ms, p, v][side] += 1
+    want = [(*key, *n) for key, n in counts.items() if n[0] != n[1]]
+    assert len(want) > 5
+    same(batch.delivery_fault_alerts(spark, sf001).collect(), want)
+
+
+def test_backtest(spark, sf001):
+    from model import detect as model_detect
+
+    ticks = batch.decode_tick_records(spark, sf001).collect()
+    times = {(r.code, r.seq): r.raw_timestamp for r in ticks}
+    want = []
+    for number, (z, ratio, pct) in enumerate(batch.BACKTEST_SETTINGS, 1):
+        found = defaultdict(list)
+        for code, seq, kind in model_detect([(r.code, r.seq, r.trade_price, r.trade_volume) for r in ticks],
+                                            z_thr=z, ratio=ratio, pct_thr=pct):
+            found[code, kind].append(times[code, seq])
+        opened = lambda ms: sum(i == 0 or t - ms[i - 1] > 60_000 for i, t in enumerate(ms))
+        for code in {r.code for r in ticks}:
+            price, volume = (sorted(found[code, k]) for k in ("price", "volume"))
+            want.append((number, code, len(price), len(volume), opened(price), opened(volume)))
+    same(batch.backtest_thresholds(spark, sf001).collect(), want)
+    with pytest.raises(ValueError):
+        detect.backtest(batch.valid_ticks(spark, sf001), [DetectorConfig(), DetectorConfig(window=7)], 1)

@@ -188,6 +188,24 @@ def test_price_stream_equals_batch_after_a_restart(spark, sf001):
     assert spark.read.parquet(f"{out}/quarantine").count() == batch.tick_record_rejects(spark, sf001).count()
 
 
+@pytest.mark.parametrize("share", [None, 0.0, 0.8, 1.0])
+def test_history_and_stream_together_equal_batch(spark, sf001, batch_alerts, share):
+    """For several places of the handover; with 0.8 the stream stops and goes on after more ticks arrived."""
+    scratch = tempfile.mkdtemp(prefix="backfill-")
+    src = f"{sf001}/tick_topic.parquet"
+    ends = {r.partition: r.end for r in spark.read.parquet(src).groupBy("partition").agg(F.max("offset").alias("end")).collect()}
+    handover = None if share is None else {p: int(end * share) for p, end in ends.items()} if share else {}
+    topic = f"{scratch}/tick_topic.parquet"
+    for parts in ((range(6),) if share != 0.8 else (range(5), range(5, 6))):
+        split_topic(spark, src, f"{scratch}/parts", 6, parts)
+        for i in parts:
+            spark.read.parquet(f"{scratch}/parts/part{i:02d}").coalesce(1).write.mode("append").parquet(topic)
+        rows = jobs.backfill_then_stream(spark, scratch, handover, 1, f"{scratch}/out").collect()
+    assert alert_keys(rows) == pytest.approx(batch_alerts, rel=1e-12, abs=1e-12) and len(rows) == len(batch_alerts)
+    phases = {r.phase for r in rows}
+    assert phases == {None: {"history", "stream"}, 0.0: {"stream"}, 0.8: {"history", "stream"}, 1.0: {"history"}}[share]
+
+
 def test_topics_are_restored_from_archived_files(spark, sf0001):
     """The job stops after some files and is called again; two bad values, made up for the test, are set aside."""
     import glob

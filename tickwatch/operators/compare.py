@@ -35,6 +35,19 @@ def compare_detector_alerts(alerts: DataFrame, left: str = "plain", right: str =
             .select(*IDENTITY, "status", f"{left}_rate", f"{right}_rate"))
 
 
+def delivery_fault_alerts(delivered: DataFrame, traded: DataFrame) -> DataFrame:
+    """Alerts that two scorings of one feed do not raise equally often, with how often each did.
+
+    ``delivered`` are the alerts over ticks as they arrived and ``traded`` those
+    over each trade once, in order. An alert the first lacks was missed, one
+    the second lacks is false, and one it has several times was repeated.
+    """
+    both = (delivered.select(*IDENTITY, F.lit(True).alias("_late"))
+            .unionByName(traded.select(*IDENTITY, F.lit(False).alias("_late"))))
+    return (both.groupBy(*IDENTITY).agg(F.count_if("_late").alias("delivered"), F.count_if(~F.col("_late")).alias("traded"))
+            .filter("delivered <> traded"))
+
+
 PERCENTILES = (50, 95, 99)
 
 

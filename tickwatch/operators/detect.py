@@ -17,8 +17,9 @@ Plan, per call:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from tickwatch.config import DEFAULT, DetectorConfig
 from tickwatch.functions import stats
 from tickwatch.functions.time import event_time
 from tickwatch.operators import baseline as K
-from tickwatch.operators.sequence import BUCKET, MAIN, offset_bucket, trailing_frame
+from tickwatch.operators.gaps import with_group_start
+from tickwatch.operators.sequence import BUCKET, DEFAULT_OFFSET_BUCKET, MAIN, offset_bucket, trailing_frame
 from tickwatch.schemas import ALERT_COLUMNS
 from tickwatch.session import ship_library, stage
 
@@ -118,23 +120,28 @@ KERNEL_INPUT = ["code", "cluster", "tick_no", "seq", "trade_price", "trade_volum
                 "ts_s", "mean_h", "cand", "prev_vols", "_group_rows"]
 
 
-def _kernel_input(tainted: DataFrame) -> DataFrame:
-    return (with_clusters(tainted)
+def _kernel_input(clusters: DataFrame) -> DataFrame:
+    return (clusters
             .withColumn("ts_s", F.unix_seconds("timestamp"))
             .select(*KERNEL_INPUT)
             .withColumnRenamed("_group_rows", "group_rows"))
 
 
 def run_clusters(tainted: DataFrame, cfg: DetectorConfig, mode: str) -> DataFrame:
+    return score_clusters(with_clusters(tainted), cfg, mode)
+
+
+def score_clusters(clusters: DataFrame, cfg: DetectorConfig, mode: str) -> DataFrame:
+    """The sequential step over rows that know the ``cluster`` they are in."""
     schema = {K.ALERTS: K.ALERT_KERNEL_SCHEMA, K.BASELINE: K.BASELINE_KERNEL_SCHEMA,
               K.FINAL_STATE: K.STATE_KERNEL_SCHEMA}[mode]
-    ship_library(tainted.sparkSession)
+    ship_library(clusters.sparkSession)
     kernel = K.candidate_kernel(cfg) if mode == K.ALERTS else K.cluster_kernel(cfg, mode)
     # Clusters are independent: hash them over tasks, sort each task's rows
     # by cluster and position, and run every cluster of an Arrow batch in
     # one Python call.
-    return (_kernel_input(tainted)
-            .repartition(_partitions(tainted), "code", "cluster")
+    return (_kernel_input(clusters)
+            .repartition(_partitions(clusters), "code", "cluster")
             .sortWithinPartitions("code", "cluster", "tick_no")
             .mapInPandas(K.per_partition(kernel), schema))
 
@@ -210,6 +217,39 @@ def cluster_sizes(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, ordering: Ord
             .na.fill(0, ["clusters", "longest_ticks", "longest_seq"]))
 
 
+def backtest(ticks: DataFrame, settings: Sequence[DetectorConfig], quiet_ms: int, ordering: Ordering = BY_OFFSET,
+             bucket_ms: int = 3_600_000) -> DataFrame:
+    """Alerts and incidents that each of ``settings`` gives per market; settings count from 1.
+
+    All settings must have the same window. The windows then run once: what
+    passes the most lenient thresholds is stored, and every setting picks its
+    own candidates and clusters from that.
+    """
+    n = settings[0].window
+    if any(cfg.window != n for cfg in settings):
+        raise ValueError("settings of a backtest need the same window")
+    widest = replace(settings[0], volume_ratio=min(c.volume_ratio for c in settings),
+                     price_threshold_pct=min(c.price_threshold_pct for c in settings))
+    rows = score_ticks(ticks, widest, ordering).withColumn("_last", F.col("tick_no") == F.col("_group_rows"))
+    rows = _materialize(rows.filter("cand or price_alert or _last"))
+    found = []
+    for number, cfg in enumerate(settings, 1):
+        passed = rows.filter(F.col("cand") & (F.col("trade_volume") >= F.col("mean_h") * F.lit(float(cfg.volume_ratio))))
+        clusters = with_group_start(passed, ["code"], "tick_no", n, DEFAULT_OFFSET_BUCKET, "cluster")
+        moved = rows.filter("price_alert").filter(F.abs("pct") >= float(cfg.price_threshold_pct))
+        found += [x.select(F.lit(number).alias("setting"), "code", F.lit(kind).alias("alert_type"), "raw_timestamp")
+                  for kind, x in (("volume", score_clusters(clusters, cfg, K.ALERTS)), ("price", moved))]
+    alerts = reduce(DataFrame.unionByName, found)
+    key = ["setting", "code"]
+    alerts = with_group_start(alerts, [*key, "alert_type"], "raw_timestamp", quiet_ms, bucket_ms, "_start")
+    counts = [c for kind in ("price", "volume") for c in (
+        F.count_if(F.col("alert_type") == kind).alias(f"{kind}_alerts"),
+        F.count_distinct(F.when(F.col("alert_type") == kind, F.col("_start"))).alias(f"{kind}_incidents"))]
+    codes = rows.filter("_last").select("code", F.explode(F.sequence(F.lit(1), F.lit(len(settings)))).alias("setting"))
+    names = ["price_alerts", "volume_alerts", "price_incidents", "volume_incidents"]
+    return codes.join(alerts.groupBy(*key).agg(*counts), key, "left").na.fill(0, names).select(*key, *names)
+
+
 def clean_volume_baseline(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
                           ordering: Ordering = BY_OFFSET) -> DataFrame:
     """Per tick: the baseline's size, median, MAD and score, both volume tests and the outcome.

@@ -1,4 +1,4 @@
-"""Alerts grouped into incidents by the quiet time between them."""
+"""Alerts grouped into incidents, and alerts that many markets raise together."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwatch.operators.compare import IDENTITY
+from tickwatch.operators.gaps import with_group_start
 
 QUIET_MS = 60_000
 BUCKET_MS = 3_600_000
@@ -17,37 +18,37 @@ def distinct_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def alert_incidents(alerts: DataFrame, quiet_ms: int = QUIET_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
-    """Incidents of each market and kind: alerts that follow each other within ``quiet_ms``.
-
-    Alerts are first grouped inside time buckets, so a market that alerts all
-    the time is spread over tasks. Whether a bucket's first group goes on from
-    an earlier bucket is read off a table with one row for each bucket, and an
-    incident that spans many buckets is put together from one row of each.
+    """Incidents of each market and kind: alerts that follow each other within ``quiet_ms``."""
+    grouped = with_group_start(distinct_alerts(alerts), ["code", "alert_type"], "raw_timestamp", quiet_ms, bucket_ms,
+                               "started_ms")
+    return (grouped.groupBy("code", "alert_type", "started_ms")
+            .agg(F.max("raw_timestamp").alias("ended_ms"), F.count(F.lit(1)).alias("alerts"),
+                 F.max_by("rate", F.struct(F.abs("rate"), "rate")).alias("peak_rate")))
+
+
+def market_wide_alerts(alerts: DataFrame, reach_ms: int = QUIET_MS, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Each alert with ``peers``: how many other markets alerted likewise within ``reach_ms`` of it.
+
+    Likewise means the same kind and direction. A market's alerts cover spans
+    of time, ``reach_ms`` around each of them. The number of markets around an
+    alert is the number of spans that have begun by then and not ended, a
+    running sum over time, so no pairs of alerts are formed. The sum restarts in
+    every time bucket from what the buckets before it add up to.
     """
-    key = ["code", "alert_type"]
-    bucketed = distinct_alerts(alerts).withColumn("_bucket", F.floor(F.col("raw_timestamp") / bucket_ms))
-    order = Window.partitionBy(*key, "_bucket").orderBy("raw_timestamp")
-    gap = F.try_subtract("raw_timestamp", F.lag("raw_timestamp").over(order))
-    peak = F.max_by("rate", F.struct(F.abs("rate"), "rate"))
-    groups = (bucketed.withColumn("_new", (gap.isNull() | (gap > quiet_ms)).cast("long"))
-              .withColumn("_group", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .groupBy(*key, "_bucket", "_group")
-              .agg(F.min("raw_timestamp").alias("started_ms"), F.max("raw_timestamp").alias("ended_ms"),
-                   F.count(F.lit(1)).alias("alerts"), peak.alias("rate")))
-    buckets = Window.partitionBy(*key).orderBy("_bucket")
-    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
-    goes_on = F.coalesce(F.try_subtract("_first", F.lag("_end").over(buckets)) <= quiet_ms, F.lit(False))
-    # The start of the group that is open at a bucket's end, unless that group came in from before.
-    opened = F.when(~F.col("_goes_on") | (F.col("_groups") > 1), F.col("_last"))
-    borders = (groups.groupBy(*key, "_bucket")
-               .agg(F.min("started_ms").alias("_first"), F.max("started_ms").alias("_last"),
-                    F.max("ended_ms").alias("_end"), F.count(F.lit(1)).alias("_groups"))
-               .withColumn("_goes_on", goes_on)
-               .withColumn("_since", F.when(F.col("_goes_on"), F.last(opened, ignorenulls=True).over(earlier)))
-               .select(*key, "_bucket", "_since"))
-    start = F.when(F.col("_group") == 1, F.coalesce("_since", "started_ms")).otherwise(F.col("started_ms"))
-    return (groups.join(borders, [*key, "_bucket"]).withColumn("_start", start)
-            .groupBy(*key, "_start")
-            .agg(F.min("started_ms").alias("started_ms"), F.max("ended_ms").alias("ended_ms"),
-                 F.sum("alerts").alias("alerts"), peak.alias("peak_rate"))
-            .drop("_start"))
+    alerts = distinct_alerts(alerts).withColumn("_way", F.signum("rate"))
+    kind = ["alert_type", "_way"]
+    spans = (with_group_start(alerts, ["code", *kind], "raw_timestamp", 2 * reach_ms, bucket_ms, "_start")
+             .groupBy("code", *kind, "_start").agg(F.max("raw_timestamp").alias("_end")))
+    edges = spans.select(*kind, F.inline(F.array(
+        F.struct(F.try_subtract("_start", F.lit(reach_ms)).alias("_at"), F.lit(1).alias("_step")),
+        F.struct(F.try_add("_end", F.lit(reach_ms + 1)).alias("_at"), F.lit(-1).alias("_step")))))
+    rows = (edges.unionByName(alerts.withColumn("_at", F.col("raw_timestamp")), allowMissingColumns=True)
+            .withColumn("_bucket", F.floor(F.col("_at") / bucket_ms)))
+    before = Window.partitionBy(*kind).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (rows.groupBy(*kind, "_bucket").agg(F.coalesce(F.sum("_step"), F.lit(0)).alias("_sum"))
+               .withColumn("_open", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum"))
+    # Frames by value: edges at an alert's own moment count.
+    upto = Window.partitionBy(*kind, "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("_inside", F.coalesce(F.sum("_step").over(upto), F.lit(0))).filter("code is not null")
+            .join(carried, [*kind, "_bucket"])
+            .select(*IDENTITY, "rate", (F.col("_open") + F.col("_inside") - 1).alias("peers")))

@@ -37,6 +37,7 @@ from tickwatch.sources.topics import (
     bounded_latency_producer_options,
     read_topic,
     to_records,
+    write_alerts,
     write_topic_folder,
 )
 
@@ -162,6 +163,25 @@ def alert_outcomes(spark: SparkSession, folder: str, horizons_min: tuple[int, ..
     return outcomes.alert_outcomes(detect.detect_alerts(ticks), ticks, horizons_min)
 
 
+def delivery_fault_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that were missed, false or repeated because ticks arrived twice or out of order."""
+    ticks = stored_ticks(spark, folder)
+    once = ticks.dropDuplicates(repair.TICK_IDENTITY)
+    traded = number_sorted(once, ["code"], ["raw_timestamp", "trade_price", "trade_volume"], out="seq")
+    return compare.delivery_fault_alerts(detect.detect_alerts(ticks), detect.detect_alerts(traded))
+
+
+# Thresholds to try: the modified z-score, the volume ratio and the percent of a price move.
+BACKTEST_SETTINGS = ((3.5, 5.0, 1.0), (5.0, 10.0, 1.5), (5.0, 20.0, 2.5), (10.0, 20.0, 5.0))
+
+
+def backtest_thresholds(spark: SparkSession, folder: str, quiet_s: float = 60,
+                        settings: tuple[tuple[float, float, float], ...] = BACKTEST_SETTINGS) -> DataFrame:
+    """How many alerts and incidents each setting (see ``BACKTEST_SETTINGS``) would have given per market."""
+    configs = [DetectorConfig(z_threshold=z, volume_ratio=ratio, price_threshold_pct=pct) for z, ratio, pct in settings]
+    return detect.backtest(stored_ticks(spark, folder), configs, round(quiet_s * 1000))
+
+
 def minute_candles(spark: SparkSession, folder: str) -> DataFrame:
     return candles.minute_candles(decode.frames_to_ticks(read_table(spark, folder, "ticker_frames")))
 
@@ -326,6 +346,10 @@ def alert_incidents(spark: SparkSession, folder: str, quiet_s: float = 60) -> Da
     return incidents.alert_incidents(decode_alert_records(spark, folder), round(quiet_s * 1000))
 
 
+def market_wide_alerts(spark: SparkSession, folder: str, reach_s: float = 60) -> DataFrame:
+    return incidents.market_wide_alerts(decode_alert_records(spark, folder), round(reach_s * 1000))
+
+
 def render_notifications(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
     rendered = notify.render_notifications(decode_alert_records(spark, folder), zone)
     return rendered.select("topic", "partition", "offset", "text", "username", "icon_emoji", "payload")
@@ -341,12 +365,7 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     the others stay there and can be sent later.
     """
     out = out or fresh_path(spark, "detect-notify")
-    alerts = detect.detect_alerts(stored_ticks(spark, folder))
-    records = publish.encode_alert_records(alerts)
-    shaped = to_records(records, "alerts", F.col("key"), F.col("value"), F.lit(None))
-    shaped = shaped.withColumn("partition", F.pmod(F.hash("key"), F.lit(4)))
-    shaped = assign_offsets(shaped, ["seq", "alert_type"], offset_bucket(F.col("seq")))
-    write_topic_folder(shaped, f"{out}/alerts")
+    write_alerts(detect.detect_alerts(stored_ticks(spark, folder)), f"{out}/alerts")
     published = decode.decode_alert_records(read_topic(spark, f"{out}/alerts"), {"alerts": "published"}, with_seq=True)
     rendered = notify.render_notifications(published).select(
         "topic", "partition", "offset", "code", "seq", "alert_type", "text", "username", "icon_emoji", "payload")

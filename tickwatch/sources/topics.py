@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwatch.operators.sequence import number_rows
+from tickwatch.operators.publish import encode_alert_records
+from tickwatch.operators.sequence import number_rows, offset_bucket
 from tickwatch.schemas import ENVELOPE
 
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
@@ -123,3 +124,10 @@ def write_topic_folder(records: DataFrame, path: str) -> None:
         .repartitionByRange("topic", "partition", "offset")
         .sortWithinPartitions("topic", "partition", "offset")
         .write.mode("append").parquet(path))
+
+
+def write_alerts(alerts: DataFrame, path: str, partitions: int = 4) -> None:
+    """Publish alerts of a batch job to a topic folder, keyed by market and in order of their ticks."""
+    records = to_records(encode_alert_records(alerts), "alerts", F.col("key"), F.col("value"),
+                         F.pmod(F.hash("key"), F.lit(partitions)))
+    write_topic_folder(assign_offsets(records, ["seq", "alert_type"], offset_bucket(F.col("seq"))), path)

@@ -106,6 +106,10 @@ class AlertProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.state = handle.getValueState("buffers", STATE_SCHEMA)
 
+    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
+        row = initialState.iloc[0]
+        self.state.update((*[[float(x) for x in row[name]] for name in STATE_SCHEMA.names[:3]], int(row["last_seq"])))
+
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         last, current = None, ([], [], [])
         if self.state.exists():
@@ -184,15 +188,17 @@ def use_rocksdb(spark) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def detect_stream(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+def detect_stream(ticks: DataFrame, cfg: DetectorConfig = DEFAULT, initial: DataFrame | None = None) -> DataFrame:
     """Streaming alerts from a stream of valid ticks (code, partition, seq, price, volume, raw_timestamp, timestamp).
 
     Output: code, seq, alert_type, rate, trade_price, trade_volume,
     raw_timestamp, ts_s (epoch seconds of the tick's timestamp), partition.
     A market's ticks must arrive in seq order across micro-batches; a tick
-    older than one already scored stops the query with an error.
+    older than one already scored stops the query with an error. ``initial``
+    has the buffers (``STATE_SCHEMA``) that markets begin with, one row per
+    code; only a stream without a checkpoint reads it.
     """
-    return _per_market(ticks, AlertProcessor(cfg), OUTPUT_SCHEMA)
+    return _per_market(ticks, AlertProcessor(cfg), OUTPUT_SCHEMA, initial)
 
 
 def price_stream(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
@@ -204,11 +210,13 @@ def price_stream(ticks: DataFrame, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     return _per_market(ticks, PriceProcessor(cfg), PRICE_OUTPUT)
 
 
-def _per_market(ticks: DataFrame, processor: StatefulProcessor, output: StructType) -> DataFrame:
+def _per_market(ticks: DataFrame, processor: StatefulProcessor, output: StructType,
+                initial: DataFrame | None = None) -> DataFrame:
     spark = ticks.sparkSession
     ship_library(spark)
     use_rocksdb(spark)
     slim = ticks.select("code", "partition", "seq", "trade_price", "trade_volume", "raw_timestamp",
                         F.unix_seconds("timestamp").alias("ts_s"))
     return slim.groupBy("code").transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode="None")
+        statefulProcessor=processor, outputStructType=output, outputMode="Append", timeMode="None",
+        initialState=initial.groupBy("code") if initial is not None else None)

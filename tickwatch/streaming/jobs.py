@@ -24,15 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwatch.config import DEFAULT, DetectorConfig
 from tickwatch.functions.time import event_time
-from tickwatch.operators import decode, notify, publish
-from tickwatch.operators.lookup import partition_routing
+from tickwatch.operators import decode, detect, notify, publish
+from tickwatch.operators.lookup import lookup_join, partition_routing
 from tickwatch.session import fresh_path, ship_library
 from tickwatch.sources import archive
 from tickwatch.sources.files import move, path_exists
 from tickwatch.sources.frames import PART, number_lines, read_landed_frames_stream
 from tickwatch.sources.tables import read_table
 from tickwatch.sources.tables import table_stream_path as table_path
-from tickwatch.sources.topics import read_topic, read_topic_stream
+from tickwatch.sources.topics import read_topic, read_topic_stream, write_alerts
 from tickwatch.streaming.detect import detect_stream, price_stream
 
 BATCH = "batch_id"
@@ -130,9 +130,12 @@ def alert_records(alerts: DataFrame, ts_format: str) -> DataFrame:
 def start_detect_to_alert_topic(records: DataFrame, out: str, checkpoint: str,
                                 cfg: DetectorConfig = DEFAULT, ts_format: str = "iso",
                                 trigger: dict | None = None,
-                                kafka: dict[str, str] | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                                kafka: dict[str, str] | None = None,
+                                initial: DataFrame | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Score tick records continuously and publish alerts to ``out/alerts`` (a topic folder).
 
+    ``initial`` is the state to begin with, see :func:`detect_stream`.
+
     With ``kafka``, the options of Spark's Kafka sink, alerts go to the broker's ``alerts`` topic instead.
     Invalid records go to ``out/quarantine`` and never reach the detector.
     Returns the detector query and the quarantine query.
@@ -141,7 +144,7 @@ def start_detect_to_alert_topic(records: DataFrame, out: str, checkpoint: str,
     classified = decode.classify_tick_records(records)
     q_rej = start_quarantine(classified, out, checkpoint, trig)
     ticks = classified.filter(F.col("reason").isNull()).select(*decode.TICK_OUT)
-    alerts = detect_stream(ticks, cfg).withColumn("timestamp", event_time(F.col("ts_s")))
+    alerts = detect_stream(ticks, cfg, initial).withColumn("timestamp", event_time(F.col("ts_s")))
     encoded = alert_records(alerts, ts_format)
     if kafka:
         sink = encoded.select("key", "value", "topic").writeStream.format("kafka").options(**kafka)
@@ -179,6 +182,51 @@ def stream_detect_to_alert_topic_job(spark: SparkSession, folder: str,
     return read_published_alerts(spark, f"{out}/alerts")
 
 
+def _kept(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``; a first run, or one after a run that broke off, makes and writes it."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def backfill_then_stream(spark: SparkSession, folder: str, handover: dict[int, int] | None = None,
+                         max_files_per_trigger: int | None = None, out: str | None = None) -> DataFrame:
+    """Score the stored history in one batch, then go on with the stream from the state it left.
+
+    ``handover`` gives the last offset of history for each partition, by default
+    half of its highest one; a partition that is not in it has no history. The
+    choice, the history's ticks and the state are written to ``out`` once, so a
+    later call goes on with the stream from its checkpoint. ``phase`` says which
+    part raised an alert.
+    """
+    out = out or fresh_path(spark, "backfill")
+    topic = read_topic(spark, f"{folder.rstrip('/')}/tick_topic.parquet")
+
+    def last_offsets() -> DataFrame:
+        if handover is not None:
+            return spark.createDataFrame(list(handover.items()), "partition int, history_end long")
+        return topic.groupBy("partition").agg(F.floor(F.max("offset") / 2).alias("history_end"))
+
+    ends = _kept(spark, f"{out}/handover", last_offsets)
+    end = F.coalesce("history_end", F.lit(-1))
+    ticks = _kept(spark, f"{out}/history", lambda: lookup_join(decode.decode_tick_records(topic), ends, "partition")
+                  .filter(F.col("seq") <= end).drop("history_end"))
+    if not path_exists(spark, f"{out}/history-alerts/_SUCCESS"):
+        # Written as a whole under another name first: appending after a run that broke off would repeat alerts.
+        written = fresh_path(spark, "history-alerts")
+        write_alerts(detect.detect_alerts(ticks), written)
+        move(spark, written, f"{out}/history-alerts")
+    state = _kept(spark, f"{out}/state", lambda: detect.detector_state(ticks).join(
+        ticks.groupBy("code").agg(F.max("seq").alias("last_seq")), "code"))
+    records = read_topic_stream(spark, table_path(folder, "tick_topic"), max_files_per_trigger)
+    later = lookup_join(records, ends, "partition").filter(F.col("offset") > end).drop("history_end")
+    for q in start_detect_to_alert_topic(later, out, f"{out}/_checkpoint", initial=state):
+        run_to_end(q)
+    parts = [read_published_alerts(spark, f"{out}/{path}").withColumn("phase", F.lit(phase))
+             for path, phase in (("history-alerts", "history"), ("alerts", "stream"))]
+    return parts[0].unionByName(parts[1])
+
+
 # ---- delivery counts --------------------------------------------------------------
 
 TOPIC_TABLES = ("raw_topic", "tick_topic", "alert_topic")
