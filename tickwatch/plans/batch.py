@@ -29,7 +29,7 @@ from tickwatch.operators import (
 from tickwatch.operators.detect import Ordering
 from tickwatch.operators.sequence import DEFAULT_OFFSET_BUCKET, number_sorted, offset_bucket
 from tickwatch.session import fresh_path, stage
-from tickwatch.sources import archive
+from tickwatch.sources import archive, history
 from tickwatch.sources.files import path_exists
 from tickwatch.sources.tables import read_table
 from tickwatch.sources.topics import (
@@ -375,6 +375,15 @@ def detect_and_notify(spark: SparkSession, folder: str, sender: notify.Sender |
     return rendered.drop("topic", "partition", "offset", "payload")
 
 
+def update_trade_history(spark: SparkSession, folder: str, updates: int = 2, out: str | None = None) -> DataFrame:
+    """Landed files taken into a table of trades by several updates, each with its share of the files."""
+    out = out or fresh_path(spark, "trade-history")
+    frames = read_table(spark, folder, "ticker_frames")
+    for n in range(updates):
+        history.update_history(frames.filter(F.pmod(F.hash("landed_file"), F.lit(updates)) <= n), out)
+    return history.read_history(spark, out)
+
+
 def archive_by_event_day(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Raw records archived as JSON-lines text, one folder per UTC day of the record."""
     out = out or fresh_path(spark, "archive")
