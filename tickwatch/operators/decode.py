@@ -21,10 +21,13 @@ FRAME_TICK_OUT = ["landed_file", "line_no", "code", "trade_price", "trade_volume
 
 # ---- compact tick records -------------------------------------------------
 
-def classify_tick_records(records: DataFrame) -> DataFrame:
-    """Tick records with typed fields, ``seq`` = offset and ``reason`` (null when valid)."""
+def classify_tick_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Tick records with typed fields, ``seq`` = offset and ``reason`` (null when valid).
+
+    ``keep`` names further columns of the records to keep.
+    """
     text = J.utf8(F.col("value"))
-    return (J.with_parsed(records, text, J.TICK_FIELDS, ["partition", "offset"])
+    return (J.with_parsed(records, text, J.TICK_FIELDS, ["partition", "offset", *keep])
             .select("partition", "offset", F.col("_text").alias("value"),
                     J.reject_reason(list(J.TICK_FIELDS)).alias("reason"),
                     F.col("offset").alias("seq"),
@@ -32,7 +35,7 @@ def classify_tick_records(records: DataFrame) -> DataFrame:
                     F.col("_j.trade_price").alias("trade_price"),
                     F.col("_j.trade_volume").alias("trade_volume"),
                     F.col("_j.raw_timestamp").alias("raw_timestamp"),
-                    event_time(F.col("_j.timestamp")).alias("timestamp")))
+                    event_time(F.col("_j.timestamp")).alias("timestamp"), *keep))
 
 
 def decode_tick_records(records: DataFrame) -> DataFrame:
