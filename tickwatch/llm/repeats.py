@@ -32,7 +32,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwatch.llm.rows import map_texts
+from tickwatch.llm.rows import dealt_anew, map_texts
 from tickwatch.session import stage
 
 BASE = 0x9E3779B97F4A7C15 | 1
@@ -236,6 +236,21 @@ def whole_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (anchor, text_key, start, stop, part) sorted by the first three, with each stretch of a text once.
+
+    The copies of a common text are dealt over many tasks, and each of them sends the text's stretches.
+    """
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            place = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            before = np.c_[place[:, :1] + 1 if last is None else last, place[:, :-1]]
+            has_text = pc.fill_null(pc.greater(pc.binary_length(batch.column(4)), 0), False)
+            last = place[:, -1:]
+            yield batch.filter(pc.invert(pc.and_(has_text, pa.array((place == before).all(axis=0)))))
+
+
 def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repeats: Callable,
                    window: int, gram: int) -> DataFrame:
     """(text_key, spans): what repeated windows cover in each text that has any.
@@ -249,8 +264,8 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
     columns = ["anchor", "text_key", "start", "stop", "whole", "send", "common"]
     marked = stage(_mark_shared(listed.filter("not known")).select(*columns)
                    .union(listed.filter("known").selectExpr(*columns[:4], "true", "false", "false")), "shared-stretches")
-    wanted = (marked.filter("send").groupBy(F.col("text_key").alias("key"))
-              .agg(F.collect_set(F.struct("anchor", "start", "stop", "common")).alias("wanted")))
+    wanted = dealt_anew(marked.filter("send").groupBy(F.col("text_key").alias("key"))
+                        .agg(F.collect_set(F.struct("anchor", "start", "stop", "common")).alias("wanted")), "key")
 
     def send(batches):
         from tickwatch.llm.repeats import SHARD_UNITS, window_rows
@@ -288,9 +303,9 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
                      "anchor bigint, text_key bigint, start int, stop int, part binary")
 
     def compare(batches):
-        from tickwatch.llm.repeats import equal_windows, whole_anchors
+        from tickwatch.llm.repeats import equal_windows, whole_anchors, without_copies
 
-        for shard in whole_anchors(batches):
+        for shard in whole_anchors(without_copies(batches)):
             has_text = pc.fill_null(pc.greater(pc.binary_length(shard["part"]), 0), False)
             windows, shard = shard.filter(pc.invert(has_text)), shard.filter(has_text)
             if windows.num_rows:
@@ -303,10 +318,10 @@ def repeated_spans(docs: DataFrame, to_units: Callable, cut: Callable, find_repe
                     [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))],
                     ["text_key", "start", "stop"])
 
-    partly = map_texts(sent.repartition("anchor").sortWithinPartitions("anchor"), compare,
+    partly = map_texts(sent.repartition("anchor").sortWithinPartitions("anchor", "text_key", "start"), compare,
                        "text_key bigint, start int, stop int")
-    return (marked.filter("whole").select("text_key", "start", "stop").union(partly)
-            .groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    return dealt_anew(marked.filter("whole").select("text_key", "start", "stop").union(partly)
+                      .groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "text_key")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
