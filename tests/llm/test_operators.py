@@ -61,35 +61,6 @@ def test_repeated_strings(documents, surroundings):
     assert by_row(got, "doc_id", "n_bytes", "n_removed") == want
 
 
-@pytest.mark.parametrize("remove", [phrases.remove_repeated_passages, substrings.remove_repeated_strings])
-def test_copies_of_one_text_are_divided_over_tasks(spark, documents, remove):
-    """A common text that also shares a passage with others; its copies must not all meet in one task."""
-    rng = random.Random(4)
-    words = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]
-    common, shared = words(3_000), words(60)
-    rows = [(i, " ".join(common[:1_500] + shared + common[1_500:])) for i in range(120)]
-    rows += [(i, " ".join(words(50) + (shared if i < 140 else []) + words(50))) for i in range(120, 300)]
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "300k",
-                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        result = remove(documents(rows).repartition(12)).selectExpr("row.doc_id", "kept", "n_removed")
-        got = {r.doc_id: r for r in result.collect()}
-        final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-    assert final.count("SortMergeJoin(skew=true)") == 2
-    assert len(got) == 300 and not any(got[i].kept for i in range(120))
-    passage = len(shared) if remove is phrases.remove_repeated_passages else len(" ".join(shared)) + 2
-    # A few bytes beside the passage may be equal by chance.
-    assert all(passage <= got[i].n_removed < passage + 10 for i in range(120, 140))
-    assert not any(got[i].n_removed for i in range(140, 300))
-
-
 def test_induced_sorting_with_queues_on_disk():
     rng = random.Random(3)
     for _ in range(300):

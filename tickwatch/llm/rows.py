@@ -40,16 +40,6 @@ def map_texts(df: DataFrame, function, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def dealt_anew(grouped: DataFrame, key: str) -> DataFrame:
-    """A table grouped by the whole number ``key``, for a join with rows of which very many may have one key.
-
-    Spark divides the rows of such a key over tasks, but only if both sides of
-    the join are shuffled for it. A grouped table is not, as it already lies by
-    its key; computing the key again hides that.
-    """
-    return grouped.withColumn(key, F.bitwise_not(F.bitwise_not(key)))
-
-
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, even if ``body`` uses it inside lambdas."""
     return F.transform(F.array(value), body)[0]
