@@ -210,6 +210,17 @@ def test_fingerprints_of_long_texts_see_small_differences(documents):
     assert 0 < near[0] < 0.05 and 0.95 < near[2] < 1
 
 
+def test_fingerprints_have_every_anchor(documents):
+    """Two phrases in five are anchors, and likeness counts all of them."""
+    rng = random.Random(21)
+    long = [f"w{rng.randint(0, 10**9)}" for _ in range(5_000)]
+    other = long[:2_000] + [f"v{i}" for i in range(40)] + long[2_040:]
+    first, second = sorted(syncmers.compare_with_edits(documents([(0, " ".join(long)), (1, " ".join(other))])).collect())
+    a, b = ({r.fingerprint[i:i + 8] for i in range(0, len(r.fingerprint), 16)} for r in (first, second))
+    assert 0.37 * len(long) < len(a) < 0.43 * len(long)
+    assert first.near_next == second.near_next == pytest.approx(len(a & b) / len(a | b), abs=1e-12)
+
+
 def test_likeness_of_all_anchors_equals_a_count(spark, documents):
     """With every anchor kept, likeness is the share of common phrases that are no more than 50 words off."""
     rng = random.Random(14)

@@ -3,11 +3,9 @@
 A phrase of five words is an anchor when the smallest of its words' hashes is
 that of its first or last word. Whether a phrase is one depends on the phrase
 alone, so an edit elsewhere in the text changes no anchor, unlike choices
-that compare a phrase with its neighbours. A fingerprint lists the anchors
-with the smallest hashes and where each first stands: a fixed share of all
-anchors, so that a long text keeps anchors in each of its passages, and at
-least 64. Two fingerprints are compared by the anchors they share at positions
-that agree.
+that compare a phrase with its neighbours. A fingerprint lists all anchors of
+a text and where each first stands. Two fingerprints are compared by the
+anchors they share at positions that agree, each of which is counted.
 """
 
 from __future__ import annotations
@@ -20,9 +18,8 @@ from tickwatch.session import stage
 from tickwatch.sources.tables import read_table
 
 PHRASE_WORDS = 5
-# Anchors that a fingerprint keeps at least, and the share (one in so many) that it keeps of a long text's.
+# Anchors that a shortened fingerprint keeps at least.
 ANCHORS = 64
-KEPT_SHARE = 8
 # How many words shared anchors may be off their usual distance.
 SLACK = 50
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -35,10 +32,11 @@ def smallest(hashes: Column, bits: int, share: int) -> Column:
     return F.filter(hashes, lambda h, i: (i < ANCHORS) | (h < F.lit((1 << bits) // share)))
 
 
-def anchors(text: Column, share: int = KEPT_SHARE) -> Column:
+def anchors(text: Column, share: int = 1) -> Column:
     """The text's fingerprint as an array of numbers: an anchor's 32-bit hash, then its 31-bit position.
 
-    Of more than ``ANCHORS`` anchors one in ``share`` is kept; 1 keeps them all.
+    It has every anchor. Callers that store very many fingerprints can shorten them: with a ``share`` above 1, one in
+    so many of the anchors beyond ``ANCHORS`` is kept, and likeness becomes an estimate.
 
     Words are runs of anything but ASCII white space. Marks before the first
     word make phrases of texts with fewer than five words.
@@ -64,11 +62,11 @@ def as_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda a: F.lpad(F.lower(F.hex(a)), 16, "0")), "")
 
 
-def likeness(a: Column, b: Column, share: int = KEPT_SHARE) -> Column:
-    """Estimated share of anchors that two texts have in common at agreeing positions, from 0 to 1.
+def likeness(a: Column, b: Column, share: int = 1) -> Column:
+    """Share of anchors that two texts have in common at agreeing positions, from 0 to 1.
 
-    Of the smallest anchors of both texts together, those count that both
-    have, at a distance close to the median distance of all shared ones. Both
+    Of the anchors of both texts together, those count that both have, at a
+    distance close to the median distance of all shared ones. Both
     fingerprints are sorted into one list, where shared anchors are neighbours,
     so the work grows with their length and no faster.
     """
@@ -94,14 +92,12 @@ def likeness(a: Column, b: Column, share: int = KEPT_SHARE) -> Column:
 
 
 def following(docs: DataFrame) -> DataFrame:
-    """(doc_id, next_id, half): each distinct id with the next larger one, the last with the first.
+    """(doc_id, next_id): each distinct id with the next larger one, the last with the first.
 
-    ``half`` is half the characters of the id's longest text. Ids are sorted
-    in ranges and written, so that only one row per range is compared with
-    the other ranges.
+    Ids are sorted in ranges and written, so that only one row per range is
+    compared with the other ranges.
     """
-    ids = (docs.filter("doc_id is not null").groupBy("doc_id")
-           .agg(F.max(F.floor(F.coalesce(F.length("text"), F.lit(0)) / 2)).cast("int").alias("half")))
+    ids = docs.filter("doc_id is not null").select("doc_id").distinct()
     ids = stage(ids.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "document-order")
     firsts = ids.groupBy("part").agg(F.min("doc_id").alias("first_id"))
     by_part = Window.orderBy("part")
@@ -111,10 +107,10 @@ def following(docs: DataFrame) -> DataFrame:
         .alias("next_first"))
     inside = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
     return (ids.withColumn("inside", inside).join(firsts, "part")
-            .select("doc_id", F.coalesce("inside", "next_first").alias("next_id"), "half"))
+            .select("doc_id", F.coalesce("inside", "next_first").alias("next_id")))
 
 
-def compare_with_edits(docs: DataFrame, share: int = KEPT_SHARE) -> DataFrame:
+def compare_with_edits(docs: DataFrame, share: int = 1) -> DataFrame:
     """Fingerprints of texts and of edited texts, and how alike they are.
 
     The edited text has its last half replaced by as much of the start of the
@@ -129,27 +125,29 @@ def compare_with_edits(docs: DataFrame, share: int = KEPT_SHARE) -> DataFrame:
     table gives none. ``share`` is that of :func:`anchors`.
     """
     own = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Spark computes and shuffles the fingerprints once for both joins below, as long as these use the same columns
-    # and neither filters the key: it is never null.
-    key = F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key")
-    marked = (own.select("doc_id", key, F.explode(F.array(F.struct("text", anchors(F.col("text"), share).alias("marks")))).alias("t"))
-              .select("doc_id", "key", "t.text", "t.marks").repartition("key"))
+    # Spark shuffles the texts once for both joins below, as long as these use the same columns and neither filters the
+    # key: it is never null. Fingerprints can be as long as their texts, so they are made where they are compared.
+    keyed = own.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("key"), "text").repartition("key")
     first = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("text"), "doc_id"))
-    order = following(own).select(F.col("doc_id").alias("before_id"), "next_id", "half")
-    after = (marked.withColumn("place", first).filter("place = 1")
-             .join(order, F.col("key") == F.col("next_id"))
-             .select("before_id", F.expr("left(text, half)").alias("next_text"), F.col("marks").alias("next_marks")))
+    order = following(own).select(F.col("doc_id").alias("before_id"), "next_id")
+    after = (keyed.withColumn("place", first).filter("place = 1")
+             .join(order, F.col("key") == F.col("next_id")).select("before_id", F.col("text").alias("next_text")))
     half = "cast(floor(length(text) / 2) as int)"
     edited = F.expr(f"concat(left(text, length(text) - {half}), left(coalesce(next_text, ''), {half}))")
-    both = (marked.join(after, F.col("key") == F.col("before_id"), "left")
-            .select("doc_id", F.length("text").alias("n_chars"), "marks", "next_marks", edited.alias("edited"))
-            .withColumn("e", F.explode(F.array(F.struct(
-                F.sha2(F.col("edited").cast("binary"), 256).alias("sha"), anchors(F.col("edited"), share).alias("marks"))))))
+    # Exploding one struct keeps Spark from computing its fields again for each use.
+    once = lambda **fields: F.explode(F.array(F.struct(*[c.alias(name) for name, c in fields.items()])))
+    marks = lambda name: anchors(F.col(name), share)
+    both = (keyed.join(after, F.col("key") == F.col("before_id"), "left")
+            .select("doc_id", "text", "next_text", once(text=edited).alias("edited"))
+            .select("doc_id", "text", "next_text", F.col("edited.text").alias("edited"))
+            .select("doc_id", F.length("text").cast("long").alias("n_chars"),
+                    F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), F.col("next_text").isNull().alias("alone"),
+                    once(own=marks("text"), edited=marks("edited"), next=marks("next_text")).alias("marks")))
     return both.select(
-        "doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.col("e.sha").alias("edited_sha256"),
-        as_text(F.col("marks")).alias("fingerprint"), as_text(F.col("e.marks")).alias("edited_fingerprint"),
-        likeness(F.col("marks"), F.col("e.marks"), share).alias("near_edited"),
-        F.coalesce(likeness(F.col("marks"), F.col("next_marks"), share), F.lit(0.0)).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256",
+        as_text(F.col("marks.own")).alias("fingerprint"), as_text(F.col("marks.edited")).alias("edited_fingerprint"),
+        likeness(F.col("marks.own"), F.col("marks.edited"), share).alias("near_edited"),
+        F.when(F.col("alone"), 0.0).otherwise(likeness(F.col("marks.own"), F.col("marks.next"), share)).alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
