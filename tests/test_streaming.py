@@ -206,6 +206,16 @@ def test_history_and_stream_together_equal_batch(spark, sf001, batch_alerts, sha
     assert phases == {None: {"history", "stream"}, 0.0: {"stream"}, 0.8: {"history", "stream"}, 1.0: {"history"}}[share]
 
 
+def test_history_is_scored_once(spark, sf0001, monkeypatch):
+    """The state comes from the history's alerts, not from a second pass of the windows."""
+    from tickwatch.operators import detect
+
+    passes, score = [], detect.score_ticks
+    monkeypatch.setattr(detect, "score_ticks", lambda *args, **kw: passes.append(1) or score(*args, **kw))
+    jobs.backfill_then_stream(spark, sf0001)
+    assert len(passes) == 1
+
+
 def test_topics_are_restored_from_archived_files(spark, sf0001):
     """The job stops after some files and is called again; two bad values, made up for the test, are set aside."""
     import glob

@@ -23,7 +23,6 @@ keeps all three buffers per market across micro-batches.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -50,19 +49,8 @@ def modified_z(v: float, med: float, mad: float, scale: float) -> float:
     return 0.0 if mad == 0 else scale * (v - med) / mad
 
 
-def sequential_mean(values: Iterable[float]) -> float:
-    """Mean summed oldest first, as Spark's windowed avg does."""
-    total = 0.0
-    n = 0
-    for x in values:
-        total += x
-        n += 1
-    return total / n
-
-
 ALERTS = "alerts"
 BASELINE = "baseline"
-FINAL_STATE = "state"
 
 
 def cluster_kernel(cfg: DetectorConfig, mode: str):
@@ -105,19 +93,13 @@ def cluster_kernel(cfg: DetectorConfig, mode: str):
                 "code": hit["code"], "seq": hit["seq"], "rate": zs[alerts],
                 "trade_price": hit["trade_price"], "trade_volume": hit["trade_volume"],
                 "raw_timestamp": hit["raw_timestamp"], "ts_s": hit["ts_s"]}), buf
-        if mode == BASELINE:
-            full = counts == n_win
-            zpass = full & (np.abs(np.nan_to_num(zs, nan=0.0)) >= thr)
-            return pd.DataFrame({
-                "code": pdf["code"], "seq": pdf["seq"], "b_count": counts,
-                "b_median": meds, "b_mad": mads, "z": np.where(full, zs, np.nan),
-                "mean_h": pdf["mean_h"], "z_pass": zpass, "ratio_pass": cands,
-                "volume_alert": alerts}), buf
-        last = pdf.iloc[-1]
-        if int(last["tick_no"]) != int(last["group_rows"]):
-            return pd.DataFrame({"code": pd.Series([], dtype=object),
-                                 "volume_baseline": pd.Series([], dtype=object)}), buf
-        return pd.DataFrame({"code": [last["code"]], "volume_baseline": [list(buf)]}), buf
+        full = counts == n_win
+        zpass = full & (np.abs(np.nan_to_num(zs, nan=0.0)) >= thr)
+        return pd.DataFrame({
+            "code": pdf["code"], "seq": pdf["seq"], "b_count": counts,
+            "b_median": meds, "b_mad": mads, "z": np.where(full, zs, np.nan),
+            "mean_h": pdf["mean_h"], "z_pass": zpass, "ratio_pass": cands,
+            "volume_alert": alerts}), buf
 
     return run
 
@@ -172,7 +154,6 @@ ALERT_KERNEL_SCHEMA = ("code string, seq long, rate double, trade_price double,
 BASELINE_KERNEL_SCHEMA = ("code string, seq long, b_count int, b_median double, b_mad double, "
                           "z double, mean_h double, z_pass boolean, ratio_pass boolean, "
                           "volume_alert boolean")
-STATE_KERNEL_SCHEMA = "code string, volume_baseline array<double>"
 
 
 def advance_state(state: tuple[list[float], list[float], list[float]],
@@ -184,33 +165,41 @@ def advance_state(state: tuple[list[float], list[float], list[float]],
     columns, sorted by seq. Alerts are dicts in output order: for one tick
     the volume alert comes before the price alert.
     """
-    n_win, scale = cfg.window, cfg.z_scale
-    prices = deque(state[0], maxlen=n_win)
-    history = deque(state[1], maxlen=n_win)
-    baseline = deque(state[2], maxlen=n_win)
-    out = []
-    for r in rows.itertuples(index=False):
-        p = float(r.trade_price)
-        v = float(r.trade_volume)
-        vol_alert = False
-        if len(baseline) == n_win and len(history) == n_win:
-            if v >= sequential_mean(history) * cfg.volume_ratio:
-                med, mad = median_mad(np.fromiter(baseline, dtype=float, count=n_win))
-                z = modified_z(v, med, mad, scale)
-                if abs(z) >= cfg.z_threshold:
-                    vol_alert = True
-                    out.append((r, "volume", z))
-        if len(prices) == n_win:
-            mean_p = sequential_mean(prices)
-            if mean_p != 0:
-                pct = (p - mean_p) / mean_p * 100.0
-                if abs(pct) >= cfg.price_threshold_pct:
-                    out.append((r, "price", pct))
-        if not vol_alert:
-            baseline.append(v)
-        history.append(v)
-        prices.append(p)
-    return out, (list(prices), list(history), list(baseline))
+    n_win = cfg.window
+    prices, history, baseline = (np.array(x, dtype=float) for x in state)
+    new_prices, vols = (rows[c].to_numpy(dtype=float) for c in ("trade_price", "trade_volume"))
+    moves = price_moves(prices, new_prices, n_win)
+    out = [(i, 1, "price", float(moves[i])) for i in np.flatnonzero(np.abs(moves) >= cfg.price_threshold_pct)]
+    # Only ticks that pass the ratio test need the baseline; the volumes between them join it as they are.
+    done = 0
+    for i in np.flatnonzero(vols >= trailing_means(history, vols, n_win) * cfg.volume_ratio):
+        baseline = np.concatenate([baseline, vols[done:i]])[-n_win:]
+        done = i
+        if len(baseline) == n_win:
+            z = modified_z(float(vols[i]), *median_mad(baseline), cfg.z_scale)
+            if abs(z) >= cfg.z_threshold:
+                out.append((i, 0, "volume", z))
+                done = i + 1
+    out.sort()
+    ticks = rows.iloc[[i for i, *_ in out]].itertuples(index=False)
+    buffers = ((prices, new_prices), (history, vols), (baseline, vols[done:]))
+    return ([(r, kind, rate) for r, (_, _, kind, rate) in zip(ticks, out)],
+            tuple(np.concatenate(b)[-n_win:].tolist() for b in buffers))
+
+
+def trailing_means(before: np.ndarray, values: np.ndarray, window: int) -> np.ndarray:
+    """The mean of the ``window`` values before each value; NaN where fewer precede.
+
+    ``before`` holds the latest earlier values, oldest first.
+    """
+    out = np.full(len(values), np.nan)
+    series = np.concatenate([before, values])
+    if len(values) and len(series) > window:
+        # A running sum adds oldest first, as the windows of the batch rule do.
+        means = np.cumsum(np.lib.stride_tricks.sliding_window_view(series[:-1], window), axis=1)[:, -1] / window
+        means = means[max(0, len(before) - window):]
+        out[len(values) - len(means):] = means
+    return out
 
 
 def price_moves(before: np.ndarray, prices: np.ndarray, window: int) -> np.ndarray:
@@ -219,16 +208,9 @@ def price_moves(before: np.ndarray, prices: np.ndarray, window: int) -> np.ndarr
     ``before`` holds the latest earlier prices, oldest first. NaN where fewer
     than ``window`` prices precede or their mean is 0.
     """
-    out = np.full(len(prices), np.nan)
-    series = np.concatenate([before, prices])
-    if len(series) > window:
-        # A running sum adds oldest first, as the windows of the batch rule do.
-        means = np.cumsum(np.lib.stride_tricks.sliding_window_view(series[:-1], window), axis=1)[:, -1] / window
-        means = means[max(0, len(before) - window):]
-        late = prices[len(prices) - len(means):]
-        known = means != 0
-        out[len(prices) - len(means):][known] = (late[known] - means[known]) / means[known] * 100.0
-    return out
+    means = trailing_means(before, prices, window)
+    means[means == 0] = np.nan
+    return (prices - means) / means * 100.0
 
 
 def per_partition(kernel, keys: tuple[str, ...] = ("code", "cluster")):

@@ -29,6 +29,7 @@ from tickwatch.functions import stats
 from tickwatch.functions.time import event_time
 from tickwatch.operators import baseline as K
 from tickwatch.operators.gaps import with_group_start
+from tickwatch.operators.lookup import lookup_join
 from tickwatch.operators.sequence import BUCKET, DEFAULT_OFFSET_BUCKET, MAIN, offset_bucket, trailing_frame
 from tickwatch.schemas import ALERT_COLUMNS
 from tickwatch.session import ship_library, stage
@@ -133,8 +134,7 @@ def run_clusters(tainted: DataFrame, cfg: DetectorConfig, mode: str) -> DataFram
 
 def score_clusters(clusters: DataFrame, cfg: DetectorConfig, mode: str) -> DataFrame:
     """The sequential step over rows that know the ``cluster`` they are in."""
-    schema = {K.ALERTS: K.ALERT_KERNEL_SCHEMA, K.BASELINE: K.BASELINE_KERNEL_SCHEMA,
-              K.FINAL_STATE: K.STATE_KERNEL_SCHEMA}[mode]
+    schema = {K.ALERTS: K.ALERT_KERNEL_SCHEMA, K.BASELINE: K.BASELINE_KERNEL_SCHEMA}[mode]
     ship_library(clusters.sparkSession)
     kernel = K.candidate_kernel(cfg) if mode == K.ALERTS else K.cluster_kernel(cfg, mode)
     # Clusters are independent: hash them over tasks, sort each task's rows
@@ -279,32 +279,39 @@ def clean_volume_baseline(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
 
 
 def detector_state(ticks: DataFrame, cfg: DetectorConfig = DEFAULT,
-                   ordering: Ordering = BY_OFFSET) -> DataFrame:
+                   ordering: Ordering = BY_OFFSET, alerts: DataFrame | None = None) -> DataFrame:
     """Per market, the three buffers after its last tick, oldest first.
 
-    The baseline after the last tick is the plain history unless the last
-    tick lies in a cluster; then the cluster step reports it. Last ticks and
-    cluster rows are staged together, so the windows run once.
+    The baseline has the last N volumes that raised no volume alert, so the
+    alerts tell which ticks it leaves out. ``alerts`` are those of
+    :func:`detect_alerts` over the same ticks, if they are known already.
     """
     n = cfg.window
-    scored = score_ticks(ticks, cfg, ordering, keep_lists=True)
-
-    def append(lst: str, x: str) -> Column:
-        both = F.concat(F.col(lst), F.array(F.col(x)))
-        return F.slice(both, F.greatest(F.size(both) - n + 1, F.lit(1)), n)
-
-    is_last = F.col("tick_no") == F.col("_group_rows")
-    rows = (scored
-            .filter(F.col("tainted") | is_last)
-            .withColumn("_last", is_last)
-            .withColumn("price", F.when(F.col("_last"), append("prev_prices", "trade_price")))
-            .withColumn("volume_history", F.when(F.col("_last"), append("prev_vols", "trade_volume")))
-            .withColumn("prev_vols", F.when(F.col("is_start"), F.col("prev_vols")))
-            .drop("prev_prices"))
-    staged = _materialize(rows)
-    last = staged.filter("_last").select("code", "tainted", "price", "volume_history")
-    cluster_state = run_clusters(staged.filter("tainted"), cfg, K.FINAL_STATE)
-    return (last.join(cluster_state, "code", "left")
-            .withColumn("volume_baseline", F.when(F.col("tainted"), F.col("volume_baseline"))
-                        .otherwise(F.col("volume_history")))
+    if alerts is None:
+        alerts = _materialize(volume_alerts(ticks, cfg, ordering))
+    key = ["code", "seq", "trade_volume"]
+    order = list(ordering.order)
+    rows = (ticks.select(*dict.fromkeys([*key, "trade_price", *order]))
+            .withColumn(BUCKET, ordering.bucket_col()))
+
+    def latest(df: DataFrame) -> DataFrame:
+        """The last N ticks of each market, picked in each bucket first so that a large market is divided."""
+        for by in (["code", BUCKET], ["code"]):
+            w = Window.partitionBy(*by).orderBy(*[F.desc(c) for c in order])
+            df = df.withColumn("_back", F.row_number().over(w)).filter(F.col("_back") <= n)
+        return df
+
+    def listed(column: str) -> Column:
+        return F.transform(F.sort_array(F.collect_list(F.struct((-F.col("_back")).alias("at"), F.col(column).alias("x")))),
+                           lambda s: s["x"])
+
+    alerted = alerts.filter("alert_type = 'volume'").groupBy(*key).agg(F.count(F.lit(1)).alias("_alerts"))
+    marked = lookup_join(rows, alerted, key)
+    # Of equal ticks as many are left out as raised an alert.
+    equal = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    spared = (marked.filter("_alerts is not null").withColumn("_equal", equal)
+              .filter("_equal > _alerts").drop("_equal"))
+    calm = marked.filter("_alerts is null").unionByName(spared)
+    last = latest(rows).groupBy("code").agg(listed("trade_price").alias("price"), listed("trade_volume").alias("volume_history"))
+    return (last.join(latest(calm).groupBy("code").agg(listed("trade_volume").alias("volume_baseline")), "code")
             .select("code", "price", "volume_history", "volume_baseline"))
