@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -61,6 +62,24 @@ def test_repeated_strings(documents, surroundings):
     assert by_row(got, "doc_id", "n_bytes", "n_removed") == want
 
 
+@pytest.mark.parametrize("batch_rows", [1, 7, 400])
+def test_shards_stay_small_whatever_the_batches(monkeypatch, batch_rows):
+    monkeypatch.setattr(repeats, "SHARD_UNITS", 1_000)
+    rng = random.Random(12)
+    rows = sorted((rng.randint(0, 60), i, None if i % 9 == 0 else b"x" * rng.randint(0, 60)) for i in range(400))
+    table = pa.table({"anchor": [r[0] for r in rows], "text_key": [r[1] for r in rows],
+                      "part": pa.array([r[2] for r in rows], pa.binary())})
+    shards = list(repeats.whole_anchors(table.to_batches(batch_rows)))
+    sizes = collections.Counter()
+    for anchor, _, part in rows:
+        sizes[anchor] += len(part or b"") + repeats.ROW_BYTES
+    assert pa.concat_tables(shards).equals(table)
+    held = [sorted(set(s["anchor"].to_pylist())) for s in shards]
+    assert sorted(sum(held, [])) == sorted(sizes)
+    assert all(sum(sizes[a] for a in anchors[:-1]) < 1_000 for anchors in held)
+    assert all(sum(sizes[a] for a in anchors) >= 1_000 for anchors in held[:-1])
+
+
 def test_induced_sorting_with_queues_on_disk():
     rng = random.Random(3)
     for _ in range(300):
