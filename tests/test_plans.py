@@ -19,6 +19,13 @@ def test_decode_prunes_columns(spark, sf0001):
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
 
 
+def test_frames_are_parsed_once(spark, sf0001):
+    """One Generate holds the parse of a frame, the other spreads its records."""
+    frames = spark.read.parquet(f"{sf0001}/ticker_frames.parquet")
+    listed = spark.read.parquet(f"{sf0001}/symbol_partitions.parquet")
+    assert plan_text(batch.routed_records(frames, listed)).count("Generate ") == 2
+
+
 def test_rolling_windows_shuffle_ticks_once(spark, sf0001):
     """One hash exchange of the decoded ticks on (code, bucket); the rest are per-bucket tables."""
     df = batch.trailing_values(spark, sf0001)
